@@ -56,14 +56,15 @@ def key_status(cmp: Comparison, status_column: str = "status") -> DataFrame:
     return per_key.select(*_key_columns(cmp, per_key), status.alias(status_column))
 
 
-def key_match_counts(cmp: Comparison) -> DataFrame:
+def key_match_counts(cmp: Comparison, rows: DataFrame | None = None) -> DataFrame:
     """Per key with one-sided rows: rows each side brings to the key match and diff rows produced.
 
     ``diff_rows`` is ``left_rows * right_rows`` when both are positive, else
     their sum, so its total equals the size of the diff without running the
-    join that would produce it.
+    join that would produce it. ``rows`` are the one-sided rows of
+    :func:`unmatched` if already at hand.
     """
-    u = unmatched(cmp)
+    u = unmatched(cmp) if rows is None else rows
     per_key = u.groupBy(*[f"c{i}" for i in cmp.key_positions]).agg(
         F.count(F.when(F.col(MASK) == LEFT_TAG, 1)).alias("left_rows"),
         F.count(F.when(F.col(MASK) == RIGHT_TAG, 1)).alias("right_rows"),
@@ -73,14 +74,15 @@ def key_match_counts(cmp: Comparison) -> DataFrame:
     return per_key.select(*_key_columns(cmp, per_key), l, r, diff_rows.alias("diff_rows"))
 
 
-def diff_size(cmp: Comparison) -> DataFrame:
+def diff_size(cmp: Comparison, rows: DataFrame | None = None) -> DataFrame:
     """One row, ``diff_count``: the number of diff rows, computed per key without the join."""
     if cmp.keyless:
-        return unmatched(cmp).agg(F.count(F.lit(1)).alias("diff_count"))
-    return key_match_counts(cmp).agg(F.coalesce(F.sum("diff_rows"), F.lit(0)).cast("bigint").alias("diff_count"))
+        u = unmatched(cmp) if rows is None else rows
+        return u.agg(F.count(F.lit(1)).alias("diff_count"))
+    return key_match_counts(cmp, rows).agg(F.coalesce(F.sum("diff_rows"), F.lit(0)).cast("bigint").alias("diff_count"))
 
 
-def comparison_counts(cmp: Comparison, left: DataFrame, right: DataFrame) -> DataFrame:
+def comparison_counts(cmp: Comparison, left: DataFrame, right: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row: ``left_count``, ``right_count`` (repeats included) and ``diff_count``.
 
     The three counts run as branches of a single job: each branch reduces
@@ -89,7 +91,7 @@ def comparison_counts(cmp: Comparison, left: DataFrame, right: DataFrame) -> Dat
     counts = (
         left.agg(F.count(F.lit(1)).alias("n")).select(F.lit(0).alias("_i"), "n")
         .unionByName(right.agg(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("_i"), "n"))
-        .unionByName(diff_size(cmp).select(F.lit(2).alias("_i"), F.col("diff_count").alias("n")))
+        .unionByName(diff_size(cmp, rows).select(F.lit(2).alias("_i"), F.col("diff_count").alias("n")))
     )
     return counts.agg(
         F.max(F.when(F.col("_i") == 0, F.col("n"))).alias("left_count"),
