@@ -397,3 +397,7 @@ SELECT side, column_name, null_rows, non_null_rows, distinct_values FROM (
 """
 
 LEDGER_BISECT_DIFFERENCES_SQL = f"SELECT account_id, entry_no FROM ({LEDGER_KEY_STATUS_SQL}) WHERE status <> 'same'"
+
+LEDGER_NEW_CONTROL_TOTALS_SQL = """
+SELECT currency, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28, 2)) AS amount FROM ledger_new GROUP BY currency
+"""

@@ -83,3 +83,9 @@ READINGS_METER_DRIFT_SQL = f"""
 SELECT meter_code, count(*) FILTER (WHERE diff_type = 'D') AS only_left, count(*) FILTER (WHERE diff_type = 'I') AS only_right
 FROM ({READINGS_DIFF_KEYLESS_SQL}) GROUP BY meter_code
 """
+
+READINGS_MEMBERSHIP_SQL = """
+SELECT *, 'both' AS side FROM (SELECT * FROM readings_old INTERSECT SELECT * FROM readings_new)
+UNION ALL SELECT *, 'left' FROM (SELECT * FROM readings_old EXCEPT SELECT * FROM readings_new)
+UNION ALL SELECT *, 'right' FROM (SELECT * FROM readings_new EXCEPT SELECT * FROM readings_old)
+"""

@@ -1,0 +1,154 @@
+"""Keeping a keyed result table current while one snapshot arrives as a stream.
+
+The static side is read once per micro-batch; the streamed side's rows are
+appended to a "seen" table. For the keys a micro-batch touches, the result
+is recomputed from the static rows and all seen rows of those keys; rows of
+untouched keys are carried over from the previous version. Each micro-batch
+writes a complete new version ``<table>/batch=<id>-<attempt>`` that is never
+modified afterwards; the current result is the finished version with the
+highest batch id.
+
+Restarts are safe: Structured Streaming replays an uncommitted micro-batch
+from its checkpoint; the replay appends the same rows to the seen table again
+(harmless, results use distinct rows) and writes another version equal to the
+one it replaces. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the finished version with the highest batch id, or ``None``."""
+    jvm, hpath, fs = _fs(spark, table)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = int(name[len("batch="):].split("-", 1)[0])
+        if best is None or batch > best[0]:
+            best = (batch, status.getPath().toString())
+    return best[1] if best else None
+
+
+def write_version(table: str, batch_id: int, rows: DataFrame) -> str:
+    """Write ``rows`` as a new version for ``batch_id``; returns its path."""
+    path = f"{table.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The current version of a versioned result table (empty with ``schema`` before the first)."""
+    path = latest_version(spark, table)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    cond: Column | None = None
+    for k in keys:
+        term = left[k].eqNullSafe(right[k])
+        cond = term if cond is None else cond & term
+    return left.join(right, cond, how)
+
+
+def refresh_keys(
+    previous: DataFrame,
+    static_side: DataFrame,
+    seen: DataFrame,
+    touched: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The next version: previous rows of untouched keys, plus the result recomputed for touched keys.
+
+    ``touched`` holds the distinct key values of the micro-batch. Keys match
+    null-safely; the semi and anti joins against it let adaptive execution
+    broadcast it when it is small and shuffle otherwise.
+    """
+    static_t = _null_safe_match(static_side, touched, keys, "left_semi")
+    seen_t = _null_safe_match(seen, touched, keys, "left_semi")
+    fresh = compute(static_t, seen_t)
+    kept = _null_safe_match(previous, touched, keys, "left_anti")
+    return kept.unionByName(fresh.select(*previous.columns))
+
+
+def start_keyed_refresh(
+    spark: SparkSession,
+    stream: DataFrame,
+    static_side: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, DataFrame], DataFrame],
+    initial: DataFrame,
+    work_dir: str,
+    *,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a streaming query that keeps ``<work_dir>/result`` equal to ``compute(static, all streamed rows)``.
+
+    ``compute`` must be key-local: the result rows of a key depend only on
+    the static and streamed rows of that key, and its output holds the
+    ``keys`` columns under the same names as both inputs. ``initial`` is the
+    result before any streamed row arrives. Progress is kept in
+    ``<work_dir>/checkpoint``.
+    """
+    work_dir = work_dir.rstrip("/")
+    table, seen_path = f"{work_dir}/result", f"{work_dir}/seen"
+    result_schema = initial.schema
+    seen_schema = stream.schema
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(seen_path)
+        previous_path = latest_version(spark, table)
+        previous = initial if previous_path is None else spark.read.schema(result_schema).parquet(previous_path)
+        seen = spark.read.schema(seen_schema).parquet(seen_path)
+        touched = batch.select(*keys).distinct()
+        write_version(table, batch_id, refresh_keys(previous, static_side, seen, touched, keys, compute))
+
+    return (
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=available_now)
+        .start()
+    )
+
+
+def start_versioned_aggregate(aggregate: DataFrame, work_dir: str, *, available_now: bool = True) -> StreamingQuery:
+    """Run a streaming aggregation, writing its complete result per micro-batch as a new version.
+
+    Spark's state store keeps the running aggregate exactly once across
+    restarts; ``<work_dir>/result`` holds one version per micro-batch.
+    """
+    work_dir = work_dir.rstrip("/")
+    table = f"{work_dir}/result"
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        write_version(table, batch_id, batch)
+
+    return (
+        aggregate.writeStream.outputMode("complete")
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=available_now)
+        .start()
+    )
