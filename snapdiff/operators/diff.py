@@ -171,14 +171,19 @@ def _typed_null(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def diff_from_unmatched(cmp: Comparison, rows: DataFrame, strategy: str = "split") -> DataFrame:
+def diff_from_unmatched(cmp: Comparison, rows: DataFrame, strategy: str = "full_outer") -> DataFrame:
     """Build the diff table from the one-sided rows of :func:`unmatched`.
 
-    ``strategy="split"`` (default) computes changes with an inner join and
-    deletes and inserts with two anti joins over the same two shuffles. Unlike
-    a full outer join, all three are join types whose skewed partitions
-    adaptive execution can split, so a hot key's m x n changes spread over
-    many tasks. ``strategy="full_outer"`` uses one full outer join.
+    ``strategy="full_outer"`` (default) pairs left and right rows with one
+    full outer sort-merge join; the row membership is read twice (once per
+    side) and only one-sided rows are shuffled by key.
+
+    ``strategy="split"`` computes changes with an inner join and deletes and
+    inserts with two anti joins over the same two key shuffles. Adaptive
+    execution can split skewed partitions of inner and anti joins but not of
+    a full outer join, so a key with many unmatched rows on both sides (m x n
+    changes) spreads over many tasks. It reads the row membership three times
+    as often, so it pays off only for such hot keys.
     """
     o = cmp.options
     if cmp.keyless:
@@ -259,7 +264,7 @@ def diff(
     exclude: Sequence[str] = (),
     exclude_patterns: Sequence[str] = (),
     options: DiffOptions = DEFAULT_OPTIONS,
-    strategy: str = "split",
+    strategy: str = "full_outer",
 ) -> DataFrame:
     """Lazy diff table of ``left`` against ``right``.
 
