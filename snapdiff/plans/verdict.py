@@ -56,11 +56,18 @@ def short_error(error: BaseException) -> str:
     """A one-line description of an error, using the JVM exception's own message when there is one."""
     java = getattr(error, "java_exception", None)
     if java is not None:
-        text = str(java.toString()).strip().splitlines()
+        # The deepest cause names the actual problem (a corrupt file, a type
+        # conflict); the outer layers carry run-specific stage and task ids.
+        root = java
+        while root.getCause() is not None and root.getCause() != root:
+            root = root.getCause()
+        text = str(root.toString()).strip().splitlines()
+        name = str(root.getClass().getSimpleName())
     else:
         text = str(error).strip().splitlines()
+        name = type(error).__name__
     first = text[0] if text else ""
-    return f"{type(error).__name__}: {first}"[:500]
+    return f"{name}: {first}"[:500] if not first.startswith(name) else first[:500]
 
 
 def _count(frames: Sequence[DataFrame]) -> list[int]:
