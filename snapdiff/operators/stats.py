@@ -82,6 +82,27 @@ def diff_size(cmp: Comparison, rows: DataFrame | None = None) -> DataFrame:
     return key_match_counts(cmp, rows).agg(F.coalesce(F.sum("diff_rows"), F.lit(0)).cast("bigint").alias("diff_count"))
 
 
+def key_match_extremes(cmp: Comparison, rows: DataFrame | None = None) -> DataFrame:
+    """One row: ``diff_count`` and the largest per-key ``max_key_pairs`` and ``max_key_rows``.
+
+    Tells, before the key match runs, whether some key would pair many rows
+    (a hot key), from the per-key counts alone.
+    """
+    if cmp.keyless:
+        u = unmatched(cmp) if rows is None else rows
+        return u.agg(
+            F.count(F.lit(1)).alias("diff_count"),
+            F.lit(0).cast("bigint").alias("max_key_pairs"),
+            F.lit(1).cast("bigint").alias("max_key_rows"),
+        )
+    k = key_match_counts(cmp, rows)
+    return k.agg(
+        F.coalesce(F.sum("diff_rows"), F.lit(0)).cast("bigint").alias("diff_count"),
+        F.coalesce(F.max(F.col("left_rows") * F.col("right_rows")), F.lit(0)).cast("bigint").alias("max_key_pairs"),
+        F.coalesce(F.max(F.col("left_rows") + F.col("right_rows")), F.lit(0)).cast("bigint").alias("max_key_rows"),
+    )
+
+
 def comparison_counts(cmp: Comparison, left: DataFrame, right: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row: ``left_count``, ``right_count`` (repeats included) and ``diff_count``.
 

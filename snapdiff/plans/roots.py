@@ -10,6 +10,7 @@ and the invalid verdicts form a discrepancy report. A failing dataset becomes
 from __future__ import annotations
 
 import shlex
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -137,21 +138,33 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
     )
 
 
-def compare_roots(spark: SparkSession, settings: RunSettings, only: Sequence[str] | None = None) -> DataFrame:
+def compare_roots(
+    spark: SparkSession,
+    settings: RunSettings,
+    only: Sequence[str] | None = None,
+    concurrent_datasets: int = 4,
+) -> DataFrame:
     """Reconcile every dataset under the two roots; returns the summary table.
 
     One row per dataset with a data file on either side. Loose files in a
     root, markers and hidden or temporary folders are ignored. When
     ``settings.report_path`` is set, the discrepancy report is saved there as
     text. ``only`` restricts the run to the named datasets.
+
+    Up to ``concurrent_datasets`` datasets are compared at once: their Spark
+    jobs are submitted from separate threads and share the cluster, so small
+    datasets do not leave executors idle while a large one finishes. Each
+    dataset's failure stays its own verdict.
     """
     listing, lq, rq = list_roots(spark, settings.left_root, settings.right_root)
     pairs = pair_datasets(listing, lq, rq).orderBy("dataset")
-    verdicts = []
-    for row in pairs.collect():
-        if only is not None and row["dataset"] not in only:
-            continue
-        verdicts.append(_compare_dataset(spark, settings, row["dataset"], row["in_left"], row["in_right"], lq, rq))
+    todo = [r for r in pairs.collect() if only is None or r["dataset"] in only]
+
+    def run(row) -> Verdict:
+        return _compare_dataset(spark, settings, row["dataset"], row["in_left"], row["in_right"], lq, rq)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_datasets)) as pool:
+        verdicts = list(pool.map(run, todo))
     summary = summary_frame(spark, verdicts)
     if settings.report_path:
         save_report(discrepancy_report(summary), settings.report_path)
