@@ -37,6 +37,8 @@ LEFT_TAG = 1
 RIGHT_TAG = 2
 BOTH_MASK = 3
 MASK = "_mask"
+# Most tasks one hot key's pairs are spread over by the salted key match.
+MAX_SALTS = 512
 
 
 class SchemaMismatch(ValueError):
@@ -171,7 +173,9 @@ def _typed_null(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def diff_from_unmatched(cmp: Comparison, rows: DataFrame, strategy: str = "full_outer") -> DataFrame:
+def diff_from_unmatched(
+    cmp: Comparison, rows: DataFrame, strategy: str = "full_outer", hot_pairs: int = 1_000_000
+) -> DataFrame:
     """Build the diff table from the one-sided rows of :func:`unmatched`.
 
     ``strategy="full_outer"`` (default) pairs left and right rows with one
@@ -184,6 +188,13 @@ def diff_from_unmatched(cmp: Comparison, rows: DataFrame, strategy: str = "full_
     a full outer join, so a key with many unmatched rows on both sides (m x n
     changes) spreads over many tasks. It reads the row membership three times
     as often, so it pays off only for such hot keys.
+
+    ``strategy="salted"`` finds the keys whose rows would pair into more
+    than ``hot_pairs`` changes (from per-key counts, combined map-side) and
+    salts them: each left row of a hot key is assigned one of s salts by its
+    row hash, and the key's right rows are repeated once per salt, so the
+    full outer join on key and salt yields every pair exactly once while
+    spreading a hot key over s tasks. Other keys keep a single salt.
     """
     o = cmp.options
     if cmp.keyless:
@@ -240,6 +251,9 @@ def diff_from_unmatched(cmp: Comparison, rows: DataFrame, strategy: str = "full_
         changed = F.when(joined["_lp"].isNull() | joined["_rp"].isNull(), F.lit("")).otherwise(change_slots(joined))
         return project(joined, label, changed, "both", True, True)
 
+    if strategy == "salted":
+        return _salted_key_match(cmp, rows, left, right, project, change_slots, hot_pairs)
+
     if strategy != "split":
         raise ValueError(f"unknown join strategy: {strategy}")
     pairs = left.join(right, cond, "inner")
@@ -256,6 +270,48 @@ def diff_from_unmatched(cmp: Comparison, rows: DataFrame, strategy: str = "full_
     )
 
 
+def _salted_key_match(cmp: Comparison, rows: DataFrame, left: DataFrame, right: DataFrame, project, change_slots, hot_pairs: int) -> DataFrame:
+    o = cmp.options
+    keys = [f"c{i}" for i in cmp.key_positions]
+    per_key = rows.groupBy(*keys).agg(
+        F.count(F.when(F.col(MASK) == LEFT_TAG, 1)).alias("_ln"),
+        F.count(F.when(F.col(MASK) == RIGHT_TAG, 1)).alias("_rn"),
+    )
+    pairs = F.col("_ln") * F.col("_rn")
+    salts = F.least(F.ceil(pairs / F.lit(hot_pairs)), F.col("_ln"), F.lit(MAX_SALTS)).cast("int")
+    hot = per_key.where(pairs > hot_pairs).select(*[F.col(k).alias(f"h{k}") for k in keys], salts.alias("_salts"))
+
+    def with_salts(frame: DataFrame, prefix: str) -> DataFrame:
+        cond = None
+        for k, i in zip(keys, cmp.key_positions):
+            term = frame[f"{prefix}{i}"].eqNullSafe(hot[f"h{k}"])
+            cond = term if cond is None else cond & term
+        joined = frame.join(hot, cond, "left_outer")
+        return joined.select(*frame.columns, F.coalesce(F.col("_salts"), F.lit(1)).alias(f"_{prefix}salts"))
+
+    n = len(cmp.columns)
+    lsalted = with_salts(left, "l")
+    lsalted = lsalted.withColumn(
+        "_lsalt", F.pmod(F.xxhash64(*[F.col(f"l{i}") for i in range(n)]), F.col("_lsalts")).cast("int")
+    )
+    rsalted = with_salts(right, "r")
+    rsalted = rsalted.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.col("_rsalts") - 1)))
+    cond = lsalted["_lsalt"] == rsalted["_rsalt"]
+    for i in cmp.key_positions:
+        cond = cond & lsalted[f"l{i}"].eqNullSafe(rsalted[f"r{i}"])
+    joined = lsalted.join(rsalted, cond, "full_outer")
+    # A repeated right row of a hot key that met no left row of its salt is not an insert:
+    # the key has left rows, so each right row is paired through its other copies.
+    joined = joined.where(~(joined["_lp"].isNull() & (joined["_rsalts"] > 1)))
+    label = (
+        F.when(joined["_lp"].isNull(), F.lit(o.insert_label))
+        .when(joined["_rp"].isNull(), F.lit(o.delete_label))
+        .otherwise(F.lit(o.change_label))
+    )
+    changed = F.when(joined["_lp"].isNull() | joined["_rp"].isNull(), F.lit("")).otherwise(change_slots(joined))
+    return project(joined, label, changed, "both", True, True)
+
+
 def diff(
     left: DataFrame,
     right: DataFrame,

@@ -16,7 +16,7 @@ from snapdiff.sources.sinks import write_diff_sample
 
 # A key whose one-sided rows would pair into more change rows than this, or
 # that brings more rows than this to the key match, switches the key match
-# to joins whose skewed partitions adaptive execution can split.
+# to salting such keys across tasks.
 HOT_KEY_PAIRS = 1_000_000
 HOT_KEY_ROWS = 1_000_000
 
@@ -136,8 +136,7 @@ def compare_pair(
     disk between the count and the sample, so the full data is shuffled once;
     a lost executor's blocks are recomputed from the lineage. The same job
     measures the largest per-key pairing; when one key is hot, the sample's
-    key match uses inner and anti joins, whose skewed partitions adaptive
-    execution splits across tasks.
+    key match salts the hot keys so their pairs spread over many tasks.
     """
     try:
         if left is None and right is None:
@@ -163,7 +162,7 @@ def compare_pair(
             written = None
             if sample_path is not None:
                 hot = pairs > HOT_KEY_PAIRS or width > HOT_KEY_ROWS
-                d = diff_from_unmatched(cmp, rows, "split" if hot else "full_outer")
+                d = diff_from_unmatched(cmp, rows, "salted" if hot else "full_outer", HOT_KEY_PAIRS)
                 write_diff_sample(d, sample_path, cmp.keys, sample_size, sample_mode, options)
                 written = sample_path
             return Verdict(name, DIFFERENT, False, lc, rc, dc, sample_path=written)

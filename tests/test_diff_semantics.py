@@ -133,7 +133,7 @@ def test_repeated_rows_are_equal(spark):
 def test_m_by_n_changes(spark):
     left = spark.createDataFrame([("a", "1"), ("a", "2")], KV)
     right = spark.createDataFrame([("a", "3"), ("a", "4"), ("a", "5")], KV)
-    for strategy in ("full_outer", "split"):
+    for strategy in ("full_outer", "split", "salted"):
         assert labels(diff(left, right, ["k"], strategy=strategy)) == {"C": 6}
 
 
@@ -281,8 +281,15 @@ def test_repeating_or_repartitioning_rows_changes_nothing(spark):
 
 
 def test_strategies_agree(spark):
+    from snapdiff.operators.diff import diff_from_unmatched, prepare, unmatched
+
     a, b = _random_table(spark, 6), _random_table(spark, 7)
-    assert rows(diff(a, b, ["k"], strategy="split")) == rows(diff(a, b, ["k"], strategy="full_outer"))
+    base = rows(diff(a, b, ["k"], strategy="full_outer"))
+    assert rows(diff(a, b, ["k"], strategy="split")) == base
+    cmp = prepare(a, b, ["k"])
+    # A tiny threshold makes most keys hot, so salting is exercised on every key shape, nulls included.
+    assert rows(diff_from_unmatched(cmp, unmatched(cmp), "salted", hot_pairs=1)) == base
+    assert rows(diff_from_unmatched(cmp, unmatched(cmp), "salted", hot_pairs=3)) == base
 
 
 def test_diff_matches_brute_force(spark):
