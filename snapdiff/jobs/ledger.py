@@ -61,6 +61,24 @@ def ledger_diff_financial_columns(spark: SparkSession, tables_dir: str) -> DataF
     return diff(left, right, LEDGER_KEYS, exclude_patterns=FINANCIAL_EXCLUDED_PATTERNS)
 
 
+def normalized_ledger_text(frame: DataFrame) -> DataFrame:
+    """Currency trimmed and upper-cased, memo without trailing spaces: how the new system writes them."""
+    return frame.withColumn("currency", F.upper(F.trim(F.col("currency")))).withColumn(
+        "memo", F.rtrim(F.col("memo"))
+    )
+
+
+def ledger_diff_normalized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger diff after folding the old system's currency and memo formatting on both sides.
+
+    Separates real changes from formatting drift between the exporting
+    systems: rows that differed only in currency case and spaces or in
+    trailing memo spaces cancel.
+    """
+    left, right = ledger_pair(spark, tables_dir)
+    return diff(normalized_ledger_text(left), normalized_ledger_text(right), LEDGER_KEYS, exclude=LEDGER_EXCLUDED)
+
+
 def ledger_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger diff rows per change label."""
     return stats.diff_type_counts(ledger_diff(spark, tables_dir))
@@ -401,3 +419,15 @@ LEDGER_BISECT_DIFFERENCES_SQL = f"SELECT account_id, entry_no FROM ({LEDGER_KEY_
 LEDGER_NEW_CONTROL_TOTALS_SQL = """
 SELECT currency, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28, 2)) AS amount FROM ledger_new GROUP BY currency
 """
+
+_NORMALIZED_LEDGER = (
+    "SELECT account_id, CAST(entry_no AS BIGINT) AS entry_no, booked_at, value_date, amount, "
+    "upper(trim(currency)) AS currency, status, rtrim(memo) AS memo, tags, origin FROM {table}"
+)
+
+LEDGER_DIFF_NORMALIZED_TEXT_SQL = keyed_diff_sql(
+    _NORMALIZED_LEDGER.format(table="ledger_old"),
+    _NORMALIZED_LEDGER.format(table="ledger_new"),
+    LEDGER_KEYS,
+    LEDGER_VALUES,
+)

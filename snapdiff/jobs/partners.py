@@ -82,6 +82,26 @@ def partners_changes_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes_long(partners_diff(spark, tables_dir), PARTNER_KEYS, PARTNER_VALUES)
 
 
+def partners_timestamp_only_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner changes in which only ``updated_at`` differs, by how far the timestamp moved.
+
+    ``shift`` is ``1us``, ``under_1s``, ``under_1d`` or ``1d_or_more`` (absolute
+    difference); such rows are often export artefacts rather than edits.
+    """
+    d = partners_diff(spark, tables_dir)
+    only_ts = d.where(
+        (F.col("diff_type") == "C") & (F.col("changed_columns") == "::" * (len(PARTNER_VALUES) - 1) + "updated_at")
+    )
+    micros = F.abs(F.timestamp_diff("MICROSECOND", F.col("left_updated_at"), F.col("right_updated_at")))
+    shift = (
+        F.when(micros <= 1, F.lit("1us"))
+        .when(micros < 1_000_000, F.lit("under_1s"))
+        .when(micros < 86_400_000_000, F.lit("under_1d"))
+        .otherwise(F.lit("1d_or_more"))
+    )
+    return only_ts.groupBy(shift.alias("shift")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def partners_diff_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner diff after folding case and space variants of the code together."""
     left, right = partners_pair(spark, tables_dir)
@@ -148,3 +168,13 @@ SELECT side, upper(regexp_replace(partner_code, '^\\s+|\\s+$', '', 'g')) AS norm
        count(DISTINCT partner_code) AS variants, count(*) AS rows
 FROM u GROUP BY 1, 2, 3 HAVING count(DISTINCT partner_code) >= 2
 """
+
+PARTNERS_TIMESTAMP_ONLY_CHANGES_SQL = f"""
+WITH c AS (SELECT abs(epoch_us(right_updated_at) - epoch_us(left_updated_at)) AS us
+           FROM ({PARTNERS_DIFF_SQL})
+           WHERE diff_type = 'C' AND changed_columns = '::::::::::::updated_at')
+SELECT CASE WHEN us <= 1 THEN '1us' WHEN us < 1000000 THEN 'under_1s'
+            WHEN us < 86400000000 THEN 'under_1d' ELSE '1d_or_more' END AS shift,
+       count(*) AS rows
+FROM c GROUP BY 1
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.jobs.tables import read_table
+from snapdiff.jobs.tables import keyed_diff_sql, read_table
 from snapdiff.operators import stats
 from snapdiff.operators.diff import diff, multiset_diff, repeated_rows
 
@@ -47,6 +47,23 @@ def readings_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lrep.unionByName(rrep)
 
 
+READING_SLOT = ("meter_code", "read_at", "register")
+
+
+def readings_estimate_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated readings that the new snapshot replaced by a measured one for the same meter slot.
+
+    A keyed diff on (meter, slot, register); its changes whose old quality is
+    ``est`` and new quality ``ok``, with both energy values.
+    """
+    left, right = readings_pair(spark, tables_dir)
+    d = diff(left, right, READING_SLOT)
+    replaced = d.where(
+        (F.col("diff_type") == "C") & (F.col("left_quality") == "est") & (F.col("right_quality") == "ok")
+    )
+    return replaced.select(*READING_SLOT, F.col("left_kwh").alias("estimated_kwh"), F.col("right_kwh").alias("measured_kwh"))
+
+
 def readings_meter_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter, distinct readings only in the old or only in the new snapshot."""
     d = readings_diff_keyless(spark, tables_dir)
@@ -89,3 +106,10 @@ SELECT *, 'both' AS side FROM (SELECT * FROM readings_old INTERSECT SELECT * FRO
 UNION ALL SELECT *, 'left' FROM (SELECT * FROM readings_old EXCEPT SELECT * FROM readings_new)
 UNION ALL SELECT *, 'right' FROM (SELECT * FROM readings_new EXCEPT SELECT * FROM readings_old)
 """
+
+READINGS_ESTIMATE_REPLACEMENTS_SQL = f"""
+SELECT meter_code, read_at, register, left_kwh AS estimated_kwh, right_kwh AS measured_kwh
+FROM ({keyed_diff_sql("SELECT * FROM readings_old", "SELECT * FROM readings_new",
+                      ("meter_code", "read_at", "register"), ("kwh", "quality", "source_line"))})
+WHERE diff_type = 'C' AND left_quality = 'est' AND right_quality = 'ok'
+"""

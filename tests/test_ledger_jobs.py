@@ -36,3 +36,7 @@ CASES = [
 def test_job_matches_reference_sql(spark, tables_dir, duck, job, sql):
     df = getattr(ledger, job)(spark, tables_dir)
     assert_same_rows(df, duck, getattr(ledger, sql))
+
+
+def test_normalized_text_diff(spark, tables_dir, duck):
+    assert_same_rows(ledger.ledger_diff_normalized_text(spark, tables_dir), duck, ledger.LEDGER_DIFF_NORMALIZED_TEXT_SQL)

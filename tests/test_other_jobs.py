@@ -19,6 +19,8 @@ CASES = [
     (readings, "readings_duplicate_rows", "READINGS_DUPLICATE_ROWS_SQL"),
     (readings, "readings_meter_drift", "READINGS_METER_DRIFT_SQL"),
     (rates, "rates_diff_aligned", "RATES_DIFF_ALIGNED_SQL"),
+    (readings, "readings_estimate_replacements", "READINGS_ESTIMATE_REPLACEMENTS_SQL"),
+    (partners, "partners_timestamp_only_changes", "PARTNERS_TIMESTAMP_ONLY_CHANGES_SQL"),
 ]
 
 
