@@ -173,6 +173,91 @@ def _typed_null(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
+def key_sides(cmp: Comparison, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The one-sided rows split into a left frame (``l0..``, ``_lp``) and a right frame (``r0..``, ``_rp``).
+
+    ``_lp``/``_rp`` mark presence, so a row whose values are all null is still
+    told apart from an absent side.
+    """
+    n = len(cmp.columns)
+    left = rows.where(F.col(MASK) == LEFT_TAG).select(
+        *[F.col(f"c{i}").alias(f"l{i}") for i in range(n)], F.lit(True).alias("_lp")
+    )
+    right = rows.where(F.col(MASK) == RIGHT_TAG).select(
+        *[F.col(f"c{i}").alias(f"r{i}") for i in range(n)], F.lit(True).alias("_rp")
+    )
+    return left, right
+
+
+def key_condition(cmp: Comparison, first: DataFrame, second: DataFrame, first_prefix: str = "l", second_prefix: str = "r") -> Column:
+    """Null-safe equality of all key columns between two side frames."""
+    cond = None
+    for i in cmp.key_positions:
+        term = first[f"{first_prefix}{i}"].eqNullSafe(second[f"{second_prefix}{i}"])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def match_by_key(cmp: Comparison, rows: DataFrame, how: str = "full_outer") -> DataFrame:
+    """Join the left and right one-sided rows on null-safe key equality; m and n rows of a key give m x n pairs."""
+    left, right = key_sides(cmp, rows)
+    return left.join(right, key_condition(cmp, left, right), how)
+
+
+def classify_changes(frame: DataFrame, options: DiffOptions = DEFAULT_OPTIONS) -> Column:
+    """The label of a matched row from the presence markers: insert, delete or change."""
+    return (
+        F.when(frame["_lp"].isNull(), F.lit(options.insert_label))
+        .when(frame["_rp"].isNull(), F.lit(options.delete_label))
+        .otherwise(F.lit(options.change_label))
+    )
+
+
+def changed_slots(cmp: Comparison, frame: DataFrame, both_present: bool = False) -> Column:
+    """The changed-columns text of a matched row; empty unless both sides are present."""
+    pairs = [(frame[f"l{i}"], frame[f"r{i}"]) for i in cmp.value_positions]
+    slots = changed_columns(pairs, cmp.values, cmp.options.separator)
+    if both_present:
+        return slots
+    return F.when(frame["_lp"].isNull() | frame["_rp"].isNull(), F.lit("")).otherwise(slots)
+
+
+def side_by_side(
+    cmp: Comparison,
+    frame: DataFrame,
+    label: Column,
+    changed: Column,
+    key_side: str = "both",
+    has_left: bool = True,
+    has_right: bool = True,
+) -> DataFrame:
+    """The diff table's projection: label, changed columns, merged keys, then both versions of each value.
+
+    ``key_side`` names where keys come from (``l``, ``r`` or ``both`` for
+    the present side); a side marked absent yields typed nulls. Maps are
+    restored from their comparable form.
+    """
+    o = cmp.options
+    types = {f.name: f.dataType for f in frame.schema.fields}
+
+    def restore(col: Column, i: int) -> Column:
+        return F.map_from_entries(col) if i in cmp.map_columns else col
+
+    def typed_null(i: int) -> Column:
+        return _typed_null(types.get(f"l{i}") or types.get(f"r{i}"))
+
+    cols = [label.alias(o.diff_type_column), changed.alias(o.changed_columns_column)]
+    for k, i in zip(cmp.keys, cmp.key_positions):
+        kc = F.coalesce(frame[f"l{i}"], frame[f"r{i}"]) if key_side == "both" else frame[f"{key_side}{i}"]
+        cols.append(restore(kc, i).alias(k))
+    for v, i in zip(cmp.values, cmp.value_positions):
+        lc = frame[f"l{i}"] if has_left else typed_null(i)
+        rc = frame[f"r{i}"] if has_right else typed_null(i)
+        cols.append(restore(lc, i).alias(o.left_name(v)))
+        cols.append(restore(rc, i).alias(o.right_name(v)))
+    return frame.select(*cols)
+
+
 def diff_from_unmatched(
     cmp: Comparison, rows: DataFrame, strategy: str = "full_outer", hot_pairs: int = 1_000_000
 ) -> DataFrame:
@@ -205,73 +290,26 @@ def diff_from_unmatched(
             F.lit("").alias(o.changed_columns_column),
             *[cmp.output(rows, i).alias(cmp.columns[i]) for i in cmp.key_positions],
         )
-
-    n = len(cmp.columns)
-    left = rows.where(F.col(MASK) == LEFT_TAG).select(
-        *[F.col(f"c{i}").alias(f"l{i}") for i in range(n)], F.lit(True).alias("_lp")
-    )
-    right = rows.where(F.col(MASK) == RIGHT_TAG).select(
-        *[F.col(f"c{i}").alias(f"r{i}") for i in range(n)], F.lit(True).alias("_rp")
-    )
-    cond = None
-    for i in cmp.key_positions:
-        term = left[f"l{i}"].eqNullSafe(right[f"r{i}"])
-        cond = term if cond is None else cond & term
-    types = {f.name: f.dataType for f in rows.schema.fields}
-
-    def restore(col: Column, i: int) -> Column:
-        return F.map_from_entries(col) if i in cmp.map_columns else col
-
-    def project(frame: DataFrame, label: Column, changed: Column, key_side: str, has_left: bool, has_right: bool) -> DataFrame:
-        cols = [label.alias(o.diff_type_column), changed.alias(o.changed_columns_column)]
-        for k, i in zip(cmp.keys, cmp.key_positions):
-            if key_side == "both":
-                kc = F.coalesce(frame[f"l{i}"], frame[f"r{i}"])
-            else:
-                kc = frame[f"{key_side}{i}"]
-            cols.append(restore(kc, i).alias(k))
-        for v, i in zip(cmp.values, cmp.value_positions):
-            lc = frame[f"l{i}"] if has_left else _typed_null(types[f"c{i}"])
-            rc = frame[f"r{i}"] if has_right else _typed_null(types[f"c{i}"])
-            cols.append(restore(lc, i).alias(o.left_name(v)))
-            cols.append(restore(rc, i).alias(o.right_name(v)))
-        return frame.select(*cols)
-
-    def change_slots(frame: DataFrame) -> Column:
-        pairs = [(frame[f"l{i}"], frame[f"r{i}"]) for i in cmp.value_positions]
-        return changed_columns(pairs, cmp.values, o.separator)
-
     if strategy == "full_outer":
-        joined = left.join(right, cond, "full_outer")
-        label = (
-            F.when(joined["_lp"].isNull(), F.lit(o.insert_label))
-            .when(joined["_rp"].isNull(), F.lit(o.delete_label))
-            .otherwise(F.lit(o.change_label))
-        )
-        changed = F.when(joined["_lp"].isNull() | joined["_rp"].isNull(), F.lit("")).otherwise(change_slots(joined))
-        return project(joined, label, changed, "both", True, True)
-
+        joined = match_by_key(cmp, rows, "full_outer")
+        return side_by_side(cmp, joined, classify_changes(joined, o), changed_slots(cmp, joined))
     if strategy == "salted":
-        return _salted_key_match(cmp, rows, left, right, project, change_slots, hot_pairs)
-
+        return _salted_key_match(cmp, rows, hot_pairs)
     if strategy != "split":
         raise ValueError(f"unknown join strategy: {strategy}")
+    left, right = key_sides(cmp, rows)
+    cond = key_condition(cmp, left, right)
     pairs = left.join(right, cond, "inner")
     deletes = left.join(right, cond, "left_anti")
-    rcond = None
-    for i in cmp.key_positions:
-        term = right[f"r{i}"].eqNullSafe(left[f"l{i}"])
-        rcond = term if rcond is None else rcond & term
-    inserts = right.join(left, rcond, "left_anti")
+    inserts = right.join(left, key_condition(cmp, right, left, "r", "l"), "left_anti")
     return (
-        project(pairs, F.lit(o.change_label), change_slots(pairs), "l", True, True)
-        .unionByName(project(deletes, F.lit(o.delete_label), F.lit(""), "l", True, False))
-        .unionByName(project(inserts, F.lit(o.insert_label), F.lit(""), "r", False, True))
+        side_by_side(cmp, pairs, F.lit(o.change_label), changed_slots(cmp, pairs, both_present=True), "l")
+        .unionByName(side_by_side(cmp, deletes, F.lit(o.delete_label), F.lit(""), "l", True, False))
+        .unionByName(side_by_side(cmp, inserts, F.lit(o.insert_label), F.lit(""), "r", False, True))
     )
 
 
-def _salted_key_match(cmp: Comparison, rows: DataFrame, left: DataFrame, right: DataFrame, project, change_slots, hot_pairs: int) -> DataFrame:
-    o = cmp.options
+def _salted_key_match(cmp: Comparison, rows: DataFrame, hot_pairs: int) -> DataFrame:
     keys = [f"c{i}" for i in cmp.key_positions]
     per_key = rows.groupBy(*keys).agg(
         F.count(F.when(F.col(MASK) == LEFT_TAG, 1)).alias("_ln"),
@@ -280,6 +318,7 @@ def _salted_key_match(cmp: Comparison, rows: DataFrame, left: DataFrame, right:
     pairs = F.col("_ln") * F.col("_rn")
     salts = F.least(F.ceil(pairs / F.lit(hot_pairs)), F.col("_ln"), F.lit(MAX_SALTS)).cast("int")
     hot = per_key.where(pairs > hot_pairs).select(*[F.col(k).alias(f"h{k}") for k in keys], salts.alias("_salts"))
+    left, right = key_sides(cmp, rows)
 
     def with_salts(frame: DataFrame, prefix: str) -> DataFrame:
         cond = None
@@ -296,20 +335,12 @@ def _salted_key_match(cmp: Comparison, rows: DataFrame, left: DataFrame, right:
     )
     rsalted = with_salts(right, "r")
     rsalted = rsalted.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.col("_rsalts") - 1)))
-    cond = lsalted["_lsalt"] == rsalted["_rsalt"]
-    for i in cmp.key_positions:
-        cond = cond & lsalted[f"l{i}"].eqNullSafe(rsalted[f"r{i}"])
+    cond = (lsalted["_lsalt"] == rsalted["_rsalt"]) & key_condition(cmp, lsalted, rsalted)
     joined = lsalted.join(rsalted, cond, "full_outer")
     # A repeated right row of a hot key that met no left row of its salt is not an insert:
     # the key has left rows, so each right row is paired through its other copies.
     joined = joined.where(~(joined["_lp"].isNull() & (joined["_rsalts"] > 1)))
-    label = (
-        F.when(joined["_lp"].isNull(), F.lit(o.insert_label))
-        .when(joined["_rp"].isNull(), F.lit(o.delete_label))
-        .otherwise(F.lit(o.change_label))
-    )
-    changed = F.when(joined["_lp"].isNull() | joined["_rp"].isNull(), F.lit("")).otherwise(change_slots(joined))
-    return project(joined, label, changed, "both", True, True)
+    return side_by_side(cmp, joined, classify_changes(joined, cmp.options), changed_slots(cmp, joined))
 
 
 def diff(
