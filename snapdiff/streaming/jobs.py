@@ -8,6 +8,9 @@ already processed are not read again.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,23 @@ from snapdiff.operators.diff import diff, row_membership
 from snapdiff.streaming.keyed_refresh import read_current, start_keyed_refresh, start_versioned_aggregate
 
 
+@contextmanager
+def kept(frame: DataFrame):
+    """Keep an immutable static side in memory and on disk while a stream runs against it.
+
+    Every micro-batch reads it; without this each batch would scan its files
+    again. Lost blocks are recomputed from the files.
+    """
+    if frame.is_cached:
+        yield frame
+        return
+    frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -45,8 +65,9 @@ def stream_diff(
     def compute(left_part: DataFrame, right_part: DataFrame) -> DataFrame:
         return diff(left_part, right_part, keys, exclude=exclude)
 
-    query = start_keyed_refresh(spark, stream, static_left, list(keys), compute, initial, work_dir)
-    query.awaitTermination()
+    with kept(static_left):
+        query = start_keyed_refresh(spark, stream, static_left, list(keys), compute, initial, work_dir)
+        query.awaitTermination()
     return read_current(spark, f"{work_dir.rstrip('/')}/result", initial.schema)
 
 
@@ -63,8 +84,9 @@ def stream_membership(
     schema = schema or spark.read.parquet(folder).schema
     stream = stream_folder(spark, folder, schema, files_per_batch)
     initial = row_membership(static_left, spark.createDataFrame([], schema))
-    query = start_keyed_refresh(spark, stream, static_left, list(static_left.columns), row_membership, initial, work_dir)
-    query.awaitTermination()
+    with kept(static_left):
+        query = start_keyed_refresh(spark, stream, static_left, list(static_left.columns), row_membership, initial, work_dir)
+        query.awaitTermination()
     return read_current(spark, f"{work_dir.rstrip('/')}/result", initial.schema)
 
 
@@ -90,8 +112,9 @@ def stream_upsert(
     def compute(master_part: DataFrame, updates: DataFrame) -> DataFrame:
         return updates.select(*master.columns).distinct()
 
-    query = start_keyed_refresh(spark, stream, master, list(keys), compute, initial, work_dir)
-    query.awaitTermination()
+    with kept(master):
+        query = start_keyed_refresh(spark, stream, master, list(keys), compute, initial, work_dir)
+        query.awaitTermination()
     return read_current(spark, f"{work_dir.rstrip('/')}/result", initial.schema)
 
 
