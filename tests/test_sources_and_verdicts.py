@@ -147,6 +147,7 @@ def _stage_roots(spark, tmp_path):
     spark.createDataFrame([("a", "1"), ("b", "3")], KV).write.parquet(str(right / "changed"))
     a.write.parquet(str(left / "only_left"))
     a.write.parquet(str(left / "broken"))
+    # Deliberately corrupt: made-up text under a Parquet file name, so the read fails.
     _write_text(right / "broken" / "part-0.parquet", "made-up bytes that are not parquet\n")
     spark.createDataFrame([("a",)], "k string").write.parquet(str(right / "drifted"))
     a.write.parquet(str(left / "drifted"))
