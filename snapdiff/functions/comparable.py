@@ -36,13 +36,6 @@ def comparable_form(column: Column, dtype: T.DataType) -> Column:
     return column
 
 
-def restore_form(column: Column, dtype: T.DataType) -> Column:
-    """Undo :func:`comparable_form` for output."""
-    if is_map(dtype):
-        return F.map_from_entries(column)
-    return column
-
-
 def string_alignment(left: T.DataType, right: T.DataType) -> T.DataType | None:
     """The type both sides are cast to before a union, if Spark must not pick it.
 

@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from snapdiff.functions.comparable import (
     changed_columns,
     comparable_form,
-    restore_form,
     string_alignment,
 )
 from snapdiff.operators.columns import SchemaCheck, check_schemas, kept_positions

@@ -6,8 +6,6 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from snapdiff.operators.diff import diff
 from snapdiff.plans.roots import compare_roots, discrepancy_report, invalid_datasets, parse_settings
 from snapdiff.plans.incremental import compare_roots_incremental
@@ -212,7 +210,6 @@ def test_exclusion_is_a_projection(spark):
     df = spark.createDataFrame([("a", "1", "x")], "k string, load_ts string, migrated_by string")
     assert exclude_columns(df, ["load_ts", "nope"], [".*_by"]).columns == ["k"]
     assert exclude_columns(df).columns == df.columns
-    assert F is not None
 
 
 def test_hot_key_sample_matches_plain_key_match(spark, tmp_path, monkeypatch):
