@@ -109,6 +109,11 @@ def output_state(spark: SparkSession, path: str) -> str:
     return "complete" if fs.exists(marker) else "partial"
 
 
+def literal_path(name: str) -> str:
+    """A folder name escaped so that Spark's reader does not treat ``*?[]{}`` in it as a glob."""
+    return "".join("\\" + ch if ch in "*?[]{}\\" else ch for ch in name)
+
+
 def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_left: bool, in_right: bool, left_root: str, right_root: str) -> Verdict:
     sample_path = None
     mode = "errorifexists"
@@ -119,8 +124,8 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
             # A write cut short by a stopped run left no committed sample; add the new one beside its leftovers.
             mode = "append"
     try:
-        left = read_dataset(spark, left_root + name) if in_left else None
-        right = read_dataset(spark, right_root + name) if in_right else None
+        left = read_dataset(spark, left_root + literal_path(name)) if in_left else None
+        right = read_dataset(spark, right_root + literal_path(name)) if in_right else None
     except Exception as error:
         return Verdict(name, FAILED, False, message=short_error(error))
     if sample_path is not None and output_state(spark, sample_path) == "complete":

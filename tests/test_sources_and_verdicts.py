@@ -223,3 +223,15 @@ def test_hot_key_sample_matches_plain_key_match(spark, tmp_path, monkeypatch):
     assert cold.diff_count == hot.diff_count == 20 * 30 + 2
     schema = diff(left, right, ["k"]).schema
     assert frozen(read_json(spark, str(tmp_path / "hot"), schema)) == frozen(read_json(spark, str(tmp_path / "cold"), schema))
+
+
+def test_dataset_names_with_glob_characters(spark, tmp_path):
+    left, right = tmp_path / "left", tmp_path / "right"
+    a = spark.createDataFrame([("a", "1")], KV)
+    b = spark.createDataFrame([("a", "2")], KV)
+    a.write.parquet(str(left / "data[1]"))
+    a.write.parquet(str(right / "data[1]"))
+    b.write.parquet(str(left / "data1"))
+    a.write.parquet(str(right / "data1"))
+    got = {r["dataset"]: r["status"] for r in compare_roots(spark, parse_settings(f"--firstPath={left} --secondPath={right}")).collect()}
+    assert got == {"data[1]": "equal", "data1": "different"}
