@@ -79,6 +79,27 @@ def ledger_diff_normalized_text(spark: SparkSession, tables_dir: str) -> DataFra
     return diff(normalized_ledger_text(left), normalized_ledger_text(right), LEDGER_KEYS, exclude=LEDGER_EXCLUDED)
 
 
+def ledger_backdated_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted entries booked before their account's latest booking in the old snapshot.
+
+    Such entries were slipped into a period the old export already covered.
+    The old side is reduced to one latest booking time per account (combined
+    map-side) before it meets the inserted rows.
+    """
+    left, _ = ledger_pair(spark, tables_dir)
+    latest = left.groupBy("account_id").agg(F.max("booked_at").alias("old_latest_booked_at"))
+    inserts = ledger_diff(spark, tables_dir).where(F.col("diff_type") == "I")
+    joined = inserts.join(latest, inserts["account_id"].eqNullSafe(latest["account_id"]), "inner")
+    return joined.where(F.col("right_booked_at") < F.col("old_latest_booked_at")).select(
+        inserts["account_id"],
+        "entry_no",
+        F.col("right_booked_at").alias("booked_at"),
+        "old_latest_booked_at",
+        F.col("right_amount").alias("amount"),
+        F.col("right_currency").alias("currency"),
+    )
+
+
 def ledger_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger diff rows per change label."""
     return stats.diff_type_counts(ledger_diff(spark, tables_dir))
@@ -431,3 +452,11 @@ LEDGER_DIFF_NORMALIZED_TEXT_SQL = keyed_diff_sql(
     LEDGER_KEYS,
     LEDGER_VALUES,
 )
+
+LEDGER_BACKDATED_INSERTS_SQL = f"""
+WITH latest AS (SELECT account_id, max(booked_at) AS old_latest_booked_at FROM ledger_old GROUP BY account_id)
+SELECT d.account_id, d.entry_no, d.right_booked_at AS booked_at, l.old_latest_booked_at,
+       d.right_amount AS amount, d.right_currency AS currency
+FROM ({LEDGER_DIFF_SQL}) d JOIN latest l ON d.account_id IS NOT DISTINCT FROM l.account_id
+WHERE d.diff_type = 'I' AND d.right_booked_at < l.old_latest_booked_at
+"""

@@ -102,6 +102,24 @@ def partners_timestamp_only_changes(spark: SparkSession, tables_dir: str) -> Dat
     return only_ts.groupBy(shift.alias("shift")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def partners_contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per changed partner row whose contacts differ: the addresses added and removed.
+
+    ``added`` holds addresses in the new list but not the old one, ``removed``
+    the reverse (distinct, in list order). A null list counts as empty, and a
+    change of order alone gives two empty lists.
+    """
+    d = partners_diff(spark, tables_dir)
+    changed = d.where((F.col("diff_type") == "C") & ~F.col("left_contacts").eqNullSafe(F.col("right_contacts")))
+    empty = F.array().cast("array<string>")
+    old, new = F.coalesce(F.col("left_contacts"), empty), F.coalesce(F.col("right_contacts"), empty)
+    return changed.select(
+        *PARTNER_KEYS,
+        F.array_except(new, old).alias("added"),
+        F.array_except(old, new).alias("removed"),
+    )
+
+
 def partners_diff_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner diff after folding case and space variants of the code together."""
     left, right = partners_pair(spark, tables_dir)
@@ -178,3 +196,13 @@ SELECT CASE WHEN us <= 1 THEN '1us' WHEN us < 1000000 THEN 'under_1s'
        count(*) AS rows
 FROM c GROUP BY 1
 """
+
+PARTNERS_CONTACT_CHANGES_SQL = f"""
+WITH c AS (SELECT partner_code, market, coalesce(left_contacts, []) AS o, coalesce(right_contacts, []) AS n
+           FROM ({PARTNERS_DIFF_SQL})
+           WHERE diff_type = 'C' AND left_contacts IS DISTINCT FROM right_contacts)
+SELECT partner_code, market,
+       list_filter(n, lambda x, i: list_position(n, x) = i AND NOT list_contains(o, x)) AS added,
+       list_filter(o, lambda x, i: list_position(o, x) = i AND NOT list_contains(n, x)) AS removed
+FROM c
+"""

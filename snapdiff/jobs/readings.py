@@ -64,6 +64,21 @@ def readings_estimate_replacements(spark: SparkSession, tables_dir: str) -> Data
     return replaced.select(*READING_SLOT, F.col("left_kwh").alias("estimated_kwh"), F.col("right_kwh").alias("measured_kwh"))
 
 
+def readings_backfilled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings found only in the new snapshot whose slot lies before the meter's latest old reading.
+
+    These fill gaps in a period the old snapshot already covered, as opposed
+    to readings that simply extend a meter's series.
+    """
+    left, _ = readings_pair(spark, tables_dir)
+    latest = left.groupBy("meter_code").agg(F.max("read_at").alias("old_latest_read_at"))
+    added = readings_diff_keyless(spark, tables_dir).where(F.col("diff_type") == "I")
+    joined = added.join(latest, "meter_code")
+    return joined.where(F.col("read_at") < F.col("old_latest_read_at")).select(
+        "meter_code", "read_at", "register", "kwh", "quality", "old_latest_read_at"
+    )
+
+
 def readings_meter_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter, distinct readings only in the old or only in the new snapshot."""
     d = readings_diff_keyless(spark, tables_dir)
@@ -113,3 +128,10 @@ FROM ({keyed_diff_sql("SELECT * FROM readings_old", "SELECT * FROM readings_new"
                       ("meter_code", "read_at", "register"), ("kwh", "quality", "source_line"))})
 WHERE diff_type = 'C' AND left_quality = 'est' AND right_quality = 'ok'
 """
+
+READINGS_BACKFILLED_READINGS_SQL = f"""
+WITH latest AS (SELECT meter_code, max(read_at) AS old_latest_read_at FROM readings_old GROUP BY meter_code)
+SELECT d.meter_code, d.read_at, d.register, d.kwh, d.quality, l.old_latest_read_at
+FROM ({READINGS_DIFF_KEYLESS_SQL}) d JOIN latest l ON d.meter_code = l.meter_code
+WHERE d.diff_type = 'I' AND d.read_at < l.old_latest_read_at
+"""

@@ -40,3 +40,7 @@ def test_job_matches_reference_sql(spark, tables_dir, duck, job, sql):
 
 def test_normalized_text_diff(spark, tables_dir, duck):
     assert_same_rows(ledger.ledger_diff_normalized_text(spark, tables_dir), duck, ledger.LEDGER_DIFF_NORMALIZED_TEXT_SQL)
+
+
+def test_backdated_inserts(spark, tables_dir, duck):
+    assert_same_rows(ledger.ledger_backdated_inserts(spark, tables_dir), duck, ledger.LEDGER_BACKDATED_INSERTS_SQL)

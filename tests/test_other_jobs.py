@@ -21,6 +21,8 @@ CASES = [
     (rates, "rates_diff_aligned", "RATES_DIFF_ALIGNED_SQL"),
     (readings, "readings_estimate_replacements", "READINGS_ESTIMATE_REPLACEMENTS_SQL"),
     (partners, "partners_timestamp_only_changes", "PARTNERS_TIMESTAMP_ONLY_CHANGES_SQL"),
+    (readings, "readings_backfilled_readings", "READINGS_BACKFILLED_READINGS_SQL"),
+    (partners, "partners_contact_changes", "PARTNERS_CONTACT_CHANGES_SQL"),
 ]
 
 
