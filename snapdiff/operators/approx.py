@@ -43,16 +43,33 @@ def changed_keys(cmp: Comparison, rsd: float = KEY_RSD) -> DataFrame:
     return u.agg(F.approx_count_distinct(_key_value(u, keys), rsd).cast("double").alias("approx_changed_keys"))
 
 
-def quantiles(df: DataFrame, column: str, probabilities: Sequence[float], value_name: str = "value", accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles, one row per probability ``q``.
+# Probability grid of the quantile sketch read-out: 1001 points, 0.001 apart.
+QUANTILE_GRID = 1000
+
 
-    ``percentile_approx`` with ``accuracy`` A returns a value whose rank is
-    within n / A of the exact rank.
+def quantiles(df: DataFrame, column: str, probabilities: Sequence[float], value_name: str = "value", accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles, one row per probability ``q``, each an actual value of ``column``.
+
+    One aggregation computes the row count and a ``percentile_approx`` read
+    at 1001 evenly spaced probabilities. For each ``q`` the grid point
+    nearest the middle of rank ``round(q * n)`` is taken. Its rank is that
+    nearest rank exactly while n <= 1000, and within 0.001 * n otherwise,
+    plus the sketch's own error of n / ``accuracy``. (Reading the sketch at
+    ``q`` itself gives rank ceil(q * n), a whole rank off for small n.)
     """
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    values = df.agg(F.percentile_approx(F.col(column), probs, accuracy).alias("_v"))
-    pairs = F.arrays_zip(probs.alias("q"), F.col("_v").alias(value_name))
-    return values.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col(value_name).cast("double"))
+    grid = F.array(*[F.lit(i / QUANTILE_GRID) for i in range(QUANTILE_GRID + 1)])
+    sketch = df.agg(
+        F.count(F.col(column)).alias("_n"),
+        F.percentile_approx(F.col(column), grid, accuracy).alias("_g"),
+    )
+    n = F.col("_n")
+    rows = []
+    for q in probabilities:
+        target = (F.round(F.lit(float(q)) * n) - F.lit(0.5)) / n
+        index = F.least(F.greatest(F.round(target * QUANTILE_GRID), F.lit(0)), F.lit(QUANTILE_GRID)).cast("int")
+        value = F.when(n > 0, F.element_at(F.col("_g"), index + 1))
+        rows.append(F.struct(F.lit(float(q)).alias("q"), value.cast("double").alias(value_name)))
+    return sketch.select(F.inline(F.array(*rows)))
 
 
 def key_sample_filter(frame: DataFrame, keys: Sequence[str], fraction: float, resolution: int = 1_000_000) -> Column:

@@ -125,8 +125,10 @@ def test_estimates_are_close(spark):
 
 
 def test_quantiles_rank_within_bound(spark):
-    values = [float(i) for i in range(1, 1001)]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = {r["q"]: r["value"] for r in approx.quantiles(df, "x", [0.5, 0.9, 0.99]).collect()}
-    for q, v in got.items():
-        assert abs(values.index(v) + 1 - q * len(values)) <= 0.01 * len(values)
+    for n in (7, 67, 1000, 2500):
+        values = [float(i) for i in range(1, n + 1)]
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        got = {r["q"]: r["value"] for r in approx.quantiles(df, "x", [0.5, 0.9, 0.99]).collect()}
+        for q, v in got.items():
+            assert v in values
+            assert abs(values.index(v) + 1 - q * n) <= max(0.01 * n, 0.5), (n, q, v)
