@@ -84,3 +84,14 @@ def test_keyless_pair_with_repeated_rows(shared, duck):
         UNION ALL SELECT 'I', '', * FROM ({right_sql} EXCEPT {left_sql})
     """
     assert_same_rows(got, duck, want)
+
+
+def test_exclusion_by_name_and_pattern(shared, duck):
+    left_sql, right_sql, keys, _ = PAIRS["unique_key"]
+    got = diff(shared.sql(left_sql), shared.sql(right_sql), keys, exclude=["o_orderstatus"], exclude_patterns=["o_.*price"])
+    kept = "o_orderkey, o_custkey, o_orderdate, o_orderpriority"
+    want = keyed_diff_sql(
+        f"SELECT {kept} FROM ({left_sql})", f"SELECT {kept} FROM ({right_sql})", keys,
+        ["o_custkey", "o_orderdate", "o_orderpriority"],
+    )
+    assert_same_rows(got, duck, want)
