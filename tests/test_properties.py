@@ -66,3 +66,32 @@ def test_diff_equals_brute_force(spark, left, right, composite):
         (r["diff_type"], tuple(canon(r[k]) for k in keys), r["changed_columns"]) for r in diff(ldf, rdf, keys).collect()
     )
     assert got == brute_force(left, right, positions)
+
+
+def brute_key_status(left, right):
+    lset = {tuple(canon(x) for x in r) for r in left}
+    rset = {tuple(canon(x) for x in r) for r in right}
+    keys = {r[0] for r in lset} | {r[0] for r in rset}
+    out = {}
+    for k in keys:
+        lk = {r for r in lset if r[0] == k}
+        rk = {r for r in rset if r[0] == k}
+        out[k] = "inserted" if not lk else "deleted" if not rk else "same" if lk == rk else "changed"
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=table, right=table)
+def test_key_status_bisection_and_counts_agree(spark, left, right):
+    from snapdiff.operators.bisect import bisect_differences
+    from snapdiff.operators.diff import prepare
+    from snapdiff.operators.stats import diff_size, key_status
+
+    ldf = spark.createDataFrame(left, SCHEMA)
+    rdf = spark.createDataFrame(right, SCHEMA)
+    cmp = prepare(ldf, rdf, ["k"])
+    status = {r["k"]: r["status"] for r in key_status(cmp).collect()}
+    assert status == brute_key_status(left, right)
+    differing = sorted((r["k"] for r in bisect_differences(cmp, bucket_bits=(1, 3)).collect()), key=repr)
+    assert differing == sorted((k for k, s in status.items() if s != "same"), key=repr)
+    assert diff_size(cmp).collect()[0]["diff_count"] == diff(ldf, rdf, ["k"]).count()
