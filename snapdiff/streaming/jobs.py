@@ -1,121 +1,129 @@
-"""Streaming reconciliation jobs: a snapshot's files arrive as a stream against a static snapshot.
+"""Streaming reconciliation jobs: a snapshot's files arrive as a stream next to a fixed snapshot.
 
-Each job starts a streaming query over the folder the files arrive in, runs
-it until the available files are processed, and returns the current result
-table. Rerunning with the same work folder resumes from the checkpoint: files
-already processed are not read again.
+Each job runs a streaming query over the folders until the available files
+are processed, then writes its result table as a new version and returns
+it. Rerunning with the same work folder resumes from the checkpoint: files
+already processed are not read again, and nothing is counted twice.
+
+The diff, membership and upsert jobs share one stateful aggregation (see
+:mod:`snapdiff.streaming.membership_state`). Its work per micro-batch is
+proportional to the batch, and the result is rebuilt from it once per run.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from snapdiff.operators.diff import diff, row_membership
-from snapdiff.streaming.keyed_refresh import read_current, start_keyed_refresh, start_versioned_aggregate
-
+from snapdiff.operators.diff import BOTH_MASK, LEFT_TAG, MASK, RIGHT_TAG, diff_from_unmatched
+from snapdiff.streaming.membership_state import current_membership, start_membership_stream
+from snapdiff.streaming.result_table import read_current, write_version
 
-@contextmanager
-def kept(frame: DataFrame):
-    """Keep an immutable static side in memory and on disk while a stream runs against it.
 
-    Every micro-batch reads it; without this each batch would scan its files
-    again. Lost blocks are recomputed from the files.
-    """
-    if frame.is_cached:
-        yield frame
-        return
-    frame.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
-def stream_folder(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
+def stream_folder(spark: SparkSession, folder: str, schema: T.StructType | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Parquet files in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
+    schema = schema or spark.read.parquet(folder).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _publish(spark: SparkSession, work_dir: str, result: DataFrame) -> DataFrame:
+    table = f"{work_dir.rstrip('/')}/result"
+    write_version(spark, table, result)
+    return read_current(spark, table, result.schema)
+
+
+def _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch):
+    left = stream_folder(spark, left_folder, files_per_batch=files_per_batch)
+    right = stream_folder(spark, right_folder, files_per_batch=files_per_batch)
+    query, cmp = start_membership_stream(left, right, work_dir, keys, exclude=exclude)
+    query.awaitTermination()
+    return cmp, current_membership(spark, work_dir, cmp)
+
+
 def stream_diff(
     spark: SparkSession,
-    static_left: DataFrame,
-    folder: str,
+    left_folder: str,
+    right_folder: str,
     work_dir: str,
-    keys,
+    keys: Sequence[str],
     *,
-    exclude=(),
-    schema: T.StructType | None = None,
+    exclude: Sequence[str] = (),
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Keyed diff of a static left snapshot against a right snapshot streaming into ``folder``.
+    """Keyed diff of the snapshot in ``left_folder`` against the one streaming into ``right_folder``.
 
-    After the available files are processed the result equals the batch
-    diff of the two snapshots.
+    Once the available files are processed, the result equals the batch diff
+    of the two snapshots.
     """
-    schema = schema or spark.read.parquet(folder).schema
-    stream = stream_folder(spark, folder, schema, files_per_batch)
-    empty_right = spark.createDataFrame([], schema)
-    initial = diff(static_left, empty_right, keys, exclude=exclude)
-
-    def compute(left_part: DataFrame, right_part: DataFrame) -> DataFrame:
-        return diff(left_part, right_part, keys, exclude=exclude)
-
-    with kept(static_left):
-        query = start_keyed_refresh(spark, stream, static_left, list(keys), compute, initial, work_dir)
-        query.awaitTermination()
-    return read_current(spark, f"{work_dir.rstrip('/')}/result", initial.schema)
+    cmp, m = _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch)
+    return _publish(spark, work_dir, diff_from_unmatched(cmp, m.where(F.col(MASK) != BOTH_MASK)))
 
 
 def stream_membership(
     spark: SparkSession,
-    static_left: DataFrame,
-    folder: str,
+    left_folder: str,
+    right_folder: str,
     work_dir: str,
     *,
-    schema: T.StructType | None = None,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Distinct rows as common, left-only or right-only while the right snapshot streams in."""
-    schema = schema or spark.read.parquet(folder).schema
-    stream = stream_folder(spark, folder, schema, files_per_batch)
-    initial = row_membership(static_left, spark.createDataFrame([], schema))
-    with kept(static_left):
-        query = start_keyed_refresh(spark, stream, static_left, list(static_left.columns), row_membership, initial, work_dir)
-        query.awaitTermination()
-    return read_current(spark, f"{work_dir.rstrip('/')}/result", initial.schema)
+    """Distinct rows as common (``both``), ``left`` only or ``right`` only while the right snapshot streams in."""
+    cmp, m = _run_membership(spark, left_folder, right_folder, work_dir, (), (), files_per_batch)
+    side = (
+        F.when(F.col(MASK) == BOTH_MASK, F.lit("both"))
+        .when(F.col(MASK) == LEFT_TAG, F.lit("left"))
+        .otherwise(F.lit("right"))
+    )
+    return _publish(spark, work_dir, cmp.named(m.withColumn("side", side).drop(MASK)))
 
 
 def stream_upsert(
     spark: SparkSession,
-    master: DataFrame,
-    folder: str,
+    master_folder: str,
+    updates_folder: str,
     work_dir: str,
-    keys,
+    keys: Sequence[str],
     *,
-    schema: T.StructType | None = None,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Apply streamed rows as keyed upserts onto a master table.
 
-    A key present in the stream takes the distinct streamed rows of that key;
-    keys never streamed keep their master rows.
+    A key present in the stream takes the distinct streamed rows of that
+    key; keys never streamed keep their (distinct) master rows.
     """
-    schema = schema or spark.read.parquet(folder).schema
-    stream = stream_folder(spark, folder, schema, files_per_batch)
-    initial = master.select(*[F.col(c) for c in master.columns])
+    cmp, m = _run_membership(spark, master_folder, updates_folder, work_dir, keys, (), files_per_batch)
+    updated = m.where(F.col(MASK).bitwiseAND(RIGHT_TAG) != 0)
+    untouched = m.where(F.col(MASK) == LEFT_TAG)
+    cond = None
+    for i in cmp.key_positions:
+        term = untouched[f"c{i}"].eqNullSafe(updated[f"c{i}"])
+        cond = term if cond is None else cond & term
+    kept = untouched.join(updated, cond, "left_anti")
+    return _publish(spark, work_dir, cmp.named(updated.unionByName(kept).drop(MASK)))
+
+
+def start_versioned_aggregate(aggregate: DataFrame, work_dir: str, *, available_now: bool = True) -> StreamingQuery:
+    """Run a streaming aggregation, writing its complete result per micro-batch as a new version.
+
+    Spark's state store keeps the running aggregate exactly once across
+    restarts; ``<work_dir>/result`` holds one version per micro-batch.
+    """
+    table = f"{work_dir.rstrip('/')}/result"
 
-    def compute(master_part: DataFrame, updates: DataFrame) -> DataFrame:
-        return updates.select(*master.columns).distinct()
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch.sparkSession, table, batch)
 
-    with kept(master):
-        query = start_keyed_refresh(spark, stream, master, list(keys), compute, initial, work_dir)
-        query.awaitTermination()
-    return read_current(spark, f"{work_dir.rstrip('/')}/result", initial.schema)
+    return (
+        aggregate.writeStream.outputMode("complete")
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
+        .trigger(availableNow=available_now)
+        .start()
+    )
 
 
 def stream_control_totals(
@@ -125,28 +133,11 @@ def stream_control_totals(
     group: str,
     measure: str,
     *,
-    schema: T.StructType | None = None,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Running row counts and exact sums per group value over a snapshot streaming into ``folder``."""
-    schema = schema or spark.read.parquet(folder).schema
-    stream = stream_folder(spark, folder, schema, files_per_batch)
+    stream = stream_folder(spark, folder, files_per_batch=files_per_batch)
     totals = stream.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias(measure))
     query = start_versioned_aggregate(totals, work_dir)
     query.awaitTermination()
-    out_schema = T.StructType(
-        [
-            T.StructField(group, schema[group].dataType),
-            T.StructField("rows", T.LongType()),
-            T.StructField(measure, _sum_type(schema[measure].dataType)),
-        ]
-    )
-    return read_current(spark, f"{work_dir.rstrip('/')}/result", out_schema)
-
-
-def _sum_type(dtype: T.DataType) -> T.DataType:
-    if isinstance(dtype, T.DecimalType):
-        return T.DecimalType(min(38, dtype.precision + 10), dtype.scale)
-    if isinstance(dtype, T.IntegralType):
-        return T.LongType()
-    return T.DoubleType()
+    return read_current(spark, f"{work_dir.rstrip('/')}/result", totals.schema)

@@ -52,33 +52,42 @@ def test_stream_diff_survives_restart(spark, tmp_path):
     left, right = table(spark, 1), table(spark, 2)
     right.cache()
     expected = plain(diff(left, right, ["k", "e"]))
-    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    old, new, work = str(tmp_path / "old"), str(tmp_path / "in"), str(tmp_path / "work")
+    left.write.parquet(old)
     pieces = right.randomSplit([1.0, 1.0, 1.0], seed=5)
-    pieces[0].coalesce(1).write.mode("append").parquet(folder)
+    pieces[0].coalesce(1).write.mode("append").parquet(new)
     # First run sees only part of the files, as if the job had stopped there.
-    stream_diff(spark, left, folder, work, ["k", "e"], schema=right.schema)
+    stream_diff(spark, old, new, work, ["k", "e"])
     for p in pieces[1:]:
-        p.coalesce(1).write.mode("append").parquet(folder)
-    got = stream_diff(spark, left, folder, work, ["k", "e"], schema=right.schema)
+        p.coalesce(1).write.mode("append").parquet(new)
+    got = stream_diff(spark, old, new, work, ["k", "e"])
     assert plain(got) == expected
+    # A rerun with nothing new gives the same result again.
+    assert plain(stream_diff(spark, old, new, work, ["k", "e"])) == expected
 
 
 def test_stream_membership_and_totals_and_upsert(spark, tmp_path):
     left, right = table(spark, 3), table(spark, 4)
     right.cache()
-    folder = str(tmp_path / "in")
-    write_in_parts(right, folder, 3)
-    got = stream_membership(spark, left, folder, str(tmp_path / "m"), schema=right.schema)
+    old, new = str(tmp_path / "old"), str(tmp_path / "in")
+    left.write.parquet(old)
+    write_in_parts(right, new, 3)
+    got = stream_membership(spark, old, new, str(tmp_path / "m"))
     assert plain(got) == plain(row_membership(left, right))
-    totals = stream_control_totals(spark, folder, str(tmp_path / "t"), "v", "w", schema=right.schema)
+    totals = stream_control_totals(spark, new, str(tmp_path / "t"), "v", "w")
     want = right.groupBy("v").agg(F.count(F.lit(1)).alias("rows"), F.sum("w").alias("w"))
     assert plain(totals) == plain(want)
-    master = spark.createDataFrame([(100, 1, "old", 1.0), (1, 1, "old", 1.0)], SCHEMA)
-    up = stream_upsert(spark, master, folder, str(tmp_path / "u"), ["k", "e"], schema=right.schema)
+    master_rows = [(100, 1, "old", 1.0), (1, 1, "old", 1.0), (100, 1, "old", 1.0)]
+    master = str(tmp_path / "master")
+    spark.createDataFrame(master_rows, SCHEMA).write.parquet(master)
+    up = stream_upsert(spark, master, new, str(tmp_path / "u"), ["k", "e"])
     keys_streamed = {(r["k"], r["e"]) for r in right.select("k", "e").collect()}
-    rows = up.collect()
-    assert (100, 1, "old", 1.0) in [tuple(r) for r in rows]
-    assert all(r["v"] != "old" or (r["k"], r["e"]) not in keys_streamed for r in rows)
+    expected = plain(right.distinct()) + Counter(
+        {(100, 1, "old", 1.0): 1} if (100, 1) not in keys_streamed else {}
+    )
+    if (1, 1) not in keys_streamed:
+        expected[(1, 1, "old", 1.0)] += 1
+    assert plain(up) == expected
 
 
 def test_merge_diff_rolls_forward_and_is_idempotent(spark, tmp_path):
