@@ -1,11 +1,10 @@
 """Rolling a table forward by applying a diff to it, as a merge.
 
-The target is kept as a sequence of versions ``<table>/version=<n>``, each a
-complete Parquet table written once and never changed. Applying a diff
-writes the next version; the current version is the highest one whose write
-finished. A run stopped mid-write leaves an unfinished version that readers
-skip, so rerunning gives the same target, and applying the same diff twice
-changes nothing.
+The target is a versioned table (see :mod:`snapdiff.sources.versioned`):
+applying a diff writes the next complete version and never changes an
+earlier one. A run stopped mid-write leaves an unfinished version that
+readers skip, so rerunning gives the same target, and applying the same diff
+twice changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
+from snapdiff.sources.versioned import latest_version, write_version
 
 _KEEP, _REMOVE, _ADD = 1, 2, 4
 
@@ -51,47 +51,16 @@ def merge_diff(target: DataFrame, diff: DataFrame, columns: Sequence[str], optio
     return flags.where(keep).select(*columns)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def table_versions(spark: SparkSession, table: str) -> tuple[list[int], list[int]]:
-    """Finished and all version numbers present under ``table``."""
-    hpath, fs = _fs(spark, table)
-    if not fs.exists(hpath):
-        return [], []
-    finished, seen = [], []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            n = int(name.split("=", 1)[1])
-            seen.append(n)
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                finished.append(n)
-    return sorted(finished), sorted(seen)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The latest finished version of a versioned table."""
-    finished, _ = table_versions(spark, table)
-    if not finished:
+def current_target(spark: SparkSession, table: str) -> DataFrame:
+    """The latest finished version of a versioned target table."""
+    path = latest_version(spark, table)
+    if path is None:
         raise FileNotFoundError(f"no finished version under {table}")
-    return spark.read.parquet(f"{table.rstrip('/')}/version={finished[-1]}")
-
-
-def write_version(spark: SparkSession, table: str, rows: DataFrame) -> int:
-    """Write ``rows`` as the next version of ``table``; returns its number."""
-    _, seen = table_versions(spark, table)
-    n = (max(seen) + 1) if seen else 0
-    rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/version={n}")
-    return n
+    return spark.read.parquet(path)
 
 
 def apply_diff(spark: SparkSession, table: str, diff: DataFrame, columns: Sequence[str], options: DiffOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Merge ``diff`` into the versioned table at ``table`` and return the new current version."""
-    merged = merge_diff(read_current(spark, table), diff, columns, options)
+    merged = merge_diff(current_target(spark, table), diff, columns, options)
     write_version(spark, table, merged)
-    return read_current(spark, table)
+    return current_target(spark, table)

@@ -1,4 +1,4 @@
-"""Result tables written as immutable versions ``<table>/version=<n>-<attempt>``.
+"""Tables written as immutable versions ``<table>/version=<n>-<attempt>``.
 
 A version is written once and never changed; readers take the finished
 version with the highest number. A run stopped mid-write leaves an unfinished

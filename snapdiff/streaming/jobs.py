@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.operators.diff import BOTH_MASK, LEFT_TAG, MASK, RIGHT_TAG, diff_from_unmatched
 from snapdiff.streaming.membership_state import current_membership, start_membership_stream
-from snapdiff.streaming.result_table import read_current, write_version
+from snapdiff.sources.versioned import read_current, write_version
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType | None = None, files_per_batch: int = 1) -> DataFrame:

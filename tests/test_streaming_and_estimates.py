@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from snapdiff.operators import approx, stats
 from snapdiff.operators.bisect import bisect_differences
 from snapdiff.operators.diff import diff, prepare, row_membership
-from snapdiff.operators.patch import apply_diff, merge_diff, write_version
+from snapdiff.operators.patch import apply_diff, merge_diff
+from snapdiff.sources.versioned import write_version
 from snapdiff.streaming.jobs import stream_control_totals, stream_diff, stream_membership, stream_upsert
 
 SCHEMA = "k int, e bigint, v string, w double"
