@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.jobs.tables import read_table
@@ -47,9 +49,13 @@ def column_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict per snapshot pair with its own key and exclusions."""
-    verdicts = []
-    for name, table, keys, excluded in PAIR_SETTINGS:
+    """A verdict per snapshot pair with its own key and exclusions; the pairs are compared concurrently."""
+
+    def verdict(setting):
+        name, table, keys, excluded = setting
         left, right = _pair(spark, tables_dir, table)
-        verdicts.append(compare_pair(name, left, right, keys, exclude=excluded))
+        return compare_pair(name, left, right, keys, exclude=excluded)
+
+    with ThreadPoolExecutor(max_workers=len(PAIR_SETTINGS)) as pool:
+        verdicts = list(pool.map(verdict, PAIR_SETTINGS))
     return summary_frame(spark, verdicts).drop("sample_path")
