@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.comparable import comparable_form
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
 
 # JSON output keeps all six fractional digits of timestamps, so values one
@@ -19,10 +20,14 @@ JSON_OPTIONS = {
 
 
 def sample_order(diff: DataFrame, keys: Sequence[str], options: DiffOptions = DEFAULT_OPTIONS) -> list:
-    """Total order of diff rows: keys, then label, changed columns and the rest, nulls first."""
+    """Total order of diff rows: keys, then label, changed columns and the rest, nulls first.
+
+    Maps, which Spark cannot order, are ordered by their entries sorted by key.
+    """
     first = [*keys, options.diff_type_column, options.changed_columns_column]
     rest = [c for c in diff.columns if c not in set(first)]
-    return [F.col(c).asc_nulls_first() for c in first + rest]
+    types = {f.name: f.dataType for f in diff.schema.fields}
+    return [comparable_form(F.col(c), types[c]).asc_nulls_first() for c in first + rest]
 
 
 def sample_diff(diff: DataFrame, keys: Sequence[str], n: int | None = 100, options: DiffOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -235,3 +235,12 @@ def test_dataset_names_with_glob_characters(spark, tmp_path):
     a.write.parquet(str(right / "data1"))
     got = {r["dataset"]: r["status"] for r in compare_roots(spark, parse_settings(f"--firstPath={left} --secondPath={right}")).collect()}
     assert got == {"data[1]": "equal", "data1": "different"}
+
+
+def test_sample_of_a_diff_with_map_values(spark, tmp_path):
+    schema = "k string, m map<string,int>"
+    left = spark.createDataFrame([("a", {"x": 1}), ("b", {"y": 2})], schema)
+    right = spark.createDataFrame([("a", {"x": 2})], schema)
+    v = compare_pair("maps", left, right, ["k"], sample_path=str(tmp_path / "s"))
+    assert (v.status, v.diff_count) == ("different", 2)
+    assert [r["k"] for r in sample_diff(diff(left, right, ["k"]), ["k"], n=None).collect()] == ["a", "b"]
