@@ -154,7 +154,8 @@ def compare_roots(
     One row per dataset with a data file on either side. Loose files in a
     root, markers and hidden or temporary folders are ignored. When
     ``settings.report_path`` is set, the discrepancy report is saved there as
-    text. ``only`` restricts the run to the named datasets.
+    text (beside an earlier run's report, with a numeric suffix, if one is
+    already there). ``only`` restricts the run to the named datasets.
 
     Up to ``concurrent_datasets`` datasets are compared at once: their Spark
     jobs are submitted from separate threads and share the cluster, so small
@@ -172,10 +173,22 @@ def compare_roots(
         verdicts = list(pool.map(run, todo))
     summary = summary_frame(spark, verdicts)
     if settings.report_path:
-        save_report(discrepancy_report(summary), settings.report_path)
+        save_report(discrepancy_report(summary), free_path(spark, settings.report_path))
     return summary
 
 
+def free_path(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there yet, else the first free ``<path>.<n>``.
+
+    An earlier run's report is never replaced: a rerun saves its own beside it.
+    """
+    candidate, n = path.rstrip("/"), 0
+    while output_state(spark, candidate) != "absent":
+        n += 1
+        candidate = f"{path.rstrip('/')}.{n}"
+    return candidate
+
+
 def compare_roots_from_settings(spark: SparkSession, text: str) -> DataFrame:
     """:func:`compare_roots` driven by a settings string (see :func:`parse_settings`)."""
     return compare_roots(spark, parse_settings(text))

@@ -171,8 +171,9 @@ def test_compare_roots_gives_each_dataset_its_verdict(spark, tmp_path):
     assert len(lines) == 4 and lines[0]["value"].startswith("1. changed")
     assert [r["dataset"] for r in invalid_datasets(summary).collect()] == ["broken", "changed", "drifted", "only_left"]
     # A rerun into the same output keeps the finished samples and gives the same summary.
-    again = compare_roots(spark, parse_settings(text.replace("/report", "/report2")))
+    again = compare_roots(spark, parse_settings(text))
     assert Counter(again.collect()) == Counter(summary.collect())
+    assert spark.read.text(f"{tmp_path}/report.1").count() == 4
 
 
 def test_settings_first_flag_wins():
