@@ -4,8 +4,8 @@ Each run records, per dataset and side, a summary of its data files (count,
 bytes, latest change and an order-independent hash of path, size and
 modification time) next to the verdicts. The next run lists the roots again;
 a dataset whose file summary is unchanged on both sides keeps its earlier
-verdict and sample, every other dataset is compared again and gets a sample
-of its own run. Runs are kept as ``<state_root>/run=<n>``; a run counts once
+verdict and sample, unless that verdict was ``failed``. Every other dataset
+is compared again and gets a sample of its own run. Runs are kept as ``<state_root>/run=<n>``; a run counts once
 its verdicts are written, so a stopped run is simply done again.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.plans.roots import RunSettings, _compare_dataset, discrepancy_report, save_report
-from snapdiff.plans.verdict import SUMMARY_SCHEMA, Verdict, summary_frame
+from snapdiff.plans.verdict import FAILED, SUMMARY_SCHEMA, Verdict, summary_frame
 from snapdiff.sources.datasets import data_files, list_roots
 
 STATE_COLUMNS = ["dataset", "side", "files", "bytes", "latest", "fingerprint"]
@@ -78,7 +78,8 @@ def compare_roots_incremental(spark: SparkSession, settings: RunSettings, state_
     sample_root = settings.sample_root.rstrip("/") if settings.sample_root else None
     verdicts = []
     for name in sorted(now):
-        if name in before_verdicts and before_state.get(name) == now[name]:
+        earlier = before_verdicts.get(name)
+        if earlier is not None and earlier.status != FAILED and before_state.get(name) == now[name]:
             verdicts.append(before_verdicts[name])
             continue
         run_settings = settings
