@@ -5,12 +5,15 @@ bytes, latest change and an order-independent hash of path, size and
 modification time) next to the verdicts. The next run lists the roots again;
 a dataset whose file summary is unchanged on both sides keeps its earlier
 verdict and sample, unless that verdict was ``failed``. Every other dataset
-is compared again and gets a sample of its own run. Runs are kept as ``<state_root>/run=<n>``; a run counts once
-its verdicts are written, so a stopped run is simply done again.
+is compared again and gets a sample of its own run. Runs are kept as
+``<state_root>/run=<n>``; a run counts once its verdicts are written, so a
+stopped run is simply done again.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +55,9 @@ def _finished(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def compare_roots_incremental(spark: SparkSession, settings: RunSettings, state_root: str) -> DataFrame:
+def compare_roots_incremental(
+    spark: SparkSession, settings: RunSettings, state_root: str, concurrent_datasets: int = 4
+) -> DataFrame:
     """Reconcile the roots, reusing verdicts of datasets whose files did not change since the last run."""
     state_root = state_root.rstrip("/")
     runs = _runs(spark, state_root)
@@ -76,21 +81,21 @@ def compare_roots_incremental(spark: SparkSession, settings: RunSettings, state_
             before_verdicts[r["dataset"]] = Verdict(*r)
 
     sample_root = settings.sample_root.rstrip("/") if settings.sample_root else None
-    verdicts = []
-    for name in sorted(now):
+    run_settings = settings
+    if sample_root:
+        run_settings = RunSettings(
+            settings.left_root, settings.right_root, None, f"{sample_root}/run={run}",
+            settings.keys, settings.exclude_patterns, settings.options,
+        )
+
+    def verdict(name: str) -> Verdict:
         earlier = before_verdicts.get(name)
         if earlier is not None and earlier.status != FAILED and before_state.get(name) == now[name]:
-            verdicts.append(before_verdicts[name])
-            continue
-        run_settings = settings
-        if sample_root:
-            run_settings = RunSettings(
-                settings.left_root, settings.right_root, None, f"{sample_root}/run={run}",
-                settings.keys, settings.exclude_patterns, settings.options,
-            )
-        verdicts.append(
-            _compare_dataset(spark, run_settings, name, "left" in now[name], "right" in now[name], lq, rq)
-        )
+            return earlier
+        return _compare_dataset(spark, run_settings, name, "left" in now[name], "right" in now[name], lq, rq)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_datasets)) as pool:
+        verdicts = list(pool.map(verdict, sorted(now)))
     summary = summary_frame(spark, verdicts)
     run_path = f"{state_root}/run={run}"
     current.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(f"{run_path}/files")
