@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from snapdiff.functions.comparable import (
     changed_columns,
     comparable_form,
+    row_fingerprint,
     string_alignment,
 )
 from snapdiff.operators.columns import SchemaCheck, check_schemas, kept_positions
@@ -163,9 +164,31 @@ def membership(cmp: Comparison) -> DataFrame:
     return cmp.tagged_union().groupBy(*cmp.positional).agg(F.bit_or(MASK).alias(MASK))
 
 
-def unmatched(cmp: Comparison) -> DataFrame:
-    """Distinct rows found on one side only, the input of the key match."""
-    return membership(cmp).where(F.col(MASK) != BOTH_MASK)
+def unmatched(cmp: Comparison, method: str = "exact") -> DataFrame:
+    """Distinct rows found on one side only, the input of the key match.
+
+    ``method="exact"`` (default) groups whole rows. ``method="fingerprint"``
+    first groups only two 64-bit hashes per row (null positions and float
+    edge values included), so the full-data shuffle carries about 20 bytes
+    a row instead of the row itself. Only rows whose fingerprint is
+    one-sided are then fetched, through a semi join that adaptive execution
+    broadcasts when that set is small, and grouped exactly. Two different
+    rows are taken as equal only if both hashes collide (odds of about
+    2**-128 per pair). This pays off for wide rows, such as long free text,
+    when few rows differ.
+    """
+    if method == "exact":
+        return membership(cmp).where(F.col(MASK) != BOTH_MASK)
+    if method != "fingerprint":
+        raise ValueError(f"unknown membership method: {method}")
+    tagged = cmp.tagged_union()
+    types = {f.name: f.dataType for f in tagged.schema.fields}
+    h1, h2 = row_fingerprint([F.col(c) for c in cmp.positional], [types[c] for c in cmp.positional])
+    hashed = tagged.withColumn("_h1", h1).withColumn("_h2", h2)
+    per_print = hashed.groupBy("_h1", "_h2").agg(F.bit_or(MASK).alias("_seen"))
+    one_sided = per_print.where(F.col("_seen") != BOTH_MASK).select("_h1", "_h2")
+    candidates = hashed.join(one_sided, ["_h1", "_h2"], "left_semi")
+    return candidates.groupBy(*cmp.positional).agg(F.bit_or(MASK).alias(MASK))
 
 
 def _typed_null(dtype: T.DataType) -> Column:
@@ -351,6 +374,7 @@ def diff(
     exclude_patterns: Sequence[str] = (),
     options: DiffOptions = DEFAULT_OPTIONS,
     strategy: str = "full_outer",
+    membership_method: str = "exact",
 ) -> DataFrame:
     """Lazy diff table of ``left`` against ``right``.
 
@@ -359,9 +383,13 @@ def diff(
     Without value columns (no keys, or every column a key) only inserts and
     deletes occur and the compared columns appear under their own names.
     Raises :class:`SchemaMismatch` if the schemas break a rule.
+
+    ``strategy`` picks the key match (see :func:`diff_from_unmatched`);
+    ``membership_method`` picks how common rows are cancelled (see
+    :func:`unmatched`).
     """
     cmp = prepare(left, right, keys, exclude=exclude, exclude_patterns=exclude_patterns, options=options)
-    return diff_from_unmatched(cmp, unmatched(cmp), strategy)
+    return diff_from_unmatched(cmp, unmatched(cmp, membership_method), strategy)
 
 
 def row_membership(

@@ -85,7 +85,7 @@ def compare_roots_incremental(
     if sample_root:
         run_settings = RunSettings(
             settings.left_root, settings.right_root, None, f"{sample_root}/run={run}",
-            settings.keys, settings.exclude_patterns, settings.options,
+            settings.keys, settings.exclude_patterns, settings.options, settings.membership_method,
         )
 
     def verdict(name: str) -> Verdict:

@@ -43,6 +43,7 @@ class RunSettings:
     keys: tuple[str, ...] = ()
     exclude_patterns: tuple[str, ...] = ()
     options: DiffOptions = field(default=DEFAULT_OPTIONS)
+    membership_method: str = "exact"
 
 
 _FLAGS = {
@@ -132,7 +133,7 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
         # A rerun keeps a sample that an earlier run finished: the sample is deterministic.
         verdict = compare_pair(
             name, left, right, settings.keys, exclude_patterns=settings.exclude_patterns,
-            options=settings.options, sample_path=None,
+            options=settings.options, sample_path=None, membership_method=settings.membership_method,
         )
         if verdict.status == DIFFERENT:
             verdict.sample_path = sample_path
@@ -140,6 +141,7 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
     return compare_pair(
         name, left, right, settings.keys, exclude_patterns=settings.exclude_patterns,
         options=settings.options, sample_path=sample_path, sample_mode=mode,
+        membership_method=settings.membership_method,
     )
 
 

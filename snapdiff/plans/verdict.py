@@ -120,6 +120,7 @@ def compare_pair(
     sample_path: str | None = None,
     sample_size: int | None = 100,
     sample_mode: str = "errorifexists",
+    membership_method: str = "exact",
 ) -> Verdict:
     """Compare one optional pair of datasets and return its verdict.
 
@@ -130,7 +131,7 @@ def compare_pair(
     exclusion), else ``equal`` or ``different`` by whether the diff has
     rows. Any error turns into ``failed`` with its message. When the diff has
     rows and ``sample_path`` is given, a capped sample is saved there as JSON
-    lines.
+    lines. ``membership_method`` is passed to :func:`unmatched`.
 
     Counting runs as one job. The one-sided rows are kept in memory and on
     disk between the count and the sample, so the full data is shuffled once;
@@ -154,7 +155,7 @@ def compare_pair(
                 "::".join(left.columns), "::".join(right.columns),
                 f"{mismatch.check.rule}: {mismatch.check.message}",
             )
-        rows = unmatched(cmp).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = unmatched(cmp, membership_method).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lc, rc, dc, pairs, width = _verdict_counts(cmp, left, right, rows)
             if dc == 0:

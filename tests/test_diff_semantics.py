@@ -335,3 +335,26 @@ def test_diff_reads_only_compared_columns(spark, tmp_path):
 def test_null_key_rows_keep_their_values(spark):
     d = diff(spark.createDataFrame([(None, "1")], KV), spark.createDataFrame([], KV), ["k"])
     assert d.select(F.col("left_v")).collect()[0][0] == "1"
+
+
+def test_fingerprint_membership_matches_exact(spark):
+    for seed in (11, 12, 13):
+        a, b = _random_table(spark, seed), _random_table(spark, seed + 100)
+        assert rows(diff(a, b, ["k"], membership_method="fingerprint")) == rows(diff(a, b, ["k"]))
+        assert rows(diff(a, b, membership_method="fingerprint")) == rows(diff(a, b))
+
+
+def test_fingerprint_membership_tells_null_positions_apart(spark):
+    schema = "k string, tags array<string>, o struct<c:string,n:long>, x string, y string"
+    left = spark.createDataFrame([("a", ["x", None], ("p", None), None, "5")], schema)
+    right = spark.createDataFrame([("a", [None, "x"], (None, None), "5", None)], schema)
+    d = diff(left, right, ["k"], membership_method="fingerprint").collect()
+    assert len(d) == 1 and d[0]["changed_columns"] == "tags::o::x::y"
+
+
+def test_fingerprint_membership_shuffles_only_hashes(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    spark.createDataFrame([("a", "1", "long text " * 50)], "k string, v string, memo string").write.parquet(path)
+    t = spark.read.parquet(path)
+    plan = diff(t, t, ["k"], membership_method="fingerprint")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_h1" in plan
