@@ -36,12 +36,24 @@ def _publish(spark: SparkSession, work_dir: str, result: DataFrame) -> DataFrame
     return read_current(spark, table, result.schema)
 
 
-def _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch):
+def _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch, result_of, refresh_every):
+    """Run the membership stream until the available files are processed, then publish ``result_of``.
+
+    ``result_of(cmp, membership)`` builds the result table from the current
+    membership; with ``refresh_every=k`` it is also published after every
+    k-th micro-batch.
+    """
     left = stream_folder(spark, left_folder, files_per_batch=files_per_batch)
     right = stream_folder(spark, right_folder, files_per_batch=files_per_batch)
-    query, cmp = start_membership_stream(left, right, work_dir, keys, exclude=exclude)
+
+    def refresh(cmp) -> None:
+        _publish(spark, work_dir, result_of(cmp, current_membership(spark, work_dir, cmp)))
+
+    query, cmp = start_membership_stream(
+        left, right, work_dir, keys, exclude=exclude, refresh_every=refresh_every, refresh=refresh
+    )
     query.awaitTermination()
-    return cmp, current_membership(spark, work_dir, cmp)
+    return _publish(spark, work_dir, result_of(cmp, current_membership(spark, work_dir, cmp)))
 
 
 def stream_diff(
@@ -53,14 +65,18 @@ def stream_diff(
     *,
     exclude: Sequence[str] = (),
     files_per_batch: int = 1,
+    refresh_every: int | None = None,
 ) -> DataFrame:
     """Keyed diff of the snapshot in ``left_folder`` against the one streaming into ``right_folder``.
 
     Once the available files are processed, the result equals the batch diff
     of the two snapshots.
     """
-    cmp, m = _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch)
-    return _publish(spark, work_dir, diff_from_unmatched(cmp, m.where(F.col(MASK) != BOTH_MASK)))
+
+    def result_of(cmp, m):
+        return diff_from_unmatched(cmp, m.where(F.col(MASK) != BOTH_MASK))
+
+    return _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch, result_of, refresh_every)
 
 
 def stream_membership(
@@ -70,15 +86,19 @@ def stream_membership(
     work_dir: str,
     *,
     files_per_batch: int = 1,
+    refresh_every: int | None = None,
 ) -> DataFrame:
     """Distinct rows as common (``both``), ``left`` only or ``right`` only while the right snapshot streams in."""
-    cmp, m = _run_membership(spark, left_folder, right_folder, work_dir, (), (), files_per_batch)
-    side = (
-        F.when(F.col(MASK) == BOTH_MASK, F.lit("both"))
-        .when(F.col(MASK) == LEFT_TAG, F.lit("left"))
-        .otherwise(F.lit("right"))
-    )
-    return _publish(spark, work_dir, cmp.named(m.withColumn("side", side).drop(MASK)))
+
+    def result_of(cmp, m):
+        side = (
+            F.when(F.col(MASK) == BOTH_MASK, F.lit("both"))
+            .when(F.col(MASK) == LEFT_TAG, F.lit("left"))
+            .otherwise(F.lit("right"))
+        )
+        return cmp.named(m.withColumn("side", side).drop(MASK))
+
+    return _run_membership(spark, left_folder, right_folder, work_dir, (), (), files_per_batch, result_of, refresh_every)
 
 
 def stream_upsert(
@@ -89,21 +109,25 @@ def stream_upsert(
     keys: Sequence[str],
     *,
     files_per_batch: int = 1,
+    refresh_every: int | None = None,
 ) -> DataFrame:
     """Apply streamed rows as keyed upserts onto a master table.
 
     A key present in the stream takes the distinct streamed rows of that
     key; keys never streamed keep their (distinct) master rows.
     """
-    cmp, m = _run_membership(spark, master_folder, updates_folder, work_dir, keys, (), files_per_batch)
-    updated = m.where(F.col(MASK).bitwiseAND(RIGHT_TAG) != 0)
-    untouched = m.where(F.col(MASK) == LEFT_TAG)
-    cond = None
-    for i in cmp.key_positions:
-        term = untouched[f"c{i}"].eqNullSafe(updated[f"c{i}"])
-        cond = term if cond is None else cond & term
-    kept = untouched.join(updated, cond, "left_anti")
-    return _publish(spark, work_dir, cmp.named(updated.unionByName(kept).drop(MASK)))
+
+    def result_of(cmp, m):
+        updated = m.where(F.col(MASK).bitwiseAND(RIGHT_TAG) != 0)
+        untouched = m.where(F.col(MASK) == LEFT_TAG)
+        cond = None
+        for i in cmp.key_positions:
+            term = untouched[f"c{i}"].eqNullSafe(updated[f"c{i}"])
+            cond = term if cond is None else cond & term
+        kept = untouched.join(updated, cond, "left_anti")
+        return cmp.named(updated.unionByName(kept).drop(MASK))
+
+    return _run_membership(spark, master_folder, updates_folder, work_dir, keys, (), files_per_batch, result_of, refresh_every)
 
 
 def start_versioned_aggregate(aggregate: DataFrame, work_dir: str, *, available_now: bool = True) -> StreamingQuery:

@@ -17,7 +17,7 @@ that membership when the stream has caught up.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +39,24 @@ def start_membership_stream(
     exclude: Sequence[str] = (),
     exclude_patterns: Sequence[str] = (),
     available_now: bool = True,
+    refresh_every: int | None = None,
+    refresh: Callable[[Comparison], None] | None = None,
 ) -> tuple[StreamingQuery, Comparison]:
     """Start the stateful membership aggregation of two streamed snapshots.
 
     Returns the running query and the comparison it is built on (its column
     names, keys and types describe the changelog). Progress and state live
-    in ``<work_dir>/checkpoint``; changed rows go to the changelog.
+    in ``<work_dir>/checkpoint``; changed rows go to the changelog. With
+    ``refresh_every=k``, ``refresh(cmp)`` runs after every k-th micro-batch,
+    so a long-running stream can republish its result while it runs.
     """
     cmp = prepare(left_stream, right_stream, keys, exclude=exclude, exclude_patterns=exclude_patterns)
     target = changelog_path(work_dir)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(target)
+        if refresh is not None and refresh_every and (batch_id + 1) % refresh_every == 0:
+            refresh(cmp)
 
     query = (
         membership(cmp)

@@ -67,6 +67,19 @@ def test_stream_diff_survives_restart(spark, tmp_path):
     assert plain(stream_diff(spark, old, new, work, ["k", "e"])) == expected
 
 
+def test_stream_diff_republishes_while_running(spark, tmp_path):
+    from snapdiff.sources.versioned import _versions
+
+    left, right = table(spark, 21), table(spark, 22)
+    old, new, work = str(tmp_path / "old"), str(tmp_path / "in"), str(tmp_path / "work")
+    left.write.parquet(old)
+    write_in_parts(right, new, 4)
+    got = stream_diff(spark, old, new, work, ["k", "e"], refresh_every=1)
+    assert plain(got) == plain(diff(left, right, ["k", "e"]))
+    # One version per micro-batch while running, and one when caught up.
+    assert len(_versions(spark, f"{work}/result")) >= 3
+
+
 def test_stream_membership_and_totals_and_upsert(spark, tmp_path):
     left, right = table(spark, 3), table(spark, 4)
     right.cache()
