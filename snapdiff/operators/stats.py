@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.comparable import comparable_form, same_value
+from snapdiff.functions.comparable import comparable_form, null_aware, same_value
 from snapdiff.operators.diff import BOTH_MASK, LEFT_TAG, MASK, RIGHT_TAG, Comparison, membership, unmatched
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
 
@@ -215,6 +215,7 @@ def column_profile(cmp: Comparison, left_name: str = "left", right_name: str = "
     beyond one small partial result per task.
     """
     u = cmp.tagged_union()
+    types = {f.name: f.dataType for f in u.schema.fields}
     aggs = []
     for i in range(len(cmp.columns)):
         c = F.col(f"c{i}")
@@ -225,7 +226,9 @@ def column_profile(cmp: Comparison, left_name: str = "left", right_name: str = "
                 F.count_distinct(c).alias(f"d{i}"),
             ]
         else:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
+            # Hash the null-aware form, so values differing only in where nested nulls sit stay apart.
+            value = F.when(c.isNotNull(), null_aware(c, types[f"c{i}"]))
+            aggs.append(F.approx_count_distinct(value, rsd).alias(f"d{i}"))
     per_side = u.groupBy(MASK).agg(*aggs)
 
     def fields(i: int) -> list[Column]:
