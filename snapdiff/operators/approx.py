@@ -91,17 +91,22 @@ def sampled_diff_estimate(
 
     Every row whose key hashes into the sample is kept on both sides, so the
     sampled diff is the exact diff of those keys; counts are scaled by
-    ``1 / fraction``. Output: ``diff_type, sampled_rows, estimated_rows,
-    sample_fraction``.
+    ``1 / fraction``, with an approximate 95% interval. Output: ``diff_type,
+    sampled_rows, estimated_rows, low_95, high_95, sample_fraction``.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
     ls = left.where(key_sample_filter(left, keys, fraction))
     rs = right.where(key_sample_filter(right, keys, fraction))
     counts = diff_type_counts(diff(ls, rs, keys, exclude=exclude, exclude_patterns=exclude_patterns), count_column="sampled_rows")
+    estimate = F.col("sampled_rows") / F.lit(fraction)
+    # Binomial standard error of a count scaled up from a key sample (rows of one key counted as independent).
+    error = F.sqrt(F.col("sampled_rows") * F.lit(1.0 - fraction)) / F.lit(fraction)
     return counts.select(
         "diff_type",
         "sampled_rows",
-        (F.col("sampled_rows") / F.lit(fraction)).alias("estimated_rows"),
+        estimate.alias("estimated_rows"),
+        F.greatest(estimate - F.lit(1.96) * error, F.col("sampled_rows").cast("double")).alias("low_95"),
+        (estimate + F.lit(1.96) * error).alias("high_95"),
         F.lit(float(fraction)).alias("sample_fraction"),
     )
