@@ -100,6 +100,24 @@ def ledger_backdated_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ledger_value_date_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed entries whose only differing column is the value date, counted by the shift in days."""
+    d = ledger_diff(spark, tables_dir)
+    only_value_date = "::value_date" + "::" * (len(LEDGER_VALUES) - 2)
+    moved = d.where((F.col("diff_type") == "C") & (F.col("changed_columns") == only_value_date))
+    shift = F.datediff(F.col("right_value_date"), F.col("left_value_date"))
+    return moved.groupBy(shift.alias("shift_days")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def ledger_hot_key_pairs(spark: SparkSession, tables_dir: str, min_pairs: int = 2) -> DataFrame:
+    """Keys whose one-sided rows pair into at least ``min_pairs`` change rows, the m x n blow-up to know before a key match."""
+    counts = stats.key_match_counts(ledger_comparison(spark, tables_dir))
+    both = (F.col("left_rows") > 0) & (F.col("right_rows") > 0)
+    return counts.where(both & (F.col("diff_rows") >= min_pairs)).select(
+        "account_id", "entry_no", "left_rows", "right_rows", F.col("diff_rows").alias("change_rows")
+    )
+
+
 def ledger_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger diff rows per change label."""
     return stats.diff_type_counts(ledger_diff(spark, tables_dir))
@@ -460,3 +478,16 @@ SELECT d.account_id, d.entry_no, d.right_booked_at AS booked_at, l.old_latest_bo
 FROM ({LEDGER_DIFF_SQL}) d JOIN latest l ON d.account_id IS NOT DISTINCT FROM l.account_id
 WHERE d.diff_type = 'I' AND d.right_booked_at < l.old_latest_booked_at
 """
+
+LEDGER_VALUE_DATE_SHIFTS_SQL = f"""
+SELECT CAST(right_value_date - left_value_date AS INTEGER) AS shift_days, count(*) AS rows
+FROM ({LEDGER_DIFF_SQL})
+WHERE diff_type = 'C' AND changed_columns = '::value_date::::::::::::'
+GROUP BY 1
+"""
+
+LEDGER_HOT_KEY_PAIRS_SQL = f"""
+SELECT account_id, entry_no, left_rows, right_rows, diff_rows AS change_rows
+FROM ({LEDGER_KEY_MATCH_COUNTS_SQL})
+WHERE left_rows > 0 AND right_rows > 0 AND diff_rows >= 2
+"""

@@ -29,6 +29,8 @@ CASES = [
     ("ledger_exclude_columns", "LEDGER_EXCLUDE_COLUMNS_SQL"),
     ("ledger_column_profile", "LEDGER_COLUMN_PROFILE_SQL"),
     ("ledger_bisect_differences", "LEDGER_BISECT_DIFFERENCES_SQL"),
+    ("ledger_value_date_shifts", "LEDGER_VALUE_DATE_SHIFTS_SQL"),
+    ("ledger_hot_key_pairs", "LEDGER_HOT_KEY_PAIRS_SQL"),
 ]
 
 
