@@ -491,3 +491,14 @@ SELECT account_id, entry_no, left_rows, right_rows, diff_rows AS change_rows
 FROM ({LEDGER_KEY_MATCH_COUNTS_SQL})
 WHERE left_rows > 0 AND right_rows > 0 AND diff_rows >= 2
 """
+
+LEDGER_EXCLUDE_PATTERNS_SQL = """
+WITH cols AS (
+  SELECT 'left' AS side, CAST(row_number() OVER () AS INTEGER) AS position, column_name FROM (DESCRIBE ledger_old)
+  UNION ALL
+  SELECT 'right', CAST(row_number() OVER () AS INTEGER), column_name FROM (DESCRIBE ledger_new))
+SELECT side, position, column_name,
+       regexp_full_match(column_name, 'load_.*') OR regexp_full_match(column_name, '.*_BY')
+       OR regexp_full_match(column_name, '.*_by') AS excluded
+FROM cols
+"""
