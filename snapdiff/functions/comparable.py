@@ -21,6 +21,7 @@ _ATOMIC_NON_STRING = (
 
 
 def is_map(dtype: T.DataType) -> bool:
+    """True for a map type, which Spark can neither group nor compare."""
     return isinstance(dtype, T.MapType)
 
 

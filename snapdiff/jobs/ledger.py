@@ -26,10 +26,12 @@ FINANCIAL_EXCLUDED_PATTERNS = ("load_ts", "migrated_by", "memo", "tags", "origin
 
 
 def ledger_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The old and new ledger snapshots."""
     return read_table(spark, tables_dir, "ledger_old"), read_table(spark, tables_dir, "ledger_new")
 
 
 def ledger_comparison(spark: SparkSession, tables_dir: str, keys=LEDGER_KEYS):
+    """The ledger snapshots prepared for comparison under ``keys``, export columns excluded."""
     left, right = ledger_pair(spark, tables_dir)
     return prepare(left, right, keys, exclude=LEDGER_EXCLUDED)
 

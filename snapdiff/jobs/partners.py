@@ -19,6 +19,7 @@ PARTNER_VALUES = ("legal_name", "tier", "credit_limit", "opened_on", "contacts",
 
 
 def partners_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The old and new partner snapshots."""
     return read_table(spark, tables_dir, "partners_old"), read_table(spark, tables_dir, "partners_new")
 
 

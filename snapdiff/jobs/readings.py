@@ -18,6 +18,7 @@ READING_COLUMNS = ("meter_code", "read_at", "register", "kwh", "quality", "sourc
 
 
 def readings_pair(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The old and new meter reading snapshots."""
     return read_table(spark, tables_dir, "readings_old"), read_table(spark, tables_dir, "readings_new")
 
 

@@ -27,6 +27,7 @@ from snapdiff.operators.diff import MASK, Comparison, membership, prepare
 
 
 def changelog_path(work_dir: str) -> str:
+    """Where the membership changes of a streaming job are appended."""
     return f"{work_dir.rstrip('/')}/membership_changes"
 
 
