@@ -20,6 +20,12 @@ from snapdiff.session import checkpoint_root
 from snapdiff.operators.diff import LEFT_TAG, MASK, RIGHT_TAG, Comparison
 
 
+# Rounds of at most this many bits fetch their differing ranges to the driver (at most 65,536 ids).
+SMALL_ROUND_BITS = 16
+# When more than this share of a round's ranges differ, the next rounds are skipped.
+DENSE_FRACTION = 0.5
+
+
 def _fingerprints(cmp: Comparison) -> DataFrame:
     """Distinct rows per side as ``(_mask, key columns, _kh, _h1, _h2)``."""
     u = cmp.tagged_union()
@@ -58,11 +64,14 @@ def bisect_differences(cmp: Comparison, bucket_bits: Sequence[int] = (10, 20)) -
 
     Includes keys present on one side only; copy counts do not matter. Each
     entry of ``bucket_bits`` is one round, splitting the key-hash space into
-    ``2 ** bits`` ranges and keeping only ranges that differ. The compact
-    fingerprint table is checkpointed once and re-read by every round.
+    ``2 ** bits`` ranges and keeping only ranges that differ. When most
+    ranges of a round differ, the remaining rounds are skipped and keys are
+    compared directly. The compact fingerprint table is checkpointed once
+    and re-read by every round.
     """
     fp = _fingerprints(cmp)
-    checkpoint_root(fp.sparkSession)
+    spark = fp.sparkSession
+    checkpoint_root(spark)
     fp = fp.checkpoint(eager=True)
     current = fp
     for bits in bucket_bits:
@@ -70,9 +79,16 @@ def bisect_differences(cmp: Comparison, bucket_bits: Sequence[int] = (10, 20)) -
         bucket = F.shiftrightunsigned(F.col("_kh"), shift).alias("_b")
         candidates = current.withColumn("_b", bucket)
         differing = _side_summary(candidates, ["_b"])
-        if bits <= 16:
-            differing = F.broadcast(differing)
-        current = candidates.join(differing, "_b", "left_semi").drop("_b")
+        if bits > SMALL_ROUND_BITS:
+            current = candidates.join(differing, "_b", "left_semi").drop("_b")
+            continue
+        # A coarse round has at most 2 ** bits differing ranges: few enough to fetch and broadcast.
+        ids = [r["_b"] for r in differing.collect()]
+        kept = spark.createDataFrame([(i,) for i in ids], "_b long")
+        current = candidates.join(F.broadcast(kept), "_b", "left_semi").drop("_b")
+        if len(ids) > DENSE_FRACTION * (1 << bits):
+            # Most ranges differ, so finer rounds would prune little: compare keys directly.
+            break
     keys = [f"c{i}" for i in cmp.key_positions]
     differing_keys = _side_summary(current, ["_kh", *keys])
     return differing_keys.select(*[cmp.output(differing_keys, i).alias(k) for k, i in zip(cmp.keys, cmp.key_positions)])
