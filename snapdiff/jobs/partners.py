@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.functions.comparable import comparable_form, same_value
 from snapdiff.jobs.tables import keyed_diff_sql, read_table
 from snapdiff.operators import stats
 from snapdiff.operators.diff import diff, prepare
@@ -69,7 +70,12 @@ def changes_long(diff_df: DataFrame, keys, values, change_label: str = "C") -> D
                 F.lit(v).alias("column_name"),
                 _as_text(F.col(f"left_{v}"), types[f"left_{v}"]).alias("left_value"),
                 _as_text(F.col(f"right_{v}"), types[f"right_{v}"]).alias("right_value"),
-                (~F.col(f"left_{v}").eqNullSafe(F.col(f"right_{v}"))).alias("_changed"),
+                (
+                    ~same_value(
+                        comparable_form(F.col(f"left_{v}"), types[f"left_{v}"]),
+                        comparable_form(F.col(f"right_{v}"), types[f"right_{v}"]),
+                    )
+                ).alias("_changed"),
             )
             for v in values
         ]

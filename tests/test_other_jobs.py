@@ -41,3 +41,13 @@ def test_partner_changes_long_has_one_row_per_changed_name(spark, tables_dir):
     long = partners.partners_changes_long(spark, tables_dir)
     assert long.count() == names
     assert long.columns == ["partner_code", "market", "column_name", "left_value", "right_value"]
+
+
+def test_changes_long_handles_maps(spark):
+    from snapdiff.operators.diff import diff
+
+    schema = "k string, m map<string,int>, v string"
+    left = spark.createDataFrame([("a", {"x": 1, "y": 2}, "p")], schema)
+    right = spark.createDataFrame([("a", {"y": 2, "x": 3}, "p")], schema)
+    rows = partners.changes_long(diff(left, right, ["k"]), ["k"], ["m", "v"]).collect()
+    assert [(r["column_name"], r["left_value"], r["right_value"]) for r in rows] == [("m", '{"x":1,"y":2}', '{"x":3,"y":2}')]
