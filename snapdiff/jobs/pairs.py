@@ -59,3 +59,36 @@ def compare_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(PAIR_SETTINGS)) as pool:
         verdicts = list(pool.map(verdict, PAIR_SETTINGS))
     return summary_frame(spark, verdicts).drop("sample_path")
+
+
+# Reference SQL (DuckDB) of the column alignment: DuckDB's type names are
+# mapped to Spark's short names for the types these tables use.
+_SPARK_TYPE_SQL = """
+  CASE WHEN starts_with(t, 'struct(')
+       THEN replace(replace(regexp_replace(t, '^struct\\((.*)\\)$', 'struct<\\1>'), ', ', ','), ' ', ':')
+       ELSE regexp_replace(t, '^(\\w+)\\[\\]$', 'array<\\1>') END"""
+
+_TYPE_TEXT_SQL = """replace(replace(replace(replace(replace(replace(replace(replace(column_type,
+  'TIMESTAMP', 'timestamp_ntz'), 'VARCHAR', 'string'), 'BIGINT', 'bigint'), 'INTEGER', 'int'),
+  'DOUBLE', 'double'), 'DATE', 'date'), 'DECIMAL', 'decimal'), 'STRUCT', 'struct')"""
+
+
+def _described(pair: str, side: str, table: str) -> str:
+    return (
+        f"SELECT '{pair}' AS pair, '{side}' AS side, column_name, CAST(row_number() OVER () AS INTEGER) AS position, "
+        f"{_TYPE_TEXT_SQL} AS t FROM (DESCRIBE {table})"
+    )
+
+
+COLUMN_ALIGNMENT_REPORT_SQL = f"""
+WITH d AS ({' UNION ALL '.join(_described(p, side, f"{t}_{suffix}") for p, t, _, _ in PAIR_SETTINGS
+                               for side, suffix in (("left", "old"), ("right", "new")))}),
+     typed AS (SELECT pair, side, column_name, position, {_SPARK_TYPE_SQL} AS spark_type FROM d),
+     l AS (SELECT * FROM typed WHERE side = 'left'),
+     r AS (SELECT * FROM typed WHERE side = 'right')
+SELECT coalesce(l.pair, r.pair) AS pair, coalesce(l.column_name, r.column_name) AS column_name,
+       l.position AS left_position, r.position AS right_position,
+       l.spark_type AS left_type, r.spark_type AS right_type,
+       CASE WHEN l.spark_type IS NULL OR r.spark_type IS NULL THEN NULL ELSE l.spark_type = r.spark_type END AS same_type
+FROM l FULL OUTER JOIN r ON l.pair = r.pair AND l.column_name = r.column_name
+"""
