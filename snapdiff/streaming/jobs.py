@@ -36,15 +36,17 @@ def _publish(spark: SparkSession, work_dir: str, result: DataFrame) -> DataFrame
     return read_current(spark, table, result.schema)
 
 
-def _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch, result_of, refresh_every):
+def _run_membership(
+    spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch, result_of, refresh_every, schemas=(None, None)
+):
     """Run the membership stream until the available files are processed, then publish ``result_of``.
 
     ``result_of(cmp, membership)`` builds the result table from the current
     membership; with ``refresh_every=k`` it is also published after every
     k-th micro-batch.
     """
-    left = stream_folder(spark, left_folder, files_per_batch=files_per_batch)
-    right = stream_folder(spark, right_folder, files_per_batch=files_per_batch)
+    left = stream_folder(spark, left_folder, schemas[0], files_per_batch)
+    right = stream_folder(spark, right_folder, schemas[1], files_per_batch)
 
     def refresh(cmp) -> None:
         _publish(spark, work_dir, result_of(cmp, current_membership(spark, work_dir, cmp)))
@@ -66,17 +68,23 @@ def stream_diff(
     exclude: Sequence[str] = (),
     files_per_batch: int = 1,
     refresh_every: int | None = None,
+    left_schema: T.StructType | None = None,
+    right_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Keyed diff of the snapshot in ``left_folder`` against the one streaming into ``right_folder``.
 
     Once the available files are processed, the result equals the batch diff
-    of the two snapshots.
+    of the two snapshots. Schemas are read from the folders unless given (a
+    landing folder may start empty).
     """
 
     def result_of(cmp, m):
         return diff_from_unmatched(cmp, m.where(F.col(MASK) != BOTH_MASK))
 
-    return _run_membership(spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch, result_of, refresh_every)
+    return _run_membership(
+        spark, left_folder, right_folder, work_dir, keys, exclude, files_per_batch, result_of, refresh_every,
+        (left_schema, right_schema),
+    )
 
 
 def stream_membership(
@@ -87,6 +95,8 @@ def stream_membership(
     *,
     files_per_batch: int = 1,
     refresh_every: int | None = None,
+    left_schema: T.StructType | None = None,
+    right_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Distinct rows as common (``both``), ``left`` only or ``right`` only while the right snapshot streams in."""
 
@@ -98,7 +108,10 @@ def stream_membership(
         )
         return cmp.named(m.withColumn("side", side).drop(MASK))
 
-    return _run_membership(spark, left_folder, right_folder, work_dir, (), (), files_per_batch, result_of, refresh_every)
+    return _run_membership(
+        spark, left_folder, right_folder, work_dir, (), (), files_per_batch, result_of, refresh_every,
+        (left_schema, right_schema),
+    )
 
 
 def stream_upsert(
@@ -110,6 +123,8 @@ def stream_upsert(
     *,
     files_per_batch: int = 1,
     refresh_every: int | None = None,
+    master_schema: T.StructType | None = None,
+    updates_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Apply streamed rows as keyed upserts onto a master table.
 
@@ -127,7 +142,10 @@ def stream_upsert(
         kept = untouched.join(updated, cond, "left_anti")
         return cmp.named(updated.unionByName(kept).drop(MASK))
 
-    return _run_membership(spark, master_folder, updates_folder, work_dir, keys, (), files_per_batch, result_of, refresh_every)
+    return _run_membership(
+        spark, master_folder, updates_folder, work_dir, keys, (), files_per_batch, result_of, refresh_every,
+        (master_schema, updates_schema),
+    )
 
 
 def start_versioned_aggregate(aggregate: DataFrame, work_dir: str, *, available_now: bool = True) -> StreamingQuery:
@@ -158,9 +176,10 @@ def stream_control_totals(
     measure: str,
     *,
     files_per_batch: int = 1,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Running row counts and exact sums per group value over a snapshot streaming into ``folder``."""
-    stream = stream_folder(spark, folder, files_per_batch=files_per_batch)
+    stream = stream_folder(spark, folder, schema, files_per_batch)
     totals = stream.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).alias(measure))
     query = start_versioned_aggregate(totals, work_dir)
     query.awaitTermination()

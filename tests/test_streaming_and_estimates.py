@@ -155,3 +155,15 @@ def test_quantiles_rank_within_bound(spark):
         for q, v in got.items():
             assert v in values
             assert abs(values.index(v) + 1 - q * n) <= max(0.01 * n, 0.5), (n, q, v)
+
+
+def test_stream_diff_with_an_empty_landing_folder(spark, tmp_path):
+    left, right = table(spark, 31), table(spark, 32)
+    old, new, work = str(tmp_path / "old"), tmp_path / "in", str(tmp_path / "work")
+    left.write.parquet(old)
+    new.mkdir()
+    first = stream_diff(spark, old, str(new), work, ["k", "e"], right_schema=right.schema)
+    assert plain(first) == plain(diff(left, right.limit(0), ["k", "e"]))
+    right.coalesce(2).write.mode("append").parquet(str(new))
+    second = stream_diff(spark, old, str(new), work, ["k", "e"], right_schema=right.schema)
+    assert plain(second) == plain(diff(left, right, ["k", "e"]))
