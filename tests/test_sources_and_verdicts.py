@@ -245,3 +245,17 @@ def test_sample_of_a_diff_with_map_values(spark, tmp_path):
     v = compare_pair("maps", left, right, ["k"], sample_path=str(tmp_path / "s"))
     assert (v.status, v.diff_count) == ("different", 2)
     assert [r["k"] for r in sample_diff(diff(left, right, ["k"]), ["k"], n=None).collect()] == ["a", "b"]
+
+
+def test_command_line_run(spark, tmp_path, capsys):
+    from snapdiff.__main__ import main
+
+    left, right = tmp_path / "left", tmp_path / "right"
+    a = spark.createDataFrame([("a", "1")], KV)
+    a.write.parquet(str(left / "t"))
+    a.write.parquet(str(right / "t"))
+    assert main([f"--firstPath={left}", f"--secondPath={right}", "--primaryKeys=k"]) == 0
+    assert "t\tequal" in capsys.readouterr().out
+    spark.createDataFrame([("a", "2")], KV).write.parquet(str(right / "u"))
+    a.write.parquet(str(left / "u"))
+    assert main([f"--firstPath={left}", f"--secondPath={right}", "--primaryKeys=k"]) == 1
