@@ -119,8 +119,12 @@ def prepare(
     """Exclude, validate and align two tables; raises :class:`SchemaMismatch`.
 
     Exclusions resolve against each side's own schema. Keys are optional: no
-    keys means the whole compared row is the key.
+    keys means the whole compared row is the key. A single name may be given
+    as a plain string for keys and exclusions.
     """
+    keys, exclude, exclude_patterns = (
+        [v] if isinstance(v, str) else list(v) for v in (keys, exclude, exclude_patterns)
+    )
     lpos = kept_positions(left.columns, exclude, exclude_patterns)
     rpos = kept_positions(right.columns, exclude, exclude_patterns)
     lcols = [left.columns[i] for i in lpos]

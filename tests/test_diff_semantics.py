@@ -358,3 +358,10 @@ def test_fingerprint_membership_shuffles_only_hashes(spark, tmp_path):
     t = spark.read.parquet(path)
     plan = diff(t, t, ["k"], membership_method="fingerprint")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_h1" in plan
+
+
+def test_single_names_may_be_plain_strings(spark):
+    left = spark.createDataFrame([("a", "1", "x")], "k string, v string, load_ts string")
+    right = spark.createDataFrame([("a", "2", "y")], "k string, v string, load_ts string")
+    d = diff(left, right, "k", exclude="load_ts")
+    assert d.columns == ["diff_type", "changed_columns", "k", "left_v", "right_v"]
