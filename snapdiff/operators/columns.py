@@ -23,9 +23,12 @@ def matches_any(name: str, patterns: Iterable[str]) -> bool:
 
 
 def excluded_names(columns: Sequence[str], names: Iterable[str] = (), patterns: Iterable[str] = ()) -> list[str]:
-    """The columns of ``columns`` removed by exact ``names`` or whole-name ``patterns``."""
-    names = set(names)
-    patterns = list(patterns)
+    """The columns of ``columns`` removed by exact ``names`` or whole-name ``patterns``.
+
+    A single name or pattern may be given as a plain string.
+    """
+    names = {names} if isinstance(names, str) else set(names)
+    patterns = [patterns] if isinstance(patterns, str) else list(patterns)
     return [c for c in columns if c in names or matches_any(c, patterns)]
 
 
