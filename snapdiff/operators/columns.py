@@ -57,8 +57,8 @@ def exclusion_report(spark: SparkSession, sides: Sequence[tuple[str, Sequence[st
 
     Resolves exclusions against schemas only; no data is read.
     """
-    names = list(names)
-    patterns = list(patterns)
+    names = [names] if isinstance(names, str) else list(names)
+    patterns = [patterns] if isinstance(patterns, str) else list(patterns)
     rows = []
     for side, columns in sides:
         dropped = set(excluded_names(columns, names, patterns))
@@ -129,6 +129,8 @@ def check_schemas(
             f"Column names differ in spelling, case or order. Left: {_join(left_columns)}. "
             f"Right: {_join(right_columns)}.",
         )
+    if isinstance(keys, str):
+        keys = [keys]
     key_list = list(keys) if keys else list(left_columns)
     missing = Counter(key_list) - Counter(left_columns)
     if missing:
