@@ -95,3 +95,20 @@ def test_key_status_bisection_and_counts_agree(spark, left, right):
     differing = sorted((r["k"] for r in bisect_differences(cmp, bucket_bits=(1, 3)).collect()), key=repr)
     assert differing == sorted((k for k, s in status.items() if s != "same"), key=repr)
     assert diff_size(cmp).collect()[0]["diff_count"] == diff(ldf, rdf, ["k"]).count()
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=table, right=table)
+def test_membership_and_copy_counts_equal_brute_force(spark, left, right):
+    from snapdiff.operators.diff import multiset_diff, row_membership
+
+    ldf = spark.createDataFrame(left, SCHEMA)
+    rdf = spark.createDataFrame(right, SCHEMA)
+    lc = Counter(tuple(canon(x) for x in r) for r in left)
+    rc = Counter(tuple(canon(x) for x in r) for r in right)
+    want_sides = {r: ("both" if r in lc and r in rc else "left" if r in lc else "right") for r in set(lc) | set(rc)}
+    got_sides = {tuple(canon(x) for x in r[:4]): r["side"] for r in row_membership(ldf, rdf).collect()}
+    assert got_sides == want_sides
+    want_copies = {r: (lc[r], rc[r]) for r in set(lc) | set(rc) if lc[r] != rc[r]}
+    got_copies = {tuple(canon(x) for x in r[:4]): (r["left_copies"], r["right_copies"]) for r in multiset_diff(ldf, rdf).collect()}
+    assert got_copies == want_copies
