@@ -121,6 +121,8 @@ def compare_pair(
     sample_size: int | None = 100,
     sample_mode: str = "errorifexists",
     membership_method: str = "exact",
+    hot_key_pairs: int = HOT_KEY_PAIRS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> Verdict:
     """Compare one optional pair of datasets and return its verdict.
 
@@ -137,7 +139,9 @@ def compare_pair(
     disk between the count and the sample, so the full data is shuffled once;
     a lost executor's blocks are recomputed from the lineage. The same job
     measures the largest per-key pairing; when one key is hot, the sample's
-    key match salts the hot keys so their pairs spread over many tasks.
+    key match salts the hot keys (more than ``hot_key_pairs`` pairs, or more
+    than ``hot_key_rows`` rows brought to the match) so their pairs spread
+    over many tasks.
     """
     try:
         if left is None and right is None:
@@ -162,8 +166,8 @@ def compare_pair(
                 return Verdict(name, EQUAL, True, lc, rc, 0)
             written = None
             if sample_path is not None:
-                hot = pairs > HOT_KEY_PAIRS or width > HOT_KEY_ROWS
-                d = diff_from_unmatched(cmp, rows, "salted" if hot else "full_outer", HOT_KEY_PAIRS)
+                hot = pairs > hot_key_pairs or width > hot_key_rows
+                d = diff_from_unmatched(cmp, rows, "salted" if hot else "full_outer", hot_key_pairs)
                 write_diff_sample(d, sample_path, cmp.keys, sample_size, sample_mode, options)
                 written = sample_path
             return Verdict(name, DIFFERENT, False, lc, rc, dc, sample_path=written)

@@ -213,14 +213,11 @@ def test_exclusion_is_a_projection(spark):
     assert exclude_columns(df).columns == df.columns
 
 
-def test_hot_key_sample_matches_plain_key_match(spark, tmp_path, monkeypatch):
-    from snapdiff.plans import verdict as verdict_module
-
+def test_hot_key_sample_matches_plain_key_match(spark, tmp_path):
     left = spark.createDataFrame([("hot", str(i)) for i in range(30)] + [("b", "1")], KV)
     right = spark.createDataFrame([("hot", str(i)) for i in range(20, 60)] + [("c", "1")], KV)
     cold = compare_pair("x", left, right, ["k"], sample_path=str(tmp_path / "cold"), sample_size=None)
-    monkeypatch.setattr(verdict_module, "HOT_KEY_PAIRS", 10)
-    hot = compare_pair("x", left, right, ["k"], sample_path=str(tmp_path / "hot"), sample_size=None)
+    hot = compare_pair("x", left, right, ["k"], sample_path=str(tmp_path / "hot"), sample_size=None, hot_key_pairs=10)
     assert cold.diff_count == hot.diff_count == 20 * 30 + 2
     schema = diff(left, right, ["k"]).schema
     assert frozen(read_json(spark, str(tmp_path / "hot"), schema)) == frozen(read_json(spark, str(tmp_path / "cold"), schema))
