@@ -1,5 +1,18 @@
 """snapdiff: reconcile table snapshots at scale with PySpark.
 
+Layers, from the bottom up:
+
+- ``functions``: column expressions (comparable forms of values, null-aware
+  row fingerprints, changed-column slots);
+- ``operators``: DataFrame-to-DataFrame steps (exclusion and schema rules,
+  the diff and its membership, aggregates, estimators, bisection, merging);
+- ``sources``: reading datasets, discovering them under roots, writing
+  samples, exports and versioned tables;
+- ``plans``: verdicts for dataset pairs and reconciliation of whole roots;
+- ``streaming``: the same results kept current while files arrive;
+- ``jobs``: ready-made jobs over the ledger, partner, meter-reading and rate
+  snapshots.
+
 The main entry points are re-exported here; see the README for the model.
 """
 
