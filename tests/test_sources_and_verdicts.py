@@ -256,3 +256,11 @@ def test_command_line_run(spark, tmp_path, capsys):
     spark.createDataFrame([("a", "2")], KV).write.parquet(str(right / "u"))
     a.write.parquet(str(left / "u"))
     assert main([f"--firstPath={left}", f"--secondPath={right}", "--primaryKeys=k"]) == 1
+
+
+def test_missing_root_is_an_error(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "left").mkdir()
+    with pytest.raises(Exception):
+        compare_roots(spark, parse_settings(f"--firstPath={tmp_path / 'left'} --secondPath={tmp_path / 'nowhere'}"))
