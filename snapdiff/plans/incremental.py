@@ -86,6 +86,7 @@ def compare_roots_incremental(
         run_settings = RunSettings(
             settings.left_root, settings.right_root, None, f"{sample_root}/run={run}",
             settings.keys, settings.exclude_patterns, settings.options, settings.membership_method,
+            settings.hot_key_pairs,
         )
 
     def verdict(name: str) -> Verdict:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
 from snapdiff.plans.verdict import (
     DIFFERENT,
+    HOT_KEY_PAIRS,
     FAILED,
     LEFT_MISSING,
     RIGHT_MISSING,
@@ -44,6 +45,7 @@ class RunSettings:
     exclude_patterns: tuple[str, ...] = ()
     options: DiffOptions = field(default=DEFAULT_OPTIONS)
     membership_method: str = "exact"
+    hot_key_pairs: int = HOT_KEY_PAIRS
 
 
 _FLAGS = {
@@ -134,6 +136,7 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
         verdict = compare_pair(
             name, left, right, settings.keys, exclude_patterns=settings.exclude_patterns,
             options=settings.options, sample_path=None, membership_method=settings.membership_method,
+            hot_key_pairs=settings.hot_key_pairs,
         )
         if verdict.status == DIFFERENT:
             verdict.sample_path = sample_path
@@ -141,7 +144,7 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
     return compare_pair(
         name, left, right, settings.keys, exclude_patterns=settings.exclude_patterns,
         options=settings.options, sample_path=sample_path, sample_mode=mode,
-        membership_method=settings.membership_method,
+        membership_method=settings.membership_method, hot_key_pairs=settings.hot_key_pairs,
     )
 
 
