@@ -122,10 +122,9 @@ def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_l
     mode = "errorifexists"
     if settings.sample_root:
         sample_path = f"{settings.sample_root.rstrip('/')}/{name}"
-        state = output_state(spark, sample_path)
-        if state == "partial":
-            # A write cut short by a stopped run left no committed sample; add the new one beside its leftovers.
-            mode = "append"
+        if output_state(spark, sample_path) == "partial":
+            # A write cut short by a stopped run is left as it is; the new sample goes beside it.
+            sample_path = free_path(spark, sample_path)
     try:
         left = read_dataset(spark, left_root + literal_path(name)) if in_left else None
         right = read_dataset(spark, right_root + literal_path(name)) if in_right else None

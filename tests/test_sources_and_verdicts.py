@@ -264,3 +264,18 @@ def test_missing_root_is_an_error(spark, tmp_path):
     (tmp_path / "left").mkdir()
     with pytest.raises(Exception):
         compare_roots(spark, parse_settings(f"--firstPath={tmp_path / 'left'} --secondPath={tmp_path / 'nowhere'}"))
+
+
+def test_rerun_completes_a_sample_cut_short(spark, tmp_path):
+    left, right = tmp_path / "left", tmp_path / "right"
+    spark.createDataFrame([("a", "1")], KV).write.parquet(str(left / "t"))
+    spark.createDataFrame([("a", "2")], KV).write.parquet(str(right / "t"))
+    # Leftovers of a sample write that a stopped run never committed.
+    _write_text(tmp_path / "samples" / "t" / "_temporary" / "0" / "part-0.json", '{"k": "a"}\n')
+    settings = parse_settings(f"--firstPath={left} --secondPath={right} --hdfsResultPath={tmp_path}/samples --primaryKeys=k")
+    summary = compare_roots(spark, settings).collect()
+    assert [(r["dataset"], r["status"]) for r in summary] == [("t", "different")]
+    assert summary[0]["sample_path"].endswith("samples/t.1")
+    assert (tmp_path / "samples" / "t.1" / "_SUCCESS").exists()
+    assert spark.read.json(str(tmp_path / "samples" / "t.1")).count() == 1
+    assert (tmp_path / "samples" / "t" / "_temporary" / "0" / "part-0.json").exists()
