@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -12,20 +14,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables or streaming checkpoints put them
     there, so that every executor sees them and they outlive a lost executor.
-    The setting is read from the session; a job never invents a local folder.
+    The setting is read from the session. Only where it is unset and the
+    session runs in one process (master ``local``) is a new temporary folder
+    taken; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        root = tempfile.mkdtemp(prefix="snapdiff-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/snapdiff/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` written once as a table in the checkpoint folder and read back.
+
+    Cuts the lineage: what follows reads the table, whose files outlive a lost
+    executor, instead of computing ``df`` again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
