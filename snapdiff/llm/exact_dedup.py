@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.text import lower_ascii
@@ -200,3 +200,14 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
             F.col("digest").alias("text_sha256"),
         )
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`exact_duplicates` keeps."""
+    kept = exact_duplicates(docs, keep).filter("kept").select(
+        F.col("doc_id").alias("kept_id_"), F.col("text_sha256").alias("kept_digest_")
+    )
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id_")) & (F.col("digest_") == F.col("kept_digest_"))
+    copy = F.row_number().over(Window.partitionBy("kept_id_", "kept_digest_").orderBy(F.lit(0)))
+    marked = docs.withColumn("digest_", text_digest(F.col("text"))).join(kept, same)
+    return marked.withColumn("copy_", copy).filter("copy_ = 1").select(*[F.col(f"`{c}`") for c in docs.columns])

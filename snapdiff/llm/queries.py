@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.exact_dedup import exact_duplicates
 from snapdiff.llm.line_dedup import drop_frequent_lines
+from snapdiff.llm.mixing import mix_documents
+from snapdiff.llm.near_dedup import near_duplicates
+from snapdiff.llm.neighbours import nearest_neighbours
 from snapdiff.llm.packing import pack_documents
+from snapdiff.llm.passages import drop_repeated_passages
+from snapdiff.llm.pseudonyms import pseudonymise
 from snapdiff.llm.sharding import shard_documents
+from snapdiff.llm.toxicity import score_toxicity
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,3 +46,41 @@ def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from two thirds of the labelled ones."""
+    return score_toxicity(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"), threshold=0.7)
+
+
+def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms.
+
+    The secret is the session's ``spark.snapdiff.pseudonymSecret``; without it
+    each run takes a new one, and pseudonyms are linked within that run only.
+    """
+    secret = spark.conf.get("spark.snapdiff.pseudonymSecret", None) or secrets.token_hex(32)
+    return pseudonymise(documents(spark, sf_dir), secret)
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents a mixture draws that lifts small sources, languages and topics."""
+    return mix_documents(documents(spark, sf_dir), keep=0.8, power=0.7)
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document under links of at least 0.9 similarity of three-word shingles."""
+    return near_duplicates(documents(spark, sf_dir), width=3, percent=90)
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is passages of 400 bytes that occur elsewhere, and a digest of the rest."""
+    return drop_repeated_passages(documents(spark, sf_dir), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
