@@ -222,10 +222,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     by_signature = Window.partitionBy("signature")
     shared = (
-        signature_table(docs, width, percent).distinct()
+        signature_table(docs, width, percent)
         .select(
             "set_a", F.min("set_a").over(by_signature).alias("low"), F.max("set_a").over(by_signature).alias("high"),
-            F.count("*").over(by_signature).alias("members"), F.bit_xor(F.xxhash64("set_a")).over(by_signature).alias("all_"),
+            F.count("*").over(by_signature).alias("members"), F.bit_xor("set_a").over(by_signature).alias("all_"),
         )
         .filter("low != high")
         .select("set_a", F.xxhash64("low", "high", "members", "all_").alias("bucket"), "members").distinct()
