@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.llm.words import SIGNS, U64, hashed_words, mix, parts
+from snapdiff.session import saved
 
 #: A count is discounted by this many standard errors.
 DISCOUNT = 3.0
@@ -118,13 +119,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000) -> Class
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(4)) == 0
     counted = texts.filter(~for_curve).select("toxic", "text").distinct()
-    found = texts_with_words(counted).toPandas()
-    if found["group"].nunique() < 2:
+    found = saved(texts_with_words(counted), "labelled-words")
+    seen = {r["group"]: r["n"] for r in found.groupBy("group").agg(F.sum("n").alias("n")).collect()}
+    if len(seen) < 2:
         return None
-    frequent = found.groupby("word")["n"].sum()
-    words = np.sort(frequent.index[frequent >= DISCOUNT].to_numpy("i8").view(U64))
+    by_group = [F.sum(F.when(F.col("group") == c, F.col("n")).otherwise(0)).alias(name) for c, name in ((1, "toxic"), (0, "ordinary"))]
+    frequent = found.groupBy("word").agg(*by_group).filter(F.col("toxic") + F.col("ordinary") >= DISCOUNT).toPandas()
+    frequent = frequent.iloc[np.argsort(frequent["word"].to_numpy("i8").view(U64))]
+    words = frequent["word"].to_numpy("i8").view(U64)
     counts = np.zeros((2, len(words) + 1))
-    np.add.at(counts, (1 - found["group"].to_numpy(), find(words, found["word"].to_numpy("i8").view(U64))), found["n"])
+    counts[:, :-1] = frequent[["toxic", "ordinary"]].to_numpy().T
+    counts[:, -1] = np.array([seen[1], seen[0]]) - counts.sum(axis=1)
 
     in_corpus = texts_with_words(docs.select(F.lit(0).alias("group"), "text")).select("word", "n")
     known = spark.createDataFrame(pd.DataFrame({"word": words.view("i8"), "known": True}), "word long, known boolean")
