@@ -20,7 +20,7 @@ from snapdiff.plans.roots import compare_roots, parse_settings
 
 def main(argv: list[str]) -> int:
     """Run the reconciliation the arguments describe; 0 if every dataset is valid, else 1."""
-    settings = parse_settings(" ".join(argv))
+    settings = parse_settings(argv)
     spark = SparkSession.builder.appName("snapdiff").getOrCreate()
     summary = compare_roots(spark, settings)
     rows = summary.orderBy("dataset").collect()

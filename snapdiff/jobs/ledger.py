@@ -167,13 +167,14 @@ def ledger_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_null_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with null key parts on each side."""
     left, right = ledger_pair(spark, tables_dir)
-    both = stats.tag_sides(left, right, ["account_id", "entry_no"])
     a, e = F.col("account_id").isNull(), F.col("entry_no").isNull()
-    return both.groupBy(stats.SIDE).agg(
+    counts = [
         F.count(F.when(a, 1)).alias("null_account"),
         F.count(F.when(e, 1)).alias("null_entry"),
         F.count(F.when(a & e, 1)).alias("null_both"),
-    )
+    ]
+    old, new = (side.agg(*counts).select(F.lit(name).alias(stats.SIDE), "*") for side, name in ((left, "left"), (right, "right")))
+    return old.union(new)
 
 
 def ledger_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

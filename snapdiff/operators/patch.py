@@ -62,5 +62,4 @@ def current_target(spark: SparkSession, table: str) -> DataFrame:
 def apply_diff(spark: SparkSession, table: str, diff: DataFrame, columns: Sequence[str], options: DiffOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Merge ``diff`` into the versioned table at ``table`` and return the new current version."""
     merged = merge_diff(current_target(spark, table), diff, columns, options)
-    write_version(spark, table, merged)
-    return current_target(spark, table)
+    return spark.read.parquet(write_version(spark, table, merged))

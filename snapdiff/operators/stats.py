@@ -229,7 +229,9 @@ def column_profile(cmp: Comparison, left_name: str = "left", right_name: str = "
             # Hash the null-aware form, so values differing only in where nested nulls sit stay apart.
             value = F.when(c.isNotNull(), null_aware(c, types[f"c{i}"]))
             aggs.append(F.approx_count_distinct(value, rsd).alias(f"d{i}"))
-    per_side = u.groupBy(MASK).agg(*aggs)
+    # Each side on its own, without a group, so that an empty side has its row too.
+    left_only, right_only = (u.where(F.col(MASK) == tag).agg(*aggs).withColumn(MASK, F.lit(tag)) for tag in (LEFT_TAG, RIGHT_TAG))
+    per_side = left_only.unionByName(right_only)
 
     def fields(i: int) -> list[Column]:
         if exact:

@@ -3,7 +3,8 @@
 Each run records, per dataset and side, a summary of its data files (count,
 bytes, latest change and an order-independent hash of path, size and
 modification time) next to the verdicts. The next run lists the roots again;
-a dataset whose file summary is unchanged on both sides keeps its earlier
+a dataset whose file summary is unchanged on both sides, under the same keys
+and exclusions, keeps its earlier
 verdict and sample, unless that verdict was ``failed``. Every other dataset
 is compared again and gets a sample of its own run. Runs are kept as
 ``<state_root>/run=<n>``; a run counts once its verdicts are written, so a
@@ -15,24 +16,20 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from snapdiff.plans.roots import RunSettings, _compare_dataset, discrepancy_report, save_report
+from pyspark.sql import types as T
+
+from snapdiff.plans.roots import (
+    STATE_COLUMNS,
+    RunSettings,
+    _compare_dataset,
+    by_dataset,
+    discrepancy_report,
+    file_state,
+    save_report,
+    settings_digest,
+)
 from snapdiff.plans.verdict import FAILED, SUMMARY_SCHEMA, Verdict, summary_frame
-from snapdiff.sources.datasets import data_files, list_roots
-
-STATE_COLUMNS = ["dataset", "side", "files", "bytes", "latest", "fingerprint"]
-
-
-def file_state(listing: DataFrame, left_root: str, right_root: str) -> DataFrame:
-    """Per dataset and side: data file count, bytes, latest change and a hash of the file list."""
-    files = data_files(listing, left_root, right_root)
-    return files.groupBy("dataset", "side").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("size_bytes").alias("bytes"),
-        F.max("modified_at").alias("latest"),
-        F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at")).alias("fingerprint"),
-    )
+from snapdiff.sources.datasets import list_roots
 
 
 def _runs(spark: SparkSession, state_root: str) -> list[int]:
@@ -66,17 +63,18 @@ def compare_roots_incremental(
 
     listing, lq, rq = list_roots(spark, settings.left_root, settings.right_root)
     current = file_state(listing, lq, rq)
-    current_rows = current.collect()
-    now: dict[str, dict] = {}
-    for r in current_rows:
-        now.setdefault(r["dataset"], {})[r["side"]] = tuple(r[c] for c in STATE_COLUMNS[2:])
+    schema = T.StructType(current.schema.fields).add("settings", T.StringType())
+    # Collected once: a file that changes during the run counts as changed next time.
+    current_rows = current.select(*STATE_COLUMNS).collect()
+    now = by_dataset(current_rows)
+    deciding = settings_digest(settings)
 
     before_state: dict[str, dict] = {}
     before_verdicts: dict[str, Verdict] = {}
     if finished:
         last = f"{state_root}/run={finished[-1]}"
-        for r in spark.read.parquet(f"{last}/files").collect():
-            before_state.setdefault(r["dataset"], {})[r["side"]] = tuple(r[c] for c in STATE_COLUMNS[2:])
+        before = spark.read.schema(schema).parquet(f"{last}/files").collect()
+        before_state = by_dataset(r for r in before if r["settings"] == deciding)
         for r in spark.read.schema(SUMMARY_SCHEMA).parquet(f"{last}/verdicts").collect():
             before_verdicts[r["dataset"]] = Verdict(*r)
 
@@ -93,13 +91,14 @@ def compare_roots_incremental(
         earlier = before_verdicts.get(name)
         if earlier is not None and earlier.status != FAILED and before_state.get(name) == now[name]:
             return earlier
-        return _compare_dataset(spark, run_settings, name, "left" in now[name], "right" in now[name], lq, rq)
+        return _compare_dataset(spark, run_settings, name, now[name], lq, rq)
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_datasets)) as pool:
         verdicts = list(pool.map(verdict, sorted(now)))
     summary = summary_frame(spark, verdicts)
     run_path = f"{state_root}/run={run}"
-    current.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(f"{run_path}/files")
+    state = spark.createDataFrame([(*r, deciding) for r in current_rows], schema)
+    state.write.mode("errorifexists").parquet(f"{run_path}/files")
     summary.coalesce(1).write.mode("errorifexists").parquet(f"{run_path}/verdicts")
     if settings.report_path:
         save_report(discrepancy_report(summary), f"{settings.report_path.rstrip('/')}/run={run}")

@@ -9,12 +9,13 @@ and the invalid verdicts form a discrepancy report. A failing dataset becomes
 
 from __future__ import annotations
 
+import hashlib
 import shlex
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
@@ -30,7 +31,9 @@ from snapdiff.plans.verdict import (
     short_error,
     summary_frame,
 )
-from snapdiff.sources.datasets import list_roots, pair_datasets, read_dataset
+from snapdiff.sources.datasets import data_files, list_roots, literal_path, read_dataset
+
+STATE_COLUMNS = ["dataset", "side", "files", "bytes", "latest", "fingerprint"]
 
 
 @dataclass(frozen=True)
@@ -58,16 +61,24 @@ _FLAGS = {
 }
 
 
-def parse_settings(text: str) -> RunSettings:
-    """Settings from one string such as ``--firstPath=/a --secondPath=/b --primaryKeys=k1,k2``.
+def parse_settings(text: str | Sequence[str]) -> RunSettings:
+    """Settings from one string such as ``--firstPath=/a --secondPath=/b --primaryKeys=k1,k2``, or a list of arguments.
+
+    In a string, quotes keep spaces together and backslashes stand for
+    themselves, so exclusion patterns need no escaping.
 
     Flags are ``--firstPath``, ``--secondPath`` (the two roots),
     ``--localResultPath`` (where the report is saved), ``--hdfsResultPath``
     (root of the diff samples), ``--primaryKeys`` and ``--excluded`` (comma
     separated key names and whole-name exclusion patterns). A flag may be
-    written ``--flag=value`` or ``--flag value``; the first occurrence wins.
+    written ``--flag=value`` or ``--flag value``; the first occurrence wins. An
+    unknown flag is an error.
     """
-    tokens = shlex.split(text)
+    if isinstance(text, str):
+        words = shlex.shlex(text, posix=True, punctuation_chars=False)
+        words.whitespace_split, words.escape, words.commenters = True, "", ""
+        text = list(words)
+    tokens = list(text)
     found: dict[str, str] = {}
     i = 0
     while i < len(tokens):
@@ -77,8 +88,9 @@ def parse_settings(text: str) -> RunSettings:
             if not eq and i + 1 < len(tokens) and not tokens[i + 1].startswith("--"):
                 value = tokens[i + 1]
                 i += 1
-            if name in _FLAGS and _FLAGS[name] not in found:
-                found[_FLAGS[name]] = value
+            if name not in _FLAGS:
+                raise ValueError(f"unknown setting --{name}; known are {', '.join('--' + f for f in _FLAGS)}")
+            found.setdefault(_FLAGS[name], value)
         i += 1
     missing = [f for f in ("firstPath", "secondPath") if _FLAGS[f] not in found]
     if missing:
@@ -112,39 +124,60 @@ def output_state(spark: SparkSession, path: str) -> str:
     return "complete" if fs.exists(marker) else "partial"
 
 
-def literal_path(name: str) -> str:
-    """A folder name escaped so that Spark's reader does not treat ``*?[]{}`` in it as a glob."""
-    return "".join("\\" + ch if ch in "*?[]{}\\" else ch for ch in name)
+def settings_digest(settings: RunSettings) -> str:
+    """A hash of the settings that decide a verdict and its sample."""
+    deciding = (settings.keys, settings.exclude_patterns, settings.options, bool(settings.sample_root))
+    return hashlib.sha256(repr(deciding).encode()).hexdigest()[:16]
+
+
+def _sample_path(spark: SparkSession, settings: RunSettings, name: str, state: object) -> tuple[str, bool]:
+    """Where a dataset's sample goes, and whether an earlier run on the same files and settings finished it."""
+    of = hashlib.sha256(f"{settings_digest(settings)} {state}".encode()).hexdigest()[:16]
+    path = f"{settings.sample_root.rstrip('/')}/{name}/{of}"
+    found = output_state(spark, path)
+    # A write cut short by a stopped run is left as it is; the new sample goes beside it.
+    return (free_path(spark, path), False) if found == "partial" else (path, found == "complete")
 
 
-def _compare_dataset(spark: SparkSession, settings: RunSettings, name: str, in_left: bool, in_right: bool, left_root: str, right_root: str) -> Verdict:
-    sample_path = None
-    mode = "errorifexists"
-    if settings.sample_root:
-        sample_path = f"{settings.sample_root.rstrip('/')}/{name}"
-        if output_state(spark, sample_path) == "partial":
-            # A write cut short by a stopped run is left as it is; the new sample goes beside it.
-            sample_path = free_path(spark, sample_path)
+def _compare_dataset(
+    spark: SparkSession, settings: RunSettings, name: str, sides: dict[str, tuple], left_root: str, right_root: str
+) -> Verdict:
+    """The verdict of one dataset; ``sides`` has the state of its files by side."""
+    sample_path, known = None, False
     try:
-        left = read_dataset(spark, left_root + literal_path(name)) if in_left else None
-        right = read_dataset(spark, right_root + literal_path(name)) if in_right else None
+        if settings.sample_root:
+            sample_path, known = _sample_path(spark, settings, name, sorted(sides.items()))
+        left = read_dataset(spark, literal_path(left_root + name)) if "left" in sides else None
+        right = read_dataset(spark, literal_path(right_root + name)) if "right" in sides else None
     except Exception as error:
         return Verdict(name, FAILED, False, message=short_error(error))
-    if sample_path is not None and output_state(spark, sample_path) == "complete":
-        # A rerun keeps a sample that an earlier run finished: the sample is deterministic.
-        verdict = compare_pair(
-            name, left, right, settings.keys, exclude_patterns=settings.exclude_patterns,
-            options=settings.options, sample_path=None, membership_method=settings.membership_method,
-            hot_key_pairs=settings.hot_key_pairs,
-        )
-        if verdict.status == DIFFERENT:
-            verdict.sample_path = sample_path
-        return verdict
-    return compare_pair(
+    verdict = compare_pair(
         name, left, right, settings.keys, exclude_patterns=settings.exclude_patterns,
-        options=settings.options, sample_path=sample_path, sample_mode=mode,
+        options=settings.options, sample_path=None if known else sample_path, sample_mode="errorifexists",
         membership_method=settings.membership_method, hot_key_pairs=settings.hot_key_pairs,
     )
+    if known and verdict.status == DIFFERENT:
+        verdict.sample_path = sample_path
+    return verdict
+
+
+def file_state(listing: DataFrame, left_root: str, right_root: str) -> DataFrame:
+    """Per dataset and side: data file count, bytes, latest change and a hash of the file list."""
+    files = data_files(listing, left_root, right_root, partitions=True)
+    return files.groupBy("dataset", "side").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size_bytes").alias("bytes"),
+        F.max("modified_at").alias("latest"),
+        F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at")).alias("fingerprint"),
+    )
+
+
+def by_dataset(rows: Iterable[Row]) -> dict[str, dict[str, tuple]]:
+    """Rows of :func:`file_state` as dataset -> side -> its state."""
+    found: dict[str, dict[str, tuple]] = {}
+    for r in rows:
+        found.setdefault(r["dataset"], {})[r["side"]] = tuple(r[c] for c in STATE_COLUMNS[2:])
+    return found
 
 
 def compare_roots(
@@ -167,11 +200,11 @@ def compare_roots(
     dataset's failure stays its own verdict.
     """
     listing, lq, rq = list_roots(spark, settings.left_root, settings.right_root)
-    pairs = pair_datasets(listing, lq, rq).orderBy("dataset")
-    todo = [r for r in pairs.collect() if only is None or r["dataset"] in only]
+    found = by_dataset(file_state(listing, lq, rq).collect())
+    todo = [name for name in sorted(found) if only is None or name in only]
 
-    def run(row) -> Verdict:
-        return _compare_dataset(spark, settings, row["dataset"], row["in_left"], row["in_right"], lq, rq)
+    def run(name: str) -> Verdict:
+        return _compare_dataset(spark, settings, name, found[name], lq, rq)
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_datasets)) as pool:
         verdicts = list(pool.map(run, todo))

@@ -56,7 +56,7 @@ def list_root_files(spark: SparkSession, root: str, side: str) -> DataFrame:
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(literal_path(root))
         .select("path", "length", "modificationTime")
     )
     return files.select(
@@ -71,14 +71,24 @@ def _starts_hidden(name: Column) -> Column:
     return name.startswith("_") | name.startswith(".")
 
 
-def classify_listing(listing: DataFrame, left_root: str, right_root: str) -> DataFrame:
+def literal_path(name: str) -> str:
+    """A path escaped so that Spark's reader does not treat ``*?[]{}`` in it as a glob."""
+    return "".join("\\" + ch if ch in "*?[]{}\\" else ch for ch in name)
+
+
+def _is_partition(name: Column) -> Column:
+    return name.startswith("_") & name.contains("=")
+
+
+def classify_listing(listing: DataFrame, left_root: str, right_root: str, partitions: bool = False) -> DataFrame:
     """The listing with ``dataset`` and ``reason`` columns.
 
     ``reason`` is null for a data file, else the first that applies:
     ``loose`` (directly in a root, or outside it), ``temporary`` (the dataset
     folder or a folder below it starts with ``_`` or ``.``), ``hidden`` (name
     starts with ``.``) or ``marker`` (name starts with ``_``). ``dataset`` is
-    the first path segment under the root, exact text.
+    the first path segment under the root, exact text. With ``partitions``, a
+    folder ``_name=value`` below the dataset's is a partition, as Spark reads it.
     """
     left_root = left_root.rstrip("/") + "/"
     right_root = right_root.rstrip("/") + "/"
@@ -93,16 +103,17 @@ def classify_listing(listing: DataFrame, left_root: str, right_root: str) -> Dat
     folders = F.slice(parts, 1, F.greatest(n - 1, F.lit(1)))
     reason = (
         F.when(F.col("_rel").isNull() | (n < 2), F.lit("loose"))
-        .when(F.exists(folders, _starts_hidden), F.lit("temporary"))
+        .when(_starts_hidden(dataset), F.lit("temporary"))
+        .when(F.exists(folders, lambda x: _starts_hidden(x) & ~(F.lit(partitions) & _is_partition(x))), F.lit("temporary"))
         .when(name.startswith("."), F.lit("hidden"))
         .when(name.startswith("_"), F.lit("marker"))
     )
     return framed.withColumn("dataset", dataset).withColumn("reason", reason).drop("_root", "_rel", "_parts")
 
 
-def data_files(listing: DataFrame, left_root: str, right_root: str) -> DataFrame:
+def data_files(listing: DataFrame, left_root: str, right_root: str, partitions: bool = False) -> DataFrame:
     """Only the data files of a listing, with their dataset."""
-    return classify_listing(listing, left_root, right_root).where(F.col("reason").isNull())
+    return classify_listing(listing, left_root, right_root, partitions).where(F.col("reason").isNull())
 
 
 def ignored_entries(listing: DataFrame, left_root: str, right_root: str) -> DataFrame:

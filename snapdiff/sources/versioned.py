@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: An empty file that marks a finished version, whether or not the cluster writes markers of its own.
+FINISHED = "_FINISHED"
+
+
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
@@ -24,7 +28,7 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
             number = int(name[len("version="):].split("-", 1)[0])
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            done = any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), m)) for m in (FINISHED, "_SUCCESS"))
             found.append((number, status.getPath().toString(), done))
     return found
 
@@ -41,6 +45,8 @@ def write_version(spark: SparkSession, table: str, rows: DataFrame) -> str:
     number = max(numbers) + 1 if numbers else 0
     path = f"{table.rstrip('/')}/version={number:09d}-{uuid.uuid4().hex[:8]}"
     rows.write.mode("errorifexists").parquet(path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, FINISHED)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
     return path
 
 

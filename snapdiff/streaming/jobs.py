@@ -32,8 +32,7 @@ def stream_folder(spark: SparkSession, folder: str, schema: T.StructType | None
 
 def _publish(spark: SparkSession, work_dir: str, result: DataFrame) -> DataFrame:
     table = f"{work_dir.rstrip('/')}/result"
-    write_version(spark, table, result)
-    return read_current(spark, table, result.schema)
+    return spark.read.schema(result.schema).parquet(write_version(spark, table, result))
 
 
 def _run_membership(
@@ -125,15 +124,23 @@ def stream_upsert(
     refresh_every: int | None = None,
     master_schema: T.StructType | None = None,
     updates_schema: T.StructType | None = None,
+    latest_by: str | None = None,
 ) -> DataFrame:
     """Apply streamed rows as keyed upserts onto a master table.
 
     A key present in the stream takes the distinct streamed rows of that
-    key; keys never streamed keep their (distinct) master rows.
+    key; keys never streamed keep their (distinct) master rows. With
+    ``latest_by``, a streamed key ends with one row: the one highest in that
+    column, and of equal ones that with the highest hash.
     """
 
     def result_of(cmp, m):
         updated = m.where(F.col(MASK).bitwiseAND(RIGHT_TAG) != 0)
+        if latest_by is not None:
+            fields = [F.col(c) for c in updated.columns]
+            order = F.struct(F.col(f"c{cmp.columns.index(latest_by)}"), F.xxhash64(*fields))
+            by_key = updated.groupBy(*[F.col(f"c{i}").alias(f"k{i}") for i in cmp.key_positions])
+            updated = by_key.agg(F.max_by(F.struct(*fields), order).alias("row")).select("row.*")
         untouched = m.where(F.col(MASK) == LEFT_TAG)
         cond = None
         for i in cmp.key_positions:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from snapdiff.operators.diff import diff
 from snapdiff.plans.roots import compare_roots, discrepancy_report, invalid_datasets, parse_settings
 from snapdiff.plans.incremental import compare_roots_incremental
@@ -270,12 +273,77 @@ def test_rerun_completes_a_sample_cut_short(spark, tmp_path):
     left, right = tmp_path / "left", tmp_path / "right"
     spark.createDataFrame([("a", "1")], KV).write.parquet(str(left / "t"))
     spark.createDataFrame([("a", "2")], KV).write.parquet(str(right / "t"))
-    # Leftovers of a sample write that a stopped run never committed.
-    _write_text(tmp_path / "samples" / "t" / "_temporary" / "0" / "part-0.json", '{"k": "a"}\n')
     settings = parse_settings(f"--firstPath={left} --secondPath={right} --hdfsResultPath={tmp_path}/samples --primaryKeys=k")
+    first = compare_roots(spark, settings).first()["sample_path"]
+    # Without its marker the sample looks like one that a stopped run never committed.
+    os.remove(f"{first}/_SUCCESS")
+    left_over = sorted(os.listdir(first))
     summary = compare_roots(spark, settings).collect()
-    assert [(r["dataset"], r["status"]) for r in summary] == [("t", "different")]
-    assert summary[0]["sample_path"].endswith("samples/t.1")
-    assert (tmp_path / "samples" / "t.1" / "_SUCCESS").exists()
-    assert spark.read.json(str(tmp_path / "samples" / "t.1")).count() == 1
-    assert (tmp_path / "samples" / "t" / "_temporary" / "0" / "part-0.json").exists()
+    assert [(r["dataset"], r["status"], r["sample_path"]) for r in summary] == [("t", "different", f"{first}.1")]
+    assert os.path.exists(f"{first}.1/_SUCCESS")
+    assert spark.read.json(f"{first}.1").count() == 1
+    assert sorted(os.listdir(first)) == left_over
+
+
+def test_partitions_with_underscores_under_a_root_with_brackets(spark, tmp_path):
+    left, right = tmp_path / "g[1]" / "left", tmp_path / "g[1]" / "right"
+    rows = spark.createDataFrame([("a", "1", 1), ("b", "2", 2)], "k string, v string, _m int")
+    rows.write.partitionBy("_m").parquet(str(left / "t"))
+    rows.filter("k = 'a'").write.partitionBy("_m").parquet(str(right / "t"))
+    summary = compare_roots(spark, parse_settings([f"--firstPath={left}", f"--secondPath={right}"])).collect()
+    assert [(r["dataset"], r["status"], r["diff_count"]) for r in summary] == [("t", "different", 1)]
+
+
+def test_samples_follow_the_files_and_settings_they_come_from(spark, tmp_path):
+    left, right = tmp_path / "left", tmp_path / "right"
+    spark.createDataFrame([("a", "1")], KV).write.parquet(str(left / "t"))
+    spark.createDataFrame([("a", "2")], KV).write.parquet(str(right / "t"))
+    arguments = [f"--firstPath={left}", f"--secondPath={right}", f"--hdfsResultPath={tmp_path}/s", "--primaryKeys=k"]
+    first, again = (compare_roots(spark, parse_settings(arguments)).first()["sample_path"] for _ in range(2))
+    assert first == again
+    other = compare_roots(spark, parse_settings(arguments[:3])).first()["sample_path"]
+    spark.createDataFrame([("a", "3")], KV).write.mode("append").parquet(str(right / "t"))
+    changed = compare_roots(spark, parse_settings(arguments)).first()["sample_path"]
+    assert len({first, other, changed}) == 3
+    assert {r["right_v"] for r in spark.read.json(changed).collect()} == {"2", "3"}
+
+
+def test_an_unreachable_sample_store_fails_datasets_not_the_run(spark, tmp_path):
+    for side in ("left", "right"):
+        spark.createDataFrame([("a", "1")], KV).write.parquet(str(tmp_path / side / "t"))
+    arguments = [f"--firstPath={tmp_path}/left", f"--secondPath={tmp_path}/right", "--hdfsResultPath=nowhere://s"]
+    assert [r["status"] for r in compare_roots(spark, parse_settings(arguments)).collect()] == ["failed"]
+
+
+def test_settings_keep_backslashes_and_reject_unknown_flags():
+    s = parse_settings(r"--firstPath='/my data' --secondPath=/b --excluded=tmp_\d+")
+    assert (s.left_root, s.exclude_patterns) == ("/my data", (r"tmp_\d+",))
+    assert parse_settings(["--firstPath=/my dir", "--secondPath=/b"]).left_root == "/my dir"
+    with pytest.raises(ValueError, match="--exclude"):
+        parse_settings("--firstPath=/a --secondPath=/b --exclude=x")
+
+
+def test_incremental_run_compares_again_only_when_files_or_settings_changed(spark, tmp_path, monkeypatch):
+    from snapdiff.plans import incremental
+
+    spark.createDataFrame([("a", "1")], KV).write.parquet(str(tmp_path / "left" / "t"))
+    spark.createDataFrame([("a", "2")], KV).write.parquet(str(tmp_path / "right" / "t"))
+    compared = []
+    compare = incremental._compare_dataset
+    monkeypatch.setattr(incremental, "_compare_dataset", lambda *a: compared.append(a[2]) or compare(*a))
+
+    def run(*more):
+        settings = parse_settings([f"--firstPath={tmp_path}/left", f"--secondPath={tmp_path}/right", *more])
+        return compare_roots_incremental(spark, settings, str(tmp_path / "state")).first()["status"]
+
+    assert (run(), run(), compared) == ("different", "different", ["t"])
+    assert (run("--excluded=v"), compared) == ("equal", ["t", "t"])
+
+
+def test_versions_are_found_without_markers_of_the_cluster(spark, tmp_path):
+    from snapdiff.sources.versioned import read_current, write_version
+
+    rows = spark.createDataFrame([("a", "1")], KV)
+    path = write_version(spark, str(tmp_path / "t"), rows)
+    os.remove(f"{path}/_SUCCESS")
+    assert read_current(spark, str(tmp_path / "t"), rows.schema).count() == 1
