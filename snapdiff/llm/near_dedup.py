@@ -26,7 +26,7 @@ from snapdiff.llm.pieces import by_piece
 from snapdiff.llm.words import U64, hashed_words, mix, parts
 from snapdiff.session import saved
 
-SKETCH_WORDS = 8
+SKETCH_BITS = 512
 SKETCH_BLOCK, SET_BLOCK = 4_000, 1_000
 
 
@@ -61,10 +61,23 @@ class Shingles:
         np.add.at(total, self.text, mix(self.hashes + U64(salt)))
         return mix(total + self.sizes.astype(U64))
 
-    def sketches(self) -> np.ndarray:
-        """For each set, whether an odd number of its elements falls on each of 512 bits."""
-        bits = np.bincount(self.text * 512 + (self.hashes >> U64(55)).astype("i8"), minlength=len(self.sizes) * 512) & 1
-        return np.packbits(bits.astype("u1").reshape(-1, 512), axis=1)
+    def sketches(self) -> list[bytes]:
+        """For each set, whether an odd number of its elements falls on each of its bits.
+
+        The bits are a power of two, at least as many as the elements, so
+        that sketches of large sets can be told apart as well.
+        """
+        bits = 1 << np.ceil(np.log2(np.maximum(self.sizes, SKETCH_BITS))).astype("i8")
+        ends = np.cumsum(bits)
+        place = (self.hashes & (bits - 1).astype(U64)[self.text]).astype("i8") + (ends - bits)[self.text]
+        odd = np.packbits((np.bincount(place, minlength=bits.sum()) & 1).astype("u1")).tobytes()
+        return [odd[(end - n) // 8:end // 8] for n, end in zip(bits.tolist(), ends.tolist())]
+
+
+def of_equal_length(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers, the longer ones folded to the length of the shortest."""
+    least = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, U64).reshape(-1, least), axis=0) for x in sketches])
 
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
@@ -114,7 +127,7 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
                 sets = Shingles(column, width)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(column)), pa.array(sets.sizes), pa.array(sets.folded(1).view("i8")),
-                    pa.array(sets.folded(2).view("i8")), pa.array([x.tobytes() for x in sets.sketches()], pa.binary()),
+                    pa.array(sets.folded(2).view("i8")), pa.array(sets.sketches(), pa.binary()),
                 ], ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")
@@ -166,7 +179,7 @@ def sketch_links(percent: int) -> Callable[[pa.Table], tuple[np.ndarray, np.ndar
 
     def link(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         node, size = rows.column("node").to_numpy(), rows.column("n_shingles").to_numpy()
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), U64).reshape(-1, SKETCH_WORDS)
+        sketch = of_equal_length(rows.column("sketch").to_pylist())
         a, b = [], []
         for i in range(len(node) - 1):
             apart = np.bitwise_count(sketch[i + 1:] ^ sketch[i]).sum(axis=1, dtype="i8")
@@ -182,21 +195,27 @@ def set_links(width: int, percent: int) -> Callable[[pa.Table], tuple[np.ndarray
     """Links texts whose sets reach the similarity, by counting the elements they share."""
 
     def link(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        sets = Shingles(rows.column("text").combine_chunks(), width)
-        element, n = np.unique(sets.hashes, return_inverse=True, return_counts=True)[1:]
+        sets = [(first, Shingles(part, width)) for first, part in parts(rows.column("text").combine_chunks())]
+        sizes = np.concatenate([x.sizes for _, x in sets])
+        text = np.concatenate([x.text + first for first, x in sets])
+        element, n = np.unique(np.concatenate([x.hashes for _, x in sets]), return_inverse=True, return_counts=True)[1:]
         several = n[element] > 1
-        element, text = np.unique(element[several], return_inverse=True)[1], sets.text[several]
+        element, text = np.unique(element[several], return_inverse=True)[1], text[several]
         shared = np.zeros((rows.num_rows,) * 2, "f4")
         order = np.argsort(element, kind="stable")
         element, text = element[order], text[order]
-        for first in range(0, int(element.max(initial=-1)) + 1, 8192):
-            low, high = np.searchsorted(element, [first, first + 8192])
-            held = np.zeros((rows.num_rows, 8192), "f4")
+        for first in range(0, int(element.max(initial=-1)) + 1, 4096):
+            low, high = np.searchsorted(element, [first, first + 4096])
+            held = np.zeros((rows.num_rows, 4096), "f4")
             held[text[low:high], element[low:high] - first] = 1
             shared += held @ held.T
-        shared = shared.astype("i8")
-        either = sets.sizes[:, None] + sets.sizes - shared
-        a, b = np.nonzero(np.triu(100 * shared >= percent * np.maximum(either, 1), 1))
+        a, b = [], []
+        for i in range(rows.num_rows - 1):
+            both = shared[i, i + 1:].astype("i8")
+            near = np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[i + 1:] - both))
+            a.append(np.full(len(near), i))
+            b.append(near + i + 1)
+        a, b = np.concatenate(a), np.concatenate(b)
         return stars(rows.column("node").to_numpy(), a, b)
 
     return link

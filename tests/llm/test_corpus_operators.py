@@ -11,13 +11,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from snapdiff.llm.exact_dedup import RadixTrie, drop_exact_duplicates, exact_duplicates
 from snapdiff.llm.line_dedup import drop_frequent_lines
 from snapdiff.llm.mixing import draw_mixture, mix_documents
-from snapdiff.llm.near_dedup import drop_near_duplicates, near_duplicates
+from snapdiff.llm.near_dedup import Shingles, drop_near_duplicates, near_duplicates, of_equal_length
 from snapdiff.llm.neighbours import nearest_neighbours
 from snapdiff.llm.packing import best_fit, improve, pack_documents
 from snapdiff.llm.passages import drop_repeated_passages, multikey_quicksort
@@ -141,6 +142,17 @@ def test_near_duplicates_leave_one_document_each(docs, no_docs, rows):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_sketches_tell_long_texts_apart_and_never_overstate_their_distance():
+    words = [f"w{i}" for i in range(9_000)]
+    texts = [" ".join(words[a:b]) for a, b in ((0, 3_000), (100, 3_100), (5_000, 8_000), (0, 5_000))]
+    sets = Shingles(pa.array(texts), 5)
+    own = [set(sets.hashes[sets.text == i].tolist()) for i in range(len(texts))]
+    sketches = of_equal_length(sets.sketches())
+    apart = np.bitwise_count(sketches[:, None] ^ sketches).sum(axis=2)
+    assert all(apart[i, j] <= len(own[i] ^ own[j]) for i in range(4) for j in range(4))
+    assert apart[0, 2] * 180 > 20 * (len(own[0]) + len(own[2]))
+
+
 def test_repeated_passages(docs, no_docs, rows):
     length, texts = 40, [(i, (text or "").encode()) for i, text, *_ in rows]
     held = Counter(x[k:k + length] for _, x in texts for k in range(len(x) - length + 1))
