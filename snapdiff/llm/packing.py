@@ -31,7 +31,7 @@ from snapdiff.session import saved
 PIECES_PER_CELL = 16_384
 #: Letters that lower-case and normalise one by one, and any ending of ASCII signs.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-;=?@\[-`{}~]*)")
-MOST_WORDS = 400_000
+MOST_WORDS = 100_000
 
 
 class WordTokens(dict):

@@ -33,7 +33,7 @@ def numbers(start: int, count: int) -> np.ndarray:
 BYTES = numbers(1 << 40, 256)
 
 
-def parts(column: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
+def parts(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """``column`` in runs of about ``most`` bytes, each with its first position."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype("i8"))
     first = 0
