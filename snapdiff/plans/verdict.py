@@ -73,7 +73,7 @@ def short_error(error: BaseException) -> str:
         text = str(error).strip().splitlines()
         name = type(error).__name__
     first = text[0] if text else ""
-    return f"{name}: {first}"[:500] if not first.startswith(name) else first[:500]
+    return first if first.startswith(name) else f"{name}: {first}"
 
 
 def _count(frames: Sequence[DataFrame]) -> list[int]:
