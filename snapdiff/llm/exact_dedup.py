@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.text import lower_ascii
+from snapdiff.llm.text import lower_ascii, small_batches
 
 TEXT_ROW = "n_bytes long, digest string, content binary, owner long, copies long"
 ARROW_ROW = pa.schema([
@@ -96,7 +96,7 @@ class RadixTrie:
                 self.held -= len(node.edge)
 
 
-def _batches(rows: Iterator[tuple], size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     part, held = [], 0
     for (n_bytes, digest, content), owner, copies in rows:
         part.append((n_bytes, digest, content, owner, copies))
@@ -160,12 +160,13 @@ def text_digest(text: Column) -> Column:
     return F.sha2(lower_ascii(F.coalesce(text, F.lit(""))), 256)
 
 
-def text_owners(docs: DataFrame, keep: str = "smallest", budget: int = 64 << 20) -> DataFrame:
+def text_owners(docs: DataFrame, keep: str = "smallest", budget: int = 32 << 20) -> DataFrame:
     """One row per distinct text of ``docs`` (doc_id, text): n_bytes, digest, owner, copies.
 
     ``keep`` says whether the ``smallest`` or the ``largest`` doc_id owns a
     text. ``budget`` bounds the bytes that a task's trie holds.
     """
+    small_batches(docs.sparkSession)
     better = {"smallest": min, "largest": max}[keep]
     content = lower_ascii(F.coalesce(F.col("text"), F.lit("")))
     texts = docs.select(content.alias("content"), F.col("doc_id").cast("long").alias("owner")).select(

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.llm.text import small_batches
 from snapdiff.llm.words import U64, hashed_words, parts
 from snapdiff.session import saved
 
@@ -51,6 +52,7 @@ def with_topics(docs: DataFrame, topics: int = 8) -> DataFrame:
     is the part that it uses most in proportion to the whole corpus; without
     words it is part 0.
     """
+    small_batches(docs.sparkSession)
     rows = saved(word_groups(docs, topics), "mixing-words")
     totals = rows.agg(*[F.sum(F.col("words")[i]).alias(str(i)) for i in range(topics)]).first()
     lift = F.array(*[F.col("words")[i] / F.lit(float(totals[i] or 1)) for i in range(topics)])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components, local_components
 from snapdiff.llm.pieces import by_piece
+from snapdiff.llm.text import small_batches
 from snapdiff.llm.words import U64, hashed_words, mix, parts
 from snapdiff.session import saved
 
@@ -231,6 +232,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Rows that repeat a doc_id are one document. A null doc_id gets the
     component of its text, if another document has it.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     table = saved(shingle_table(docs, width), "shingles")
     same = ["set_a", "set_b"]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from snapdiff.llm.text import small_batches
 from snapdiff.session import saved
 
 PIECES_PER_CELL = 16_384
@@ -204,5 +205,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     file is by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR. The
     ids themselves come from :func:`token_pieces`, joined on doc_id and piece.
     """
+    small_batches(docs.sparkSession)
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_sequences(saved(token_pieces(docs, tokenizer, capacity, end_id, with_ids=False), "pieces"), capacity)

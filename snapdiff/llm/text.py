@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The characters that separate words and are stripped from lines.
 SPACE = " \t\n\v\f\r"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of about 2 MB, unless the session sets a size of its own.
+
+    Spark's own 64 MB are held several times over by each running task, once
+    by the executor and with every copy that the Python side makes.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "2m")
 
 
 def lower_ascii(text: Column) -> Column:

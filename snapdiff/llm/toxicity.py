@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.llm.text import small_batches
 from snapdiff.llm.words import SIGNS, U64, hashed_words, mix, parts
 from snapdiff.session import saved
 
@@ -167,6 +168,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, max_documents: int = 8_00
     conflicting labels, toxic counts. A null or empty text gets the score of no
     evidence. Without labels of both classes every score is 0.
     """
+    small_batches(docs.sparkSession)
     models = docs.sparkSession.sparkContext.broadcast(
         fit(docs, labels.filter(~is_held_out(F.col("doc_id"))), max_documents)
     )
