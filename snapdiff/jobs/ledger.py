@@ -122,7 +122,7 @@ def ledger_hot_key_pairs(spark: SparkSession, tables_dir: str, min_pairs: int =
 
 def ledger_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger diff rows per change label."""
-    return stats.diff_type_counts(ledger_diff(spark, tables_dir))
+    return stats.keyed_type_counts(ledger_comparison(spark, tables_dir))
 
 
 def ledger_key_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def ledger_changed_column_frequency(spark: SparkSession, tables_dir: str) -> Dat
 
 def ledger_diff_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, deleted and changed entries per account."""
-    return stats.diff_by_group(ledger_diff(spark, tables_dir), F.col("account_id"))
+    return stats.changes_by_key(ledger_comparison(spark, tables_dir), "account_id")
 
 
 def ledger_diff_by_booked_date(spark: SparkSession, tables_dir: str) -> DataFrame:

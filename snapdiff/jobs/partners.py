@@ -37,7 +37,8 @@ def partners_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partners_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner diff rows per change label."""
-    return stats.diff_type_counts(partners_diff(spark, tables_dir))
+    left, right = partners_pair(spark, tables_dir)
+    return stats.keyed_type_counts(prepare(left, right, PARTNER_KEYS))
 
 
 def partners_key_status(spark: SparkSession, tables_dir: str) -> DataFrame:

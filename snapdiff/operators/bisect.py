@@ -1,94 +1,73 @@
 """Locating differing keys by comparing fingerprints of key ranges, round by round.
 
-Each distinct row is reduced to its key and two 64-bit hashes. Keys are
-hashed into buckets; per bucket and side the row hashes are XOR-combined
-into a fingerprint. Buckets whose fingerprints agree hold the same distinct
-rows on both sides (up to a 128-bit hash collision) and are dropped; only the
-others are split further in the next round, and in the last round compared
-key by key. Unchanged data is thus summarised, never joined row by row.
+Keys are hashed into ranges; per range and side the hashes of all rows are
+summed into a fingerprint, combined map-side, so that the first round shuffles
+a few numbers per task and range. Ranges whose fingerprints agree hold the same
+rows on both sides (up to a hash collision) and are dropped. Only the others'
+rows are reduced to their distinct fingerprints, stored, and split further in
+the next round; what the last round leaves is compared key by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.comparable import null_aware, row_fingerprint
-from snapdiff.session import checkpoint_root
 from snapdiff.operators.diff import LEFT_TAG, MASK, RIGHT_TAG, Comparison
+from snapdiff.session import saved
 
-
-# Rounds of at most this many bits fetch their differing ranges to the driver (at most 65,536 ids).
-SMALL_ROUND_BITS = 16
-# When more than this share of a round's ranges differ, the next rounds are skipped.
-DENSE_FRACTION = 0.5
+# A round's differing ranges are broadcast: at most 2 ** MOST_BITS numbers.
+MOST_BITS = 20
+# Hashes are summed in parts of so many bits, so that a sum holds 2 ** 39 rows.
+PART_BITS = 24
 
 
 def _fingerprints(cmp: Comparison) -> DataFrame:
-    """Distinct rows per side as ``(_mask, key columns, _kh, _h1, _h2)``."""
+    """Every row of both sides as ``(_mask, key columns, _kh, _h1, _h2)``."""
     u = cmp.tagged_union()
     types = {f.name: f.dataType for f in u.schema.fields}
     h1, h2 = row_fingerprint([F.col(c) for c in cmp.positional], [types[c] for c in cmp.positional])
     keys = [f"c{i}" for i in cmp.key_positions]
     key_hash = F.xxhash64(*[null_aware(F.col(k), types[k]) for k in keys])
-    rows = u.select(MASK, *keys, key_hash.alias("_kh"), h1.alias("_h1"), h2.alias("_h2"))
-    return rows.distinct()
+    return u.select(MASK, *keys, key_hash.alias("_kh"), h1.alias("_h1"), h2.alias("_h2"))
 
 
-def _side_summary(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group: XOR fingerprint and row count of each side, and whether they differ."""
-    per_side = frame.groupBy(MASK, *group).agg(
-        F.bit_xor("_h1").alias("_x1"), F.bit_xor("_h2").alias("_x2"), F.count(F.lit(1)).alias("_n")
-    )
+def _differing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups whose sums of row hashes, or numbers of rows, differ between the sides."""
 
-    def pick(name: str, tag: int):
-        return F.max(F.when(F.col(MASK) == tag, F.col(name)))
+    def low_bits(hashed: Column) -> Column:
+        return hashed.bitwiseAND(F.lit((1 << PART_BITS) - 1))
 
-    merged = per_side.groupBy(*group).agg(
-        pick("_x1", LEFT_TAG).alias("_l1"), pick("_x1", RIGHT_TAG).alias("_r1"),
-        pick("_x2", LEFT_TAG).alias("_l2"), pick("_x2", RIGHT_TAG).alias("_r2"),
-        pick("_n", LEFT_TAG).alias("_ln"), pick("_n", RIGHT_TAG).alias("_rn"),
-    )
-    differs = (
-        ~F.col("_l1").eqNullSafe(F.col("_r1"))
-        | ~F.col("_l2").eqNullSafe(F.col("_r2"))
-        | ~F.col("_ln").eqNullSafe(F.col("_rn"))
-    )
-    return merged.where(differs).select(*group)
+    parts = [low_bits(F.shiftrightunsigned(h, shift)) for h in ("_h1", "_h2") for shift in (0, PART_BITS)]
+    differs = F.lit(False)
+    sums = []
+    for i, part in enumerate([F.lit(1).cast("long"), *parts]):
+        # Left rows count up and right rows count down: equal sides cancel.
+        sums.append(F.sum(F.when(F.col(MASK) == LEFT_TAG, part).when(F.col(MASK) == RIGHT_TAG, -part)).alias(f"_s{i}"))
+        differs = differs | (F.col(f"_s{i}") != 0)
+    return rows.groupBy(*group).agg(*sums).where(differs).select(*group)
 
 
 def bisect_differences(cmp: Comparison, bucket_bits: Sequence[int] = (10, 20)) -> DataFrame:
     """Distinct keys whose sets of distinct compared rows differ between the sides.
 
     Includes keys present on one side only; copy counts do not matter. Each
-    entry of ``bucket_bits`` is one round, splitting the key-hash space into
-    ``2 ** bits`` ranges and keeping only ranges that differ. When most
-    ranges of a round differ, the remaining rounds are skipped and keys are
-    compared directly. The compact fingerprint table is checkpointed once
-    and re-read by every round.
+    entry of ``bucket_bits`` (at most 20) is one round, splitting the key-hash
+    space into ``2 ** bits`` ranges and keeping only ranges that differ. The
+    fingerprints that a round leaves are stored in the checkpoint folder.
     """
-    fp = _fingerprints(cmp)
-    spark = fp.sparkSession
-    checkpoint_root(spark)
-    fp = fp.checkpoint(eager=True)
-    current = fp
+    if any(not 0 < bits <= MOST_BITS for bits in bucket_bits):
+        raise ValueError(f"bucket_bits must lie between 1 and {MOST_BITS}: {list(bucket_bits)}")
+    rows = _fingerprints(cmp)
     for bits in bucket_bits:
-        shift = 64 - bits
-        bucket = F.shiftrightunsigned(F.col("_kh"), shift).alias("_b")
-        candidates = current.withColumn("_b", bucket)
-        differing = _side_summary(candidates, ["_b"])
-        if bits > SMALL_ROUND_BITS:
-            current = candidates.join(differing, "_b", "left_semi").drop("_b")
-            continue
-        # A coarse round has at most 2 ** bits differing ranges: few enough to fetch and broadcast.
-        ids = [r["_b"] for r in differing.collect()]
-        kept = spark.createDataFrame([(i,) for i in ids], "_b long")
-        current = candidates.join(F.broadcast(kept), "_b", "left_semi").drop("_b")
-        if len(ids) > DENSE_FRACTION * (1 << bits):
-            # Most ranges differ, so finer rounds would prune little: compare keys directly.
-            break
+        ranged = rows.withColumn("_b", F.shiftrightunsigned("_kh", 64 - bits))
+        kept = ranged.join(F.broadcast(_differing(ranged, ["_b"])), "_b", "left_semi").drop("_b")
+        rows = saved(kept.distinct(), f"fingerprints-{bits}")
+    if not bucket_bits:
+        rows = rows.distinct()
     keys = [f"c{i}" for i in cmp.key_positions]
-    differing_keys = _side_summary(current, ["_kh", *keys])
-    return differing_keys.select(*[cmp.output(differing_keys, i).alias(k) for k, i in zip(cmp.keys, cmp.key_positions)])
+    found = _differing(rows, ["_kh", *keys])
+    return found.select(*[cmp.output(found, i).alias(k) for k, i in zip(cmp.keys, cmp.key_positions)])

@@ -37,8 +37,8 @@ LEFT_TAG = 1
 RIGHT_TAG = 2
 BOTH_MASK = 3
 MASK = "_mask"
-# Most tasks one hot key's pairs are spread over by the salted key match.
-MAX_SALTS = 512
+# One-sided rows of a key, or pairs of them, that the key match gives to one task.
+HOT_KEY_PAIRS = 1_000_000
 
 
 class SchemaMismatch(ValueError):
@@ -199,20 +199,22 @@ def _typed_null(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def key_sides(cmp: Comparison, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def key_sides(cmp: Comparison, rows: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The one-sided rows split into a left frame (``l0..``, ``_lp``) and a right frame (``r0..``, ``_rp``).
 
     ``_lp``/``_rp`` mark presence, so a row whose values are all null is still
-    told apart from an absent side.
+    told apart from an absent side. ``extra`` columns get the prefix ``l`` or
+    ``r`` as well.
     """
-    n = len(cmp.columns)
-    left = rows.where(F.col(MASK) == LEFT_TAG).select(
-        *[F.col(f"c{i}").alias(f"l{i}") for i in range(n)], F.lit(True).alias("_lp")
-    )
-    right = rows.where(F.col(MASK) == RIGHT_TAG).select(
-        *[F.col(f"c{i}").alias(f"r{i}") for i in range(n)], F.lit(True).alias("_rp")
-    )
-    return left, right
+
+    def side(tag: int, prefix: str) -> DataFrame:
+        return rows.where(F.col(MASK) == tag).select(
+            *[F.col(f"c{i}").alias(f"{prefix}{i}") for i in range(len(cmp.columns))],
+            *[F.col(c).alias(f"{prefix}{c}") for c in extra],
+            F.lit(True).alias(f"_{prefix}p"),
+        )
+
+    return side(LEFT_TAG, "l"), side(RIGHT_TAG, "r")
 
 
 def key_condition(cmp: Comparison, first: DataFrame, second: DataFrame, first_prefix: str = "l", second_prefix: str = "r") -> Column:
@@ -285,13 +287,19 @@ def side_by_side(
 
 
 def diff_from_unmatched(
-    cmp: Comparison, rows: DataFrame, strategy: str = "full_outer", hot_pairs: int = 1_000_000
+    cmp: Comparison, rows: DataFrame, strategy: str = "salted", hot_pairs: int = HOT_KEY_PAIRS
 ) -> DataFrame:
     """Build the diff table from the one-sided rows of :func:`unmatched`.
 
-    ``strategy="full_outer"`` (default) pairs left and right rows with one
-    full outer sort-merge join; the row membership is read twice (once per
-    side) and only one-sided rows are shuffled by key.
+    ``strategy="salted"`` (default) finds the keys with more than
+    ``hot_pairs`` one-sided rows or pairs of them (from per-key counts,
+    combined map-side) and spreads each over as many tasks as its work needs:
+    rows of the larger side get one salt each by their hash, and those of the
+    smaller side are repeated once per salt. So the full outer join on key and
+    salt yields every pair exactly once. Other keys have a single salt.
+
+    ``strategy="full_outer"`` is the same join without salts. It saves the
+    counts, and puts all rows and pairs of a key in one task.
 
     ``strategy="split"`` computes changes with an inner join and deletes and
     inserts with two anti joins over the same two key shuffles. Adaptive
@@ -299,13 +307,6 @@ def diff_from_unmatched(
     a full outer join, so a key with many unmatched rows on both sides (m x n
     changes) spreads over many tasks. It reads the row membership three times
     as often, so it pays off only for such hot keys.
-
-    ``strategy="salted"`` finds the keys whose rows would pair into more
-    than ``hot_pairs`` changes (from per-key counts, combined map-side) and
-    salts them: each left row of a hot key is assigned one of s salts by its
-    row hash, and the key's right rows are repeated once per salt, so the
-    full outer join on key and salt yields every pair exactly once while
-    spreading a hot key over s tasks. Other keys keep a single salt.
     """
     o = cmp.options
     if cmp.keyless:
@@ -335,37 +336,43 @@ def diff_from_unmatched(
     )
 
 
-def _salted_key_match(cmp: Comparison, rows: DataFrame, hot_pairs: int) -> DataFrame:
+def hot_keys(cmp: Comparison, rows: DataFrame, target: int) -> DataFrame:
+    """Keys (``hc0``..) with more than ``target`` one-sided rows or pairs, and how to spread them.
+
+    ``_salts`` is the number of tasks that share the key's work, and
+    ``_small`` the tag of the side with fewer rows, which each of them needs.
+    """
     keys = [f"c{i}" for i in cmp.key_positions]
     per_key = rows.groupBy(*keys).agg(
         F.count(F.when(F.col(MASK) == LEFT_TAG, 1)).alias("_ln"),
         F.count(F.when(F.col(MASK) == RIGHT_TAG, 1)).alias("_rn"),
     )
-    pairs = F.col("_ln") * F.col("_rn")
-    salts = F.least(F.ceil(pairs / F.lit(hot_pairs)), F.col("_ln"), F.lit(MAX_SALTS)).cast("int")
-    hot = per_key.where(pairs > hot_pairs).select(*[F.col(k).alias(f"h{k}") for k in keys], salts.alias("_salts"))
-    left, right = key_sides(cmp, rows)
+    ln, rn = F.col("_ln"), F.col("_rn")
+    work = F.greatest(ln * rn, ln + rn)
+    return per_key.where(work > target).select(
+        *[F.col(k).alias(f"h{k}") for k in keys],
+        F.least(F.ceil(work / F.lit(target)), F.greatest(ln, rn)).cast("int").alias("_salts"),
+        F.when(ln < rn, F.lit(LEFT_TAG)).otherwise(F.lit(RIGHT_TAG)).alias("_small"),
+    )
 
-    def with_salts(frame: DataFrame, prefix: str) -> DataFrame:
-        cond = None
-        for k, i in zip(keys, cmp.key_positions):
-            term = frame[f"{prefix}{i}"].eqNullSafe(hot[f"h{k}"])
-            cond = term if cond is None else cond & term
-        joined = frame.join(hot, cond, "left_outer")
-        return joined.select(*frame.columns, F.coalesce(F.col("_salts"), F.lit(1)).alias(f"_{prefix}salts"))
-
-    n = len(cmp.columns)
-    lsalted = with_salts(left, "l")
-    lsalted = lsalted.withColumn(
-        "_lsalt", F.pmod(F.xxhash64(*[F.col(f"l{i}") for i in range(n)]), F.col("_lsalts")).cast("int")
+
+def _salted_key_match(cmp: Comparison, rows: DataFrame, hot_pairs: int) -> DataFrame:
+    hot = hot_keys(cmp, rows, hot_pairs)
+    cond = F.lit(True)
+    for i in cmp.key_positions:
+        cond = cond & rows[f"c{i}"].eqNullSafe(hot[f"hc{i}"])
+    repeated = F.coalesce((F.col("_salts") > 1) & (F.col(MASK) == F.col("_small")), F.lit(False))
+    own = F.pmod(F.xxhash64(*cmp.positional), F.coalesce("_salts", F.lit(1))).cast("int")
+    salts = F.when(repeated, F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(own))
+    salted = rows.join(hot, cond, "left_outer").select(
+        *rows.columns, repeated.alias("_repeated"), F.explode(salts).alias("_salt")
     )
-    rsalted = with_salts(right, "r")
-    rsalted = rsalted.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.col("_rsalts") - 1)))
-    cond = (lsalted["_lsalt"] == rsalted["_rsalt"]) & key_condition(cmp, lsalted, rsalted)
-    joined = lsalted.join(rsalted, cond, "full_outer")
-    # A repeated right row of a hot key that met no left row of its salt is not an insert:
-    # the key has left rows, so each right row is paired through its other copies.
-    joined = joined.where(~(joined["_lp"].isNull() & (joined["_rsalts"] > 1)))
+    left, right = key_sides(cmp, salted, ("_salt", "_repeated"))
+    joined = left.join(right, (left["l_salt"] == right["r_salt"]) & key_condition(cmp, left, right), "full_outer")
+    # A repeated row that met none of the other side's rows under one salt is no
+    # insert or delete: its key has such rows, and its other copies meet them.
+    idle = (joined["_lp"].isNull() & joined["r_repeated"]) | (joined["_rp"].isNull() & joined["l_repeated"])
+    joined = joined.where(~idle)
     return side_by_side(cmp, joined, classify_changes(joined, cmp.options), changed_slots(cmp, joined))
 
 
@@ -377,7 +384,7 @@ def diff(
     exclude: Sequence[str] = (),
     exclude_patterns: Sequence[str] = (),
     options: DiffOptions = DEFAULT_OPTIONS,
-    strategy: str = "full_outer",
+    strategy: str = "salted",
     membership_method: str = "exact",
 ) -> DataFrame:
     """Lazy diff table of ``left`` against ``right``.

@@ -8,6 +8,7 @@ reaches the reducers as a handful of partial rows, not as its raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,27 +83,28 @@ def diff_size(cmp: Comparison, rows: DataFrame | None = None) -> DataFrame:
     return key_match_counts(cmp, rows).agg(F.coalesce(F.sum("diff_rows"), F.lit(0)).cast("bigint").alias("diff_count"))
 
 
-def key_match_extremes(cmp: Comparison, rows: DataFrame | None = None) -> DataFrame:
-    """One row: ``diff_count`` and the largest per-key ``max_key_pairs`` and ``max_key_rows``.
+def changes_by_key(cmp: Comparison, *group: str) -> DataFrame:
+    """``inserted``, ``deleted`` and ``changed`` diff rows per value of the key columns ``group``, or in all.
 
-    Tells, before the key match runs, whether some key would pair many rows
-    (a hot key), from the per-key counts alone.
+    Summed from the per-key counts of :func:`key_match_counts`, so the join
+    that makes the diff rows never runs.
     """
-    if cmp.keyless:
-        u = unmatched(cmp) if rows is None else rows
-        return u.agg(
-            F.count(F.lit(1)).alias("diff_count"),
-            F.lit(0).cast("bigint").alias("max_key_pairs"),
-            F.lit(1).cast("bigint").alias("max_key_rows"),
-        )
-    k = key_match_counts(cmp, rows)
-    return k.agg(
-        F.coalesce(F.sum("diff_rows"), F.lit(0)).cast("bigint").alias("diff_count"),
-        F.coalesce(F.max(F.col("left_rows") * F.col("right_rows")), F.lit(0)).cast("bigint").alias("max_key_pairs"),
-        F.coalesce(F.max(F.col("left_rows") + F.col("right_rows")), F.lit(0)).cast("bigint").alias("max_key_rows"),
+    l, r = F.col("left_rows"), F.col("right_rows")
+    return key_match_counts(cmp).groupBy(*group).agg(
+        F.sum(F.when(l == 0, r).otherwise(0)).alias("inserted"),
+        F.sum(F.when(r == 0, l).otherwise(0)).alias("deleted"),
+        F.sum(l * r).alias("changed"),
     )
 
 
+def keyed_type_counts(cmp: Comparison, count_column: str = "rows") -> DataFrame:
+    """What :func:`diff_type_counts` gives for the keyed diff of ``cmp``, without building that diff."""
+    o = cmp.options
+    labels = [(o.insert_label, "inserted"), (o.delete_label, "deleted"), (o.change_label, "changed")]
+    entries = [F.struct(F.lit(label).alias(o.diff_type_column), F.col(n).alias(count_column)) for label, n in labels]
+    return changes_by_key(cmp).select(F.inline(F.array(*entries))).where(F.col(count_column) > 0)
+
+
 def comparison_counts(cmp: Comparison, left: DataFrame, right: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row: ``left_count``, ``right_count`` (repeats included) and ``diff_count``.
 
@@ -210,38 +212,46 @@ def duplicate_keys(cmp: Comparison, left_name: str = "left", right_name: str = "
 def column_profile(cmp: Comparison, left_name: str = "left", right_name: str = "right", exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per side and compared column: null rows, non-null rows and distinct non-null values.
 
-    With ``exact=False`` only ``approx_distinct`` (HyperLogLog++ at relative
-    standard deviation ``rsd``) is returned, a single pass with no shuffle
-    beyond one small partial result per task.
+    Each column is counted on its own: its scan reads no other column, and
+    repeated values are combined map-side. With ``exact=False`` only
+    ``approx_distinct`` (HyperLogLog++ at relative standard deviation ``rsd``)
+    is returned, a single pass with no shuffle beyond one small partial result
+    per task.
     """
     u = cmp.tagged_union()
+    if exact:
+        profiles = [_value_counts(u, i, name, left_name, right_name) for i, name in enumerate(cmp.columns)]
+        return reduce(DataFrame.unionAll, profiles)
     types = {f.name: f.dataType for f in u.schema.fields}
     aggs = []
     for i in range(len(cmp.columns)):
         c = F.col(f"c{i}")
-        if exact:
-            aggs += [
-                F.count(F.when(c.isNull(), 1)).alias(f"z{i}"),
-                F.count(c).alias(f"n{i}"),
-                F.count_distinct(c).alias(f"d{i}"),
-            ]
-        else:
-            # Hash the null-aware form, so values differing only in where nested nulls sit stay apart.
-            value = F.when(c.isNotNull(), null_aware(c, types[f"c{i}"]))
-            aggs.append(F.approx_count_distinct(value, rsd).alias(f"d{i}"))
+        # Hash the null-aware form, so values differing only in where nested nulls sit stay apart.
+        value = F.when(c.isNotNull(), null_aware(c, types[f"c{i}"]))
+        aggs.append(F.approx_count_distinct(value, rsd).cast("double").alias(f"d{i}"))
     # Each side on its own, without a group, so that an empty side has its row too.
     left_only, right_only = (u.where(F.col(MASK) == tag).agg(*aggs).withColumn(MASK, F.lit(tag)) for tag in (LEFT_TAG, RIGHT_TAG))
-    per_side = left_only.unionByName(right_only)
-
-    def fields(i: int) -> list[Column]:
-        if exact:
-            return [
-                F.col(f"z{i}").alias("null_rows"),
-                F.col(f"n{i}").alias("non_null_rows"),
-                F.col(f"d{i}").alias("distinct_values"),
-            ]
-        return [F.col(f"d{i}").cast("double").alias("approx_distinct")]
-
-    entries = F.array(*[F.struct(F.lit(name).alias("column_name"), *fields(i)) for i, name in enumerate(cmp.columns)])
+    entries = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"d{i}").alias("approx_distinct")) for i, name in enumerate(cmp.columns)
+    ])
     side = F.when(F.col(MASK) == LEFT_TAG, F.lit(left_name)).otherwise(F.lit(right_name))
-    return per_side.select(side.alias(SIDE), F.inline(entries))
+    return left_only.unionByName(right_only).select(side.alias(SIDE), F.inline(entries))
+
+
+def _value_counts(tagged: DataFrame, index: int, name: str, left_name: str, right_name: str) -> DataFrame:
+    """The profile of one column: a row for each side, also for an empty one."""
+    value, n = F.col("value"), F.col("n")
+    per_value = tagged.select(MASK, F.col(f"c{index}").alias("value")).groupBy(MASK, "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def of_side(tag: int, side: str) -> Column:
+        own = F.col(MASK) == tag
+        return F.struct(
+            F.lit(side).alias(SIDE),
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(F.when(own & value.isNull(), n)), F.lit(0).cast("long")).alias("null_rows"),
+            F.coalesce(F.sum(F.when(own & value.isNotNull(), n)), F.lit(0).cast("long")).alias("non_null_rows"),
+            F.count(F.when(own & value.isNotNull(), 1)).alias("distinct_values"),
+        )
+
+    sides = F.array(of_side(LEFT_TAG, left_name), of_side(RIGHT_TAG, right_name))
+    return per_value.agg(sides.alias("sides")).select(F.inline("sides"))

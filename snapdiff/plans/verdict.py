@@ -9,17 +9,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators.diff import SchemaMismatch, diff_from_unmatched, prepare, unmatched
-from snapdiff.operators.stats import key_match_extremes
+from snapdiff.operators.diff import HOT_KEY_PAIRS, SchemaMismatch, diff_from_unmatched, prepare, unmatched
+from snapdiff.operators.stats import comparison_counts
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
 from snapdiff.sources.sinks import write_diff_sample
 
-# A key whose one-sided rows would pair into more change rows than this, or
-# that brings more rows than this to the key match, switches the key match
-# to salting such keys across tasks.
-HOT_KEY_PAIRS = 1_000_000
-HOT_KEY_ROWS = 1_000_000
-
 SUMMARY_SCHEMA = (
     "dataset string, status string, is_valid boolean, left_count bigint, right_count bigint, "
     "diff_count bigint, left_columns string, right_columns string, message string, sample_path string"
@@ -86,28 +80,6 @@ def _count(frames: Sequence[DataFrame]) -> list[int]:
     return [got[i] for i in range(len(frames))]
 
 
-def _verdict_counts(cmp, left: DataFrame, right: DataFrame, rows: DataFrame) -> tuple[int, int, int, int, int]:
-    """Left and right row counts, diff count and hot-key measures, in one Spark job."""
-    sides = (
-        left.agg(F.count(F.lit(1)).alias("n")).select(F.lit(0).alias("i"), "n")
-        .unionByName(right.agg(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("i"), "n"))
-    )
-    extremes = key_match_extremes(cmp, rows)
-    measures = sides.unionByName(
-        extremes.select(
-            F.explode(
-                F.array(
-                    F.struct(F.lit(2).alias("i"), F.col("diff_count").alias("n")),
-                    F.struct(F.lit(3).alias("i"), F.col("max_key_pairs").alias("n")),
-                    F.struct(F.lit(4).alias("i"), F.col("max_key_rows").alias("n")),
-                )
-            ).alias("m")
-        ).select("m.i", "m.n")
-    )
-    got = {r["i"]: r["n"] for r in measures.collect()}
-    return got[0], got[1], got[2], got[3], got[4]
-
-
 def compare_pair(
     name: str,
     left: DataFrame | None,
@@ -122,7 +94,6 @@ def compare_pair(
     sample_mode: str = "errorifexists",
     membership_method: str = "exact",
     hot_key_pairs: int = HOT_KEY_PAIRS,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> Verdict:
     """Compare one optional pair of datasets and return its verdict.
 
@@ -137,11 +108,9 @@ def compare_pair(
 
     Counting runs as one job. The one-sided rows are kept in memory and on
     disk between the count and the sample, so the full data is shuffled once;
-    a lost executor's blocks are recomputed from the lineage. The same job
-    measures the largest per-key pairing; when one key is hot, the sample's
-    key match salts the hot keys (more than ``hot_key_pairs`` pairs, or more
-    than ``hot_key_rows`` rows brought to the match) so their pairs spread
-    over many tasks.
+    a lost executor's blocks are recomputed from the lineage. A key with more
+    than ``hot_key_pairs`` one-sided rows or pairs is spread over several
+    tasks of the sample's key match.
     """
     try:
         if left is None and right is None:
@@ -161,13 +130,12 @@ def compare_pair(
             )
         rows = unmatched(cmp, membership_method).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lc, rc, dc, pairs, width = _verdict_counts(cmp, left, right, rows)
+            lc, rc, dc = comparison_counts(cmp, left, right, rows).first()
             if dc == 0:
                 return Verdict(name, EQUAL, True, lc, rc, 0)
             written = None
             if sample_path is not None:
-                hot = pairs > hot_key_pairs or width > hot_key_rows
-                d = diff_from_unmatched(cmp, rows, "salted" if hot else "full_outer", hot_key_pairs)
+                d = diff_from_unmatched(cmp, rows, hot_pairs=hot_key_pairs)
                 write_diff_sample(d, sample_path, cmp.keys, sample_size, sample_mode, options)
                 written = sample_path
             return Verdict(name, DIFFERENT, False, lc, rc, dc, sample_path=written)

@@ -292,6 +292,32 @@ def test_strategies_agree(spark):
     assert rows(diff_from_unmatched(cmp, unmatched(cmp), "salted", hot_pairs=3)) == base
 
 
+@pytest.mark.parametrize("n_left, n_right", [(1, 5000), (5000, 1), (5000, 0), (0, 5000), (90, 70)])
+def test_a_hot_key_is_spread_over_salts(spark, n_left, n_right):
+    from snapdiff.operators.diff import diff_from_unmatched, hot_keys, prepare, unmatched
+
+    def side(n, name):
+        hot = spark.range(n).selectExpr("cast(null as string) as k", f"concat('{name}', id) as v")
+        return hot.union(spark.createDataFrame([("a", name)], KV))
+
+    cmp = prepare(side(n_left, "l"), side(n_right, "r"), ["k"])
+    found = hot_keys(cmp, unmatched(cmp), 500).collect()
+    assert len(found) == 1 and found[0]["_salts"] >= 10
+    salted = diff_from_unmatched(cmp, unmatched(cmp), hot_pairs=500)
+    assert rows(salted) == rows(diff_from_unmatched(cmp, unmatched(cmp), "full_outer"))
+
+
+def test_counting_labels_needs_no_join(spark):
+    from snapdiff.operators.diff import prepare
+    from snapdiff.operators.stats import keyed_type_counts
+
+    a, b = _random_table(spark, 21), _random_table(spark, 22)
+    counts = keyed_type_counts(prepare(a, b, ["k"]))
+    assert {r["diff_type"]: r["rows"] for r in counts.collect()} == labels(diff(a, b, ["k"]))
+    assert "Join" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert keyed_type_counts(prepare(a, a, ["k"])).count() == 0
+
+
 def test_diff_matches_brute_force(spark):
     a, b = _random_table(spark, 8, 120), _random_table(spark, 9, 120)
 
