@@ -25,18 +25,43 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 
-VALUES = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?![\w-]))"
-    r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w))"
-    r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w))"
-    r"|(?P<iso_date>(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]))"
-    r"|(?P<day_date>(?<![\w.])\d{1,2}\.\d{1,2}\.\d{4}(?!\.?\w))"
-    r"|(?P<slash_date>(?<![\w/])\d{1,2}/\d{1,2}/\d{4}(?![\w/]))"
-    r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<phone>(?<![\w-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w-]))",
-    re.ASCII,
-)
+NAME_SIGNS = f"{DIGITS}{LETTERS}{LETTERS.upper()}_.+-"
+DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+DIGIT_RUN = re.compile(r"\d+", re.ASCII)
+#: What may start at the first of some digits, in the order tried. Next to other
+#: numbers, a card's digits must be grouped as on cards; alone, in any way.
+NUMBERS = [(kind, re.compile(pattern, re.ASCII)) for kind, pattern in (
+    ("ip", r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"),
+    ("iso_date", r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"),
+    ("day_date", r"(?<![\w.])\d{1,2}\.\d{1,2}\.\d{4}(?!\.?\w)"),
+    ("slash_date", r"(?<![\w/])\d{1,2}/\d{1,2}/\d{4}(?![\w/])"),
+    ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
+    ("card", r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"),
+    ("card", r"(?<![\w-])\d{4}([ -])\d{6}\1\d{4,5}(?![\w-])"),
+    ("card", r"(?<![\w-])\d{13,19}(?![\w-])"),
+    ("card", r"(?<![\w-])\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}(?![\w-])"),
+    ("card", r"(?<![\w-])\d{4}([ -])\d{4}\1\d{4}\1\d{1,3}(?![\w-])"),
+    ("card", r"(?<![\w-])(?<!\d )\d(?:[ -]?\d){12,18}(?![\w-]| \d)"),
+    ("phone", r"(?<![\w-])(?:(?<=\+)\d{1,3}[ .-]?)?(?:\(\d{3}\)|(?<=\()\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w-])"),
+)]
+#: Account numbers of each country that has them, by their length there.
+IBANS = {x[:2]: re.compile(rf"(?<![A-Za-z0-9]){x[:2]}\d\d(?: ?[A-Z0-9]){{{int(x[2:]) - 4}}}(?![A-Za-z0-9])", re.ASCII) for x in (
+    "AD24 AE23 AL28 AO25 AT20 AZ28 BA20 BE16 BF28 BG22 BH22 BI27 BJ28 BR29 BY28 CF27 CG27 CH21 CI28 CM27 CR22 CV25 "
+    "CY28 CZ24 DE22 DJ27 DK18 DO28 DZ26 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GA27 GB22 GE22 GI23 GL18 GQ27 GR27 GT28 "
+    "GW25 HN28 HR21 HU28 IE22 IL23 IQ23 IR26 IS26 IT27 JO30 KM27 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MA28 "
+    "MC27 MD24 ME22 MG27 MK19 ML28 MN20 MR27 MT31 MU30 MZ25 NE28 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 "
+    "RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SN28 SO23 ST25 SV28 TD27 TG28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+).split()}
+
+
+def numbers_at(text: str, at: int) -> Iterator[tuple[str, int, int]]:
+    """The values that the digits from ``at`` on may belong to, likeliest first: kind, start and end."""
+    country = IBANS.get(text[max(0, at - 2):at])
+    if country and (found := country.match(text, at - 2)):
+        yield "iban", *found.span()
+    for kind, pattern in NUMBERS:
+        if found := pattern.match(text, at):
+            yield kind, *found.span()
 
 
 class Permutation:
@@ -107,7 +132,7 @@ class Pseudonyms:
 
     def iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
-        if not 15 <= len(plain) <= 34 or iban_check(plain) != 1:
+        if iban_check(plain) != 1:
             return None
         own = self.symbols(f"iban {plain[:2]}", plain[4:])
         return spread(text, f"{plain[:2]}{98 - iban_check(f'{plain[:2]}00{own}'):02d}{own}")
@@ -166,16 +191,36 @@ class Pseudonyms:
         digits = "".join(filter(str.isdigit, text))
         return spread(text, digits[:-10] + self.symbols("phone", digits[-10:]))
 
-    def text(self, text: str) -> tuple[str, int]:
-        count = 0
-
-        def one(found: re.Match) -> str:
-            nonlocal count
-            new = getattr(self, found.lastgroup)(found[0])
-            count += new is not None
-            return found[0] if new is None else new
+    def numbers(self, text: str) -> tuple[str, int]:
+        """``text`` with all but e-mail names replaced, and how many values were.
+
+        Where no candidate at some digits is valid, the next digits are tried,
+        so a value is found whatever numbers stand beside it.
+        """
+        out, end, count = [], 0, 0
+        for run in DIGIT_RUN.finditer(text):
+            if run.start() < end:
+                continue
+            for kind, start, stop in numbers_at(text, run.start()):
+                if (new := getattr(self, kind)(text[start:stop])) is not None:
+                    out += [text[end:start], new]
+                    end, count = stop, count + 1
+                    break
+        return "".join([*out, text[end:]]), count
 
-        return VALUES.sub(one, text), count
+    def text(self, text: str) -> tuple[str, int]:
+        out, end, low, count, at = [], 0, 0, 0, text.find("@")
+        while at >= 0:
+            start, domain = low + len(text[low:at].rstrip(NAME_SIGNS)), DOMAIN.match(text, at)
+            low = at + 1
+            if domain and text[start:at].strip("_.+-"):
+                before, found = self.numbers(text[end:start])
+                out += [before, self.email(text[start:domain.end()])]
+                end = low = domain.end()
+                count += found + 1
+            at = text.find("@", low)
+        rest, found = self.numbers(text[end:])
+        return "".join([*out, rest]), count + found
 
 
 @lru_cache(maxsize=8)

@@ -255,6 +255,24 @@ def test_pseudonyms_keep_format_and_links(spark, docs, no_docs):
     assert pseudonymise(docs, "s").count() == docs.count() and pseudonymise(no_docs, "s").count() == 0
 
 
+@pytest.mark.parametrize("text, value", [
+    # All values are made up for this test.
+    ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111"),
+    ("order 12 4111111111111111", "4111111111111111"),
+    ("4111111111111111 123 7", "4111111111111111"),
+    ("no. 77 3782 822463 10005 12/27", "3782 822463 10005"),
+    ("BE68 5390 0754 7034 BIC", "BE68 5390 0754 7034"),
+    ("AB12 BE68 5390 0754 7034 KREDBEBB", "BE68 5390 0754 7034"),
+    ("12 555-123-4567 89", "555-123-4567"),
+    ("1234 5678 9012 3 10.1.2.3 5", "10.1.2.3"),
+])
+def test_pseudonyms_beside_other_numbers(text, value):
+    own = Pseudonyms(b"k")
+    alone, count = own.text(value)
+    assert count == 1 and alone != value
+    assert own.text(text) == (text.replace(value, alone), 1)
+
+
 def test_pseudonyms_are_a_permutation():
     permute = Pseudonyms(b"k").permute
     assert sorted(permute("x", i, 1000, lambda x: x % 7 > 0) for i in range(1000) if i % 7) == [i for i in range(1000) if i % 7]
