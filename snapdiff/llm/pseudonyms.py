@@ -28,21 +28,26 @@ DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 NAME_SIGNS = f"{DIGITS}{LETTERS}{LETTERS.upper()}_.+-"
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 DIGIT_RUN = re.compile(r"\d+", re.ASCII)
+#: What stays of an international phone number.
+COUNTRY_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)(?: ?\(0\))?"
+#: Between two digits of a phone number; a date after a space is no part of it.
+BETWEEN = r"(?:\) ?| ?\(|[./-]| (?!\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}))?"
 #: What may start at the first of some digits, in the order tried. Next to other
 #: numbers, a card's digits must be grouped as on cards; alone, in any way.
 NUMBERS = [(kind, re.compile(pattern, re.ASCII)) for kind, pattern in (
-    ("ip", r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"),
-    ("iso_date", r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"),
-    ("day_date", r"(?<![\w.])\d{1,2}\.\d{1,2}\.\d{4}(?!\.?\w)"),
-    ("slash_date", r"(?<![\w/])\d{1,2}/\d{1,2}/\d{4}(?![\w/])"),
-    ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    ("card", r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"),
-    ("card", r"(?<![\w-])\d{4}([ -])\d{6}\1\d{4,5}(?![\w-])"),
-    ("card", r"(?<![\w-])\d{13,19}(?![\w-])"),
-    ("card", r"(?<![\w-])\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}(?![\w-])"),
-    ("card", r"(?<![\w-])\d{4}([ -])\d{4}\1\d{4}\1\d{1,3}(?![\w-])"),
-    ("card", r"(?<![\w-])(?<!\d )\d(?:[ -]?\d){12,18}(?![\w-]| \d)"),
-    ("phone", r"(?<![\w-])(?:(?<=\+)\d{1,3}[ .-]?)?(?:\(\d{3}\)|(?<=\()\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w-])"),
+    ("ip", r"(?<![vV])(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"),
+    ("iso_date", r"\d{4}-\d{2}-\d{2}(?!\d)"),
+    ("day_date", r"\d{1,2}\.\d{1,2}\.\d{4}(?!\d)"),
+    ("slash_date", r"\d{1,2}/\d{1,2}/\d{4}(?!\d)"),
+    ("ssn", r"\d{3}-\d{2}-\d{4}(?!\d)"),
+    ("phone", rf"(?<=\+)(?:1(?:{BETWEEN}\d){{10}}|(?!1){COUNTRY_CODE}(?:{BETWEEN}\d){{6,12}})(?!\d)"),
+    ("card", r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"),
+    ("card", r"\d{4}([ -])\d{6}\1\d{4,5}(?!\d)"),
+    ("card", r"\d{13,19}(?!\d)"),
+    ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}(?!\d)"),
+    ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{1,3}(?!\d)"),
+    ("card", r"(?<![A-Za-z])(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"),
+    ("local_phone", r"(?:(?<=\()\d{3}\) ?[.-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-]|\d{3}-\d{3}|(?<![A-Za-z])\d{6}[ .-])\d{4}(?!\d)"),
 )]
 #: Account numbers of each country that has them, by their length there.
 IBANS = {x[:2]: re.compile(rf"(?<![A-Za-z0-9]){x[:2]}\d\d(?: ?[A-Z0-9]){{{int(x[2:]) - 4}}}(?![A-Za-z0-9])", re.ASCII) for x in (
@@ -187,9 +192,12 @@ class Pseudonyms:
         return spread(text, own + check_digit(own))
 
     def phone(self, text: str) -> str:
-        """The last ten digits are permuted; a country code stays."""
-        digits = "".join(filter(str.isdigit, text))
-        return spread(text, digits[:-10] + self.symbols("phone", digits[-10:]))
+        """An international number without its plus sign; the country code stays."""
+        code = re.match(COUNTRY_CODE, text).end()
+        return text[:code] + self.local_phone(text[code:])
+
+    def local_phone(self, text: str) -> str:
+        return spread(text, self.symbols("phone", "".join(filter(str.isdigit, text))))
 
     def numbers(self, text: str) -> tuple[str, int]:
         """``text`` with all but e-mail names replaced, and how many values were.
@@ -233,7 +241,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
     Replaced are e-mail names, IBANs, IPv4 addresses, dates, US social security
     numbers, payment cards and phone numbers, each only where its check digits
-    or ranges hold. The same ``secret`` gives the same pseudonyms. A null text
+    or ranges hold. Phone numbers are international ones with a plus sign, or
+    ten digits written in groups; ten bare digits could be any number. The same ``secret`` gives the same pseudonyms. A null text
     stays null with nothing replaced; repeated rows come back as they are.
     """
     key = hmac.digest(b"pseudonyms", secret.encode(), "sha256")

@@ -273,6 +273,44 @@ def test_pseudonyms_beside_other_numbers(text, value):
     assert own.text(text) == (text.replace(value, alone), 1)
 
 
+@pytest.mark.parametrize("text, value", [
+    # All values are made up for this test.
+    ("-bob@example.org", "bob@example.org"),
+    ("..bob@example.org-", "bob@example.org"),
+    ("_bob@example.org_", "bob@example.org"),
+    ("-4111 1111 1111 1111-", "4111 1111 1111 1111"),
+    ("card_4111111111111111_", "4111111111111111"),
+    ("-555-123-4567", "555-123-4567"),
+    ("Call555-123-4567Fax", "555-123-4567"),
+    ("(555)1234567", "(555)1234567"),
+    ("+15551234567", "+15551234567"),
+    ("tel:+1 (555) 123-4567 2024", "+1 (555) 123-4567"),
+    ("+44 20 7946 0958", "+44 20 7946 0958"),
+    ("-+44 (0)20 7946 0958.", "+44 (0)20 7946 0958"),
+    ("+33 1 23 45 67 89", "+33 1 23 45 67 89"),
+    ("2024-03-05T12:00:00Z", "2024-03-05"),
+    ("log-2024-03-05_12.txt", "2024-03-05"),
+    ("/05/13/2024/", "05/13/2024"),
+    ("1.05.03.2024", "05.03.2024"),
+    ("ip_10.1.2.3:80", "10.1.2.3"),
+    ("-123-45-6789-", "123-45-6789"),
+])
+def test_pseudonyms_of_every_common_form(text, value):
+    own = Pseudonyms(b"k")
+    alone, count = own.text(value)
+    assert count == 1 and alone != value and re.sub(r"\w", "0", alone) == re.sub(r"\w", "0", value).replace("00.0.0.0", re.sub(r"\d", "0", alone))
+    assert own.text(text) == (text.replace(value, alone), 1)
+
+
+def test_pseudonyms_link_phone_numbers_and_leave_other_numbers():
+    own = Pseudonyms(b"k")
+    digits = {re.sub(r"\D", "", own.text(x)[0])[-10:] for x in ("+15551234567", "+1 (555) 123-4567", "555.123.4567")}
+    assert len(digits) == 1
+    assert own.text("+49 30 123456 05.03.2024")[1] == 2
+    for other in ("1700000000", "v1.2.3.4", "1.2.3.4.5", "550e8400-e29b-41d4-a716-446655440000", "lodash@4.17.21", "12024-03-05"):
+        assert own.text(other) == (other, 0)
+
+
 def test_pseudonyms_are_a_permutation():
     permute = Pseudonyms(b"k").permute
     assert sorted(permute("x", i, 1000, lambda x: x % 7 > 0) for i in range(1000) if i % 7) == [i for i in range(1000) if i % 7]
