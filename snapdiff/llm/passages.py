@@ -205,7 +205,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     the middle of a character), n_bytes, n_removed and n_spans, the number of
     separate runs removed. All copies of a passage go, overlapping ones and
     those within one text too. A null text counts as empty; of rows that share
-    a text of at least ``length`` bytes nothing remains.
+    a text of at least ``length`` bytes nothing remains. Rows without a doc_id
+    are rows like others.
     """
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     docs = docs.select(
@@ -225,7 +226,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     splitters = np.unique(leads[np.arange(1, buckets) * len(leads) // max(1, buckets)]).tolist()
     owners = long_texts.groupBy(*TEXT).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     by_text = found.groupBy(*TEXT).agg(F.collect_list(F.struct("at", "side", "lead")).alias("found"))
-    texts = long_texts.join(by_text.join(owners, TEXT).select(*TEXT, "doc_id", "found"), [*TEXT, "doc_id"])
+    owned = by_text.join(owners, TEXT).select(*(F.col(x).alias(f"own_{x}") for x in [*TEXT, "doc_id"]), "found")
+    texts = long_texts.join(owned, [F.col(x).eqNullSafe(F.col(f"own_{x}")) for x in [*TEXT, "doc_id"]])
     spans = by_piece(
         cut_contexts(texts.select(*TEXT, "content", "found"), splitters, length), repeated_spans(length), [*TEXT, "start", "end"]
     ).groupBy(*TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -153,7 +153,13 @@ def test_sketches_tell_long_texts_apart_and_never_overstate_their_distance():
     assert apart[0, 2] * 180 > 20 * (len(own[0]) + len(own[2]))
 
 
-def test_repeated_passages(docs, no_docs, rows):
+def test_repeated_passages(spark, docs, no_docs, rows):
+    passages = [f"passage {i} " + "".join(random.Random(i).choices("klmnop", k=60)) for i in range(3)]
+    # Passages that only rows without an id share, or one such row and a document.
+    unnamed = [(None, f"u {passages[0]} v"), (None, f"w {passages[0]} x"), (None, f"y {passages[1]}"), (9000, f"{passages[1]} z")]
+    unnamed += [(None, passages[2])] * 2 + [(9001, f"{passages[2]} end"), (None, None)]
+    rows = [*rows, *((i, text, None, None, None, None, None) for i, text in unnamed)]
+    docs = docs.union(spark.createDataFrame(rows[-len(unnamed):], SCHEMA))
     length, texts = 40, [(i, (text or "").encode()) for i, text, *_ in rows]
     held = Counter(x[k:k + length] for _, x in texts for k in range(len(x) - length + 1))
     want = Counter()
