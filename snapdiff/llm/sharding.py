@@ -125,6 +125,21 @@ def numbered(rows: DataFrame, by: str, order: Iterable[str], name: str) -> DataF
     )
 
 
+def with_shards(rows: DataFrame, where: DataFrame) -> DataFrame:
+    """``rows`` with the shard of their group's part, from ``where`` (the group, parts, part, shard).
+
+    Fewer groups than shards are cut, so every task can know them. Each row's
+    part is thus settled before the join, and a large group's rows meet one
+    part each under a key of its own.
+    """
+    cut = where.filter("parts > 1 and part = 0").select(*GROUP, "parts")
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0).cast("long"))
+    return (
+        rows.join(F.broadcast(cut), GROUP, "left").withColumn("part", part).drop("parts")
+        .join(where.drop("parts"), [*GROUP, "part"])
+    )
+
+
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Put ``docs`` (doc_id, text) into shards of nearly equal bytes.
 
@@ -165,9 +180,5 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         bins[["cell", "bin", "shard"]].astype("int64"), "cell long, bin long, shard int"
     )
     where = binned.join(F.broadcast(placed), ["cell", "bin"]).select(*GROUP, "parts", "part", "shard")
-    placed_rows = (
-        rows.join(where, GROUP)
-        .filter((F.col("parts") == 1) | (F.pmod(F.xxhash64("doc_id"), F.col("parts")) == F.col("part")))
-        .select("doc_id", "size", "text_crc32", "shard")
-    )
+    placed_rows = with_shards(rows, where).select("doc_id", "size", "text_crc32", "shard")
     return numbered(saved(placed_rows, "sharded"), "shard", ["doc_id", "size", "text_crc32"], "slot")

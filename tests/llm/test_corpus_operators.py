@@ -23,7 +23,7 @@ from snapdiff.llm.neighbours import nearest_neighbours
 from snapdiff.llm.packing import best_fit, improve, pack_documents
 from snapdiff.llm.passages import drop_repeated_passages, multikey_quicksort
 from snapdiff.llm.pseudonyms import Pseudonyms, check_digit, pseudonymise
-from snapdiff.llm.sharding import best_fit_decreasing, shard_documents
+from snapdiff.llm.sharding import best_fit_decreasing, shard_documents, with_shards
 from snapdiff.llm.toxicity import drop_toxic, score_toxicity
 
 LOWER = {k: k + 32 for k in range(65, 91)}
@@ -238,6 +238,26 @@ def test_mixture_meets_its_shares(spark, docs, no_docs):
     kept = found[found.kept]
     assert abs(kept.n_tokens.sum() / found.n_tokens.sum() - 0.4) < 0.04
     assert abs(kept[kept.lang == "de"].n_tokens.sum() / kept.n_tokens.sum() - 0.4) < 0.05
+def test_rows_of_a_cut_group_meet_only_their_own_part(spark):
+    rows = spark.createDataFrame([(i, 5, 1, 1) for i in range(300)] + [(300, 7, 2, 2)], "doc_id long, size long, text_crc32 long, text_key long")
+    where = spark.createDataFrame(
+        [(5, 1, 1, 50, part, part % 4) for part in range(50)] + [(7, 2, 2, 1, 0, 3)],
+        "size long, text_crc32 long, text_key long, parts long, part long, shard int",
+    )
+    found = with_shards(rows, where)
+    assert Counter(r.doc_id for r in found.collect()) == Counter(range(301))
+    assert len({r.part for r in found.collect()}) > 40
+    joins = re.findall(r"Join (?:Inner|LeftOuter), .*", found._jdf.queryExecution().optimizedPlan().toString())
+    assert len(joins) == 2 and "part#" in joins[0]
+
+
+def test_copies_beyond_a_shard_are_cut_evenly(spark):
+    table = spark.createDataFrame([(i, "same text" if i % 3 else f"text {i:04d}") for i in range(3000)], "doc_id long, text string")
+    found = shard_documents(table, 4).toPandas()
+    assert sorted(found.doc_id) == list(range(3000))
+    assert found.groupby("shard")["size"].sum().max() < 1.1 * found["size"].sum() / 4
+
+
     assert draw_mixture(docs, keep=1.0).columns == docs.columns
     assert draw_mixture(docs, keep=1.0).count() == docs.count()
     assert mix_documents(no_docs).count() == 0
