@@ -58,19 +58,23 @@ class ClassModels:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(column) + self.level, -500, 500)))
 
 
-def class_models(counts: np.ndarray, words: np.ndarray, corpus: np.ndarray) -> ClassModels:
-    """Models from the toxic and the ordinary texts (two rows) and the corpus texts that hold each of the sorted words.
+def log_ratio(seen: dict[int, int], in_corpus: int) -> Column:
+    """How much likelier a word is in toxic texts, from the texts that hold it: toxic, ordinary and corpus.
 
-    The last column of ``counts`` and of ``corpus`` is for all other words.
+    ``seen`` and ``in_corpus`` are the sums of these counts over all words. It
+    is exactly 0 where neither class differs by more than the discount.
     """
-    seen = counts.sum(axis=1, keepdims=True).astype(float)
-    prior = CORPUS_WEIGHT * seen.sum()
-    shared = (counts.sum(axis=0) + prior * corpus / max(1, corpus.sum())) / (seen.sum() + prior)
-    expected = seen * shared
-    more = counts - expected
-    smoothed = expected + np.sign(more) * np.maximum(np.abs(more) - DISCOUNT * np.sqrt(expected + 1), 0)
-    share = np.log((smoothed + 0.01) / (expected + 0.01))
-    return ClassModels(words, np.append((share[0] - share[1])[:-1], 0))
+    total = seen[0] + seen[1]
+    prior = CORPUS_WEIGHT * total
+    shared = (F.col("toxic") + F.col("ordinary") + prior * F.col("corpus") / max(1, in_corpus)) / (total + prior)
+
+    def share(count: str, size: int) -> Column:
+        expected = size * shared
+        more = F.col(count) - expected
+        smoothed = expected + F.signum(more) * F.greatest(F.abs(more) - DISCOUNT * F.sqrt(expected + 1), F.lit(0.0))
+        return F.log((smoothed + 0.01) / (expected + 0.01))
+
+    return share("toxic", seen[1]) - share("ordinary", seen[0])
 
 
 def texts_with_words(texts: DataFrame) -> DataFrame:
@@ -106,43 +110,28 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000) -> ClassModels | None:
     """Models from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), or None without both classes.
 
-    Of each class, the ``max_documents`` labelled documents with the lowest
-    hash of their id are read: three of four give counts, the fourth sets the
-    curve. The frequencies of the corpus come from all of ``docs``.
+    Three of four labelled documents give counts. Of the others, the
+    ``max_documents`` of each class with the lowest hash of their id set the
+    curve. The frequencies of the corpus come from all of ``docs``. Only words
+    that tell the classes apart leave Spark.
     """
     spark = docs.sparkSession
     by_class = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    chosen = [by_class.filter(F.col("toxic") == c).orderBy(order, "doc_id").limit(max_documents) for c in (0, 1)]
-    chosen = spark.createDataFrame(
-        [tuple(r) for part in chosen for r in part.select("doc_id", "toxic").collect()], "doc_id long, toxic int"
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(4)) == 0
-    counted = texts.filter(~for_curve).select("toxic", "text").distinct()
+    texts = docs.select("doc_id", "text")
+    counted = texts.join(by_class.filter(~for_curve), "doc_id").select("toxic", "text").distinct()
     found = saved(texts_with_words(counted), "labelled-words")
     seen = {r["group"]: r["n"] for r in found.groupBy("group").agg(F.sum("n").alias("n")).collect()}
     if len(seen) < 2:
         return None
     by_group = [F.sum(F.when(F.col("group") == c, F.col("n")).otherwise(0)).alias(name) for c, name in ((1, "toxic"), (0, "ordinary"))]
-    frequent = found.groupBy("word").agg(*by_group).filter(F.col("toxic") + F.col("ordinary") >= DISCOUNT).toPandas()
-    frequent = frequent.iloc[np.argsort(frequent["word"].to_numpy("i8").view(U64))]
-    words = frequent["word"].to_numpy("i8").view(U64)
-    counts = np.zeros((2, len(words) + 1))
-    counts[:, :-1] = frequent[["toxic", "ordinary"]].to_numpy().T
-    counts[:, -1] = np.array([seen[1], seen[0]]) - counts.sum(axis=1)
-
-    in_corpus = texts_with_words(docs.select(F.lit(0).alias("group"), "text")).select("word", "n")
-    known = spark.createDataFrame(pd.DataFrame({"word": words.view("i8"), "known": True}), "word long, known boolean")
-    listed = F.col("known").isNotNull()
-    shared = (
-        in_corpus.join(known, "word", "left").groupBy(listed.alias("listed"), F.when(listed, F.col("word")).otherwise(0).alias("word"))
-        .agg(F.sum("n").alias("n")).toPandas()
-    )
-    corpus, listed = np.zeros(len(words) + 1), shared["listed"].to_numpy(bool)
-    corpus[-1] = shared["n"][~listed].sum()
-    corpus[find(words, shared["word"].to_numpy("i8").view(U64)[listed])] = shared["n"][listed]
-    models = class_models(counts, words, corpus)
+    frequent = found.groupBy("word").agg(*by_group).filter(F.col("toxic") + F.col("ordinary") >= DISCOUNT)
+    corpus = saved(texts_with_words(docs.select(F.lit(0).alias("group"), "text")).select("word", F.col("n").alias("corpus")), "corpus-words")
+    ratio = log_ratio(seen, corpus.agg(F.sum("corpus")).first()[0])
+    telling = frequent.join(corpus, "word").select("word", ratio.alias("ratio")).filter("ratio != 0").toPandas()
+    words = telling["word"].to_numpy("i8").view(U64)
+    order = np.argsort(words)
+    models = ClassModels(words[order], np.append(telling["ratio"].to_numpy("f8")[order], 0))
     fitted = spark.sparkContext.broadcast(models)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +139,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000) -> Class
             evidence = pa.array(fitted.value.evidence(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), evidence], ["toxic", "x"])
 
-    curve = texts.filter(for_curve).select("toxic", "text").mapInArrow(weigh, "toxic int, x double").toPandas()
+    chosen = [by_class.filter(for_curve & (F.col("toxic") == c)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents) for c in (0, 1)]
+    chosen = spark.createDataFrame(
+        [tuple(r) for part in chosen for r in part.select("doc_id", "toxic").collect()], "doc_id long, toxic int"
+    )
+    curve = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(weigh, "toxic int, x double").toPandas()
     if curve["toxic"].nunique() == 2:
         models.slope, models.level = fit_curve(curve["x"].to_numpy(), curve["toxic"].to_numpy())
     return models

@@ -375,3 +375,13 @@ def test_toxicity_on_held_out_documents(spark, docs, no_docs):
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
     assert drop_toxic(docs, labels.limit(0)).count() == docs.count()
     assert score_toxicity(no_docs, labels).count() == 0
+
+
+def test_toxicity_learns_from_all_labelled_documents(spark):
+    # Every fourth text gets one of 20 made-up rude words, so few texts hold the same one.
+    texts = [x + f" blorgh{i // 4 % 20}" * (3 + len(x.split()) // 10) if i % 4 == 0 else x for i, x in enumerate(invented(3000, 11))]
+    many = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(3000)], "doc_id long, toxic int")
+    found = score_toxicity(many, labels, threshold=0.5, max_documents=40).toPandas()
+    unseen = found[found.held_out]
+    assert (unseen.predicted == (unseen.doc_id % 4 == 0)).mean() > 0.95
