@@ -15,7 +15,6 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -132,18 +131,24 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty the emptiest bins into other underfull ones while the sum of squared fills rises.
 
     A step moves one item out of the emptiest bin, or exchanges one or two of
-    its items for a shorter one elsewhere. It ends when the bins are as few as
-    the total length needs, or no step is left.
+    its items for a shorter one elsewhere. A bin without a step waits until the
+    others have none either, then all are tried again. It ends when the bins are
+    as few as the total length needs, or no step is left.
     """
     bins, least = bins.copy(), ceil(lengths.sum() / capacity)
     fill = np.bincount(bins, lengths, minlength=len(bins) and bins.max() + 1).astype("i8")
-    stuck = np.zeros(len(fill), bool)
+    stuck, changed = np.zeros(len(fill), bool), False
     while np.count_nonzero(fill) > least:
         open_bins = np.flatnonzero((fill > 0) & ~stuck)
         if not len(open_bins):
-            break
+            if not changed:
+                break
+            stuck[:], changed = False, False
+            continue
         source = open_bins[np.argmin(fill[open_bins])]
-        if not _step(lengths, bins, fill, source, capacity):
+        if _step(lengths, bins, fill, source, capacity):
+            changed = True
+        else:
             stuck[source] = True
     return np.unique(bins, return_inverse=True)[1] if len(bins) else bins
 
@@ -163,13 +168,24 @@ def _step(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int,
             fill[source] -= lengths[item]
             return True
     others = np.flatnonzero(np.isin(bins, targets))
-    for given in [(item,) for item in own] + list(combinations(own[:64], 2)):
-        gain = lengths[list(given)].sum() - lengths[others]
-        gain[gain > room[bins[others]]] = 0
-        if len(gain) and gain.max() > 0:
-            taken = others[np.argmax(gain)]
-            target, more = bins[taken], gain.max()
-            bins[list(given)], bins[taken] = target, source
+    if not len(others):
+        return False
+    # Items of equal length are alike, and a bin holds few different lengths.
+    kinds, first, count = np.unique(lengths[own], return_index=True, return_counts=True)
+    a, b = np.triu_indices(len(kinds))
+    twice = (a < b) | (count[a] > 1)
+    a, b = a[twice], b[twice]
+    pairs = np.column_stack([own[first[a]], own[first[b] + (a == b)]])
+    for given in (own[first][:, None], pairs):
+        total = lengths[given].sum(axis=1)
+        order = np.argsort(total, kind="stable")
+        most = np.searchsorted(total[order], lengths[others] + room[bins[others]], "right") - 1
+        gain = np.where(most >= 0, total[order][most] - lengths[others], 0) if len(total) else np.zeros(1)
+        if gain.max() > 0:
+            best = np.argmax(gain)
+            taken, more = others[best], gain[best]
+            target = bins[taken]
+            bins[given[order[most[best]]]], bins[taken] = target, source
             fill[target] += more
             fill[source] -= more
             return True

@@ -20,7 +20,7 @@ from snapdiff.llm.line_dedup import drop_frequent_lines
 from snapdiff.llm.mixing import draw_mixture, mix_documents
 from snapdiff.llm.near_dedup import Shingles, drop_near_duplicates, near_duplicates, of_equal_length
 from snapdiff.llm.neighbours import nearest_neighbours
-from snapdiff.llm.packing import best_fit, improve, pack_documents
+from snapdiff.llm.packing import _step, best_fit, improve, pack_documents
 from snapdiff.llm.passages import drop_repeated_passages, multikey_quicksort
 from snapdiff.llm.pseudonyms import Pseudonyms, check_digit, pseudonymise
 from snapdiff.llm.sharding import best_fit_decreasing, shard_documents, with_shards
@@ -209,6 +209,21 @@ def test_local_search_empties_bins():
     assert np.bincount(packed, many).max() <= 100 and packed.max() < best_fit(many, 100).max() + 1
 
 
+def test_local_search_tries_all_pairs_and_ends_without_a_step_left():
+    lengths = np.array([10] * 64 + [3, 3, 5, 700])
+    bins = np.array([0] * 66 + [1, 1])
+    fill = np.bincount(bins, lengths).astype("i8")
+    assert _step(lengths, bins, fill, 0, 706) and fill.tolist() == [645, 706]
+    assert np.bincount(bins, lengths).tolist() == [645, 706]
+    for seed in range(60):
+        lengths = np.random.default_rng(seed).integers(15, 70, 60)
+        bins = improve(lengths, best_fit(lengths, 100), 100)
+        fill = np.bincount(bins, lengths).astype("i8")
+        assert fill.max() <= 100
+        if len(fill) > -(-lengths.sum() // 100):
+            assert not any(_step(lengths, bins.copy(), fill.copy(), source, 100) for source in range(len(fill)))
+
+
 def test_shards(docs, no_docs, rows):
     found = shard_documents(docs, 4).collect()
     assert Counter((r.doc_id, r["size"], r.text_crc32) for r in found) == Counter(
@@ -223,21 +238,6 @@ def test_shards(docs, no_docs, rows):
     assert shard_documents(no_docs).count() == 0
 
 
-def test_best_fit_decreasing_takes_the_tightest_bin():
-    assert best_fit_decreasing([3, 7, 5, 5, 12], 10) == [1, 1, 2, 2, 0]
-    sizes = np.random.default_rng(1).integers(1, 60, 3000)
-    bins = best_fit_decreasing(sizes.tolist(), 100)
-    assert np.bincount(bins, sizes).max() <= 100 and max(bins) + 1 <= 1.02 * sizes.sum() / 100 + 1
-
-
-def test_mixture_meets_its_shares(spark, docs, no_docs):
-    texts = invented(3000, 5)
-    many = spark.createDataFrame([(i, x, "en" if i % 5 else "de", "s") for i, x in enumerate(texts)], "doc_id long, text string, lang string, source string")
-    shares = {"lang": {"en": 0.6, "de": 0.4}}
-    found = mix_documents(many, keep=0.4, shares=shares, topics=2).toPandas()
-    kept = found[found.kept]
-    assert abs(kept.n_tokens.sum() / found.n_tokens.sum() - 0.4) < 0.04
-    assert abs(kept[kept.lang == "de"].n_tokens.sum() / kept.n_tokens.sum() - 0.4) < 0.05
 def test_rows_of_a_cut_group_meet_only_their_own_part(spark):
     rows = spark.createDataFrame([(i, 5, 1, 1) for i in range(300)] + [(300, 7, 2, 2)], "doc_id long, size long, text_crc32 long, text_key long")
     where = spark.createDataFrame(
@@ -258,6 +258,21 @@ def test_copies_beyond_a_shard_are_cut_evenly(spark):
     assert found.groupby("shard")["size"].sum().max() < 1.1 * found["size"].sum() / 4
 
 
+def test_best_fit_decreasing_takes_the_tightest_bin():
+    assert best_fit_decreasing([3, 7, 5, 5, 12], 10) == [1, 1, 2, 2, 0]
+    sizes = np.random.default_rng(1).integers(1, 60, 3000)
+    bins = best_fit_decreasing(sizes.tolist(), 100)
+    assert np.bincount(bins, sizes).max() <= 100 and max(bins) + 1 <= 1.02 * sizes.sum() / 100 + 1
+
+
+def test_mixture_meets_its_shares(spark, docs, no_docs):
+    texts = invented(3000, 5)
+    many = spark.createDataFrame([(i, x, "en" if i % 5 else "de", "s") for i, x in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    shares = {"lang": {"en": 0.6, "de": 0.4}}
+    found = mix_documents(many, keep=0.4, shares=shares, topics=2).toPandas()
+    kept = found[found.kept]
+    assert abs(kept.n_tokens.sum() / found.n_tokens.sum() - 0.4) < 0.04
+    assert abs(kept[kept.lang == "de"].n_tokens.sum() / kept.n_tokens.sum() - 0.4) < 0.05
     assert draw_mixture(docs, keep=1.0).columns == docs.columns
     assert draw_mixture(docs, keep=1.0).count() == docs.count()
     assert mix_documents(no_docs).count() == 0
