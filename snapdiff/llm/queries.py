@@ -7,6 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.llm.alignment import align_tokens
 from snapdiff.llm.exact_dedup import exact_duplicates
 from snapdiff.llm.line_dedup import drop_frequent_lines
 from snapdiff.llm.mixing import mix_documents
@@ -14,7 +15,9 @@ from snapdiff.llm.near_dedup import near_duplicates
 from snapdiff.llm.neighbours import nearest_neighbours
 from snapdiff.llm.packing import pack_documents
 from snapdiff.llm.passages import drop_repeated_passages
+from snapdiff.llm.perplexity import quality_rules
 from snapdiff.llm.pseudonyms import pseudonymise
+from snapdiff.llm.resampling import importance_ranks
 from snapdiff.llm.sharding import shard_documents
 from snapdiff.llm.toxicity import score_toxicity
 
@@ -84,3 +87,21 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_repeated_passages(documents(spark, sf_dir), length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def readable_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality figures of each document, and whether it reads like others in its language."""
+    return quality_rules(documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "perplexity"
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and a digest of the groups they form."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align_tokens(documents(spark, sf_dir)).withColumn("groups_sha256", digest).drop("groups")
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How like the benchmark's texts each document is, and the rank of the tenth that is drawn for it."""
+    return importance_ranks(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 U64 = np.uint64
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 #: Bytes that separate words: white space alone, or every ASCII byte that is no letter or digit.
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SIGNS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -44,16 +45,18 @@ def parts(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, pa.Array
         first = end
 
 
-def hashed_words(column: pa.Array, separators: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(
+    column: pa.Array, separators: np.ndarray = WHITE, letters: np.ndarray = LOWER
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, and where each text's words start (with the end of the last).
 
-    A-Z count as a-z. A null text has no words.
+    A-Z count as a-z unless ``letters`` is ``AS_WRITTEN``. A null text has no words.
     """
     texts = pc.fill_null(column.cast(pa.large_binary()), b"")
     ended = pc.binary_join_element_wise(texts, pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
     _, offsets, data = ended.buffers()
     offsets = np.frombuffer(offsets, "i8")[ended.offset:ended.offset + len(ended) + 1]
-    data = LOWER[np.frombuffer(data, "u1")[offsets[0]:offsets[-1]]]
+    data = letters[np.frombuffer(data, "u1")[offsets[0]:offsets[-1]]]
     inside = np.zeros(len(data) + 1, "i1")
     inside[1:] = ~separators[data]
     edges = np.flatnonzero(np.diff(inside))
