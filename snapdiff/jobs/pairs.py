@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.jobs.tables import read_table
 from snapdiff.operators.columns import check_schema_frames, check_schemas, column_alignment, kept_positions
+from snapdiff.operators.mapping import column_mapping
 from snapdiff.plans.verdict import compare_pair, summary_frame
 
 # Each pair with its key and exclusions: (name, tables, keys, excluded names).
@@ -48,6 +51,14 @@ def column_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_alignment(spark, pairs)
 
 
+def infer_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of each snapshot pair hold the same data, judged by their values instead of their names."""
+    return reduce(DataFrame.unionByName, [
+        column_mapping(*_pair(spark, tables_dir, table)).select(F.lit(name).alias("dataset"), "*")
+        for name, table, _, _ in PAIR_SETTINGS
+    ])
+
+
 def compare_snapshot_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict per snapshot pair with its own key and exclusions; the pairs are compared concurrently."""
 

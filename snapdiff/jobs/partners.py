@@ -14,6 +14,8 @@ from snapdiff.functions.comparable import comparable_form, same_value
 from snapdiff.jobs.tables import keyed_diff_sql, read_table
 from snapdiff.operators import stats
 from snapdiff.operators.diff import diff, prepare
+from snapdiff.operators.keys import minimal_keys
+from snapdiff.operators.link import Field, link_records, text_words
 
 PARTNER_KEYS = ("partner_code", "market")
 PARTNER_VALUES = ("legal_name", "tier", "credit_limit", "opened_on", "contacts", "address", "updated_at")
@@ -35,6 +37,33 @@ def partners_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diff(left, right, PARTNER_KEYS)
 
 
+def partners_minimal_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that tells all partner rows apart in both snapshots."""
+    return minimal_keys(partners_pair(spark, tables_dir))
+
+
+def partners_link_without_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which old partner is which new one, by name, address and contacts alone.
+
+    For a new system that issues codes of its own: one row per linked pair, with
+    the code and market that either side uses and how well the two agree.
+    """
+    left, right = partners_pair(spark, tables_dir)
+    contacts = F.array_distinct(F.transform(F.filter("contacts", lambda c: c.isNotNull()), F.lower))
+    address = F.concat_ws(" ", "address.street", "address.city", "address.postcode")
+    fields = [
+        Field("name", text_words(F.col("legal_name")), 2.0), Field("address", text_words(address), 1.0),
+        Field("contacts", contacts, 1.0),
+    ]
+    name = F.concat_ws(" ", F.array_sort(text_words(F.col("legal_name"))))
+    street = F.lower(F.concat(F.col("address.street"), F.lit(" "), F.col("address.postcode")))
+    found = link_records(left, right, ["partner_code", "market"], fields, [contacts, F.array(name), F.array(street)])
+    return found.select(
+        F.col("left_id.partner_code").alias("left_code"), F.col("left_id.market").alias("left_market"),
+        F.col("right_id.partner_code").alias("right_code"), F.col("right_id.market").alias("right_market"), "score",
+    )
+
+
 def partners_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner diff rows per change label."""
     left, right = partners_pair(spark, tables_dir)
