@@ -32,6 +32,7 @@ from snapdiff.functions.comparable import (
 )
 from snapdiff.operators.columns import SchemaCheck, check_schemas, kept_positions
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
+from snapdiff.session import saved
 
 LEFT_TAG = 1
 RIGHT_TAG = 2
@@ -376,6 +377,17 @@ def _salted_key_match(cmp: Comparison, rows: DataFrame, hot_pairs: int) -> DataF
     return side_by_side(cmp, joined, classify_changes(joined, cmp.options), changed_slots(cmp, joined))
 
 
+def first_keys(cmp: Comparison, rows: DataFrame, n: int) -> DataFrame:
+    """The one-sided rows of the ``n`` smallest keys, nulls first."""
+    keys = [f"c{i}" for i in cmp.key_positions]
+    smallest = rows.select(*[F.col(k).alias(f"k{k}") for k in keys]).distinct()
+    smallest = smallest.orderBy(*[F.col(f"k{k}").asc_nulls_first() for k in keys]).limit(n)
+    same = F.lit(True)
+    for k in keys:
+        same = same & rows[k].eqNullSafe(smallest[f"k{k}"])
+    return rows.join(smallest, same, "left_semi")
+
+
 def diff(
     left: DataFrame,
     right: DataFrame,
@@ -384,10 +396,10 @@ def diff(
     exclude: Sequence[str] = (),
     exclude_patterns: Sequence[str] = (),
     options: DiffOptions = DEFAULT_OPTIONS,
-    strategy: str = "salted",
+    strategy: str = "stored",
     membership_method: str = "exact",
 ) -> DataFrame:
-    """Lazy diff table of ``left`` against ``right``.
+    """Diff table of ``left`` against ``right``.
 
     Columns: the label, the changed-columns slots, the keys in the caller's
     order, then ``left_x``/``right_x`` per value column in left schema order.
@@ -395,12 +407,27 @@ def diff(
     deletes occur and the compared columns appear under their own names.
     Raises :class:`SchemaMismatch` if the schemas break a rule.
 
-    ``strategy`` picks the key match (see :func:`diff_from_unmatched`);
+    ``strategy="stored"`` (default) compares the rows at once and stores those
+    found on one side only in the checkpoint folder. The table returned reads
+    that store, so it costs the same however often it is used, and salts are
+    added only if some key needs them. The other strategies leave everything to
+    the first use of the table (see :func:`diff_from_unmatched`);
     ``membership_method`` picks how common rows are cancelled (see
     :func:`unmatched`).
     """
     cmp = prepare(left, right, keys, exclude=exclude, exclude_patterns=exclude_patterns, options=options)
-    return diff_from_unmatched(cmp, unmatched(cmp, membership_method), strategy)
+    rows = unmatched(cmp, membership_method)
+    if strategy == "stored" and (cmp.keyless or not _storable(rows)):
+        strategy = "salted"
+    if strategy == "stored":
+        rows = saved(rows, "one-sided-rows")
+        strategy = "full_outer" if hot_keys(cmp, rows, HOT_KEY_PAIRS).isEmpty() else "salted"
+    return diff_from_unmatched(cmp, rows, strategy)
+
+
+def _storable(rows: DataFrame) -> bool:
+    """Whether Parquet can hold every column."""
+    return not any(kind in rows.schema.simpleString() for kind in ("void", "interval", "variant"))
 
 
 def row_membership(

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators.diff import HOT_KEY_PAIRS, SchemaMismatch, diff_from_unmatched, prepare, unmatched
+from snapdiff.operators.diff import HOT_KEY_PAIRS, SchemaMismatch, diff_from_unmatched, first_keys, prepare, unmatched
 from snapdiff.operators.stats import comparison_counts
 from snapdiff.options import DEFAULT_OPTIONS, DiffOptions
 from snapdiff.sources.sinks import write_diff_sample
@@ -135,7 +135,9 @@ def compare_pair(
                 return Verdict(name, EQUAL, True, lc, rc, 0)
             written = None
             if sample_path is not None:
-                d = diff_from_unmatched(cmp, rows, hot_pairs=hot_key_pairs)
+                # Each key gives a diff row at least, so the sample lies within its first keys.
+                few = rows if cmp.keyless or sample_size is None else first_keys(cmp, rows, sample_size)
+                d = diff_from_unmatched(cmp, few, hot_pairs=hot_key_pairs)
                 write_diff_sample(d, sample_path, cmp.keys, sample_size, sample_mode, options)
                 written = sample_path
             return Verdict(name, DIFFERENT, False, lc, rc, dc, sample_path=written)

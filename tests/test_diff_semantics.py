@@ -352,7 +352,7 @@ def test_diff_reads_only_compared_columns(spark, tmp_path):
     path = str(tmp_path / "wide")
     spark.createDataFrame([("a", "1", "big")], "k string, v string, blob string").write.parquet(path)
     t = spark.read.parquet(path)
-    plan = diff(t, t, ["k"], exclude=["blob"])._jdf.queryExecution().executedPlan().toString()
+    plan = diff(t, t, ["k"], exclude=["blob"], strategy="salted")._jdf.queryExecution().executedPlan().toString()
     assert "blob" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
@@ -382,7 +382,7 @@ def test_fingerprint_membership_shuffles_only_hashes(spark, tmp_path):
     path = str(tmp_path / "wide")
     spark.createDataFrame([("a", "1", "long text " * 50)], "k string, v string, memo string").write.parquet(path)
     t = spark.read.parquet(path)
-    plan = diff(t, t, ["k"], membership_method="fingerprint")._jdf.queryExecution().executedPlan().toString()
+    plan = diff(t, t, ["k"], membership_method="fingerprint", strategy="salted")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_h1" in plan
 
 
@@ -391,3 +391,26 @@ def test_single_names_may_be_plain_strings(spark):
     right = spark.createDataFrame([("a", "2", "y")], "k string, v string, load_ts string")
     d = diff(left, right, "k", exclude="load_ts")
     assert d.columns == ["diff_type", "changed_columns", "k", "left_v", "right_v"]
+
+
+def test_stored_diff_equals_the_lazy_ones(spark):
+    a, b = _random_table(spark, 31), _random_table(spark, 32)
+    base = rows(diff(a, b, ["k"], strategy="full_outer"))
+    stored = diff(a, b, ["k"])
+    assert rows(stored) == base and rows(diff(a, b, ["k"], strategy="salted")) == base
+    assert stored.exceptAll(diff(a, b, ["k"])).count() == 0
+    void = a.withColumn("nothing", F.lit(None))
+    assert rows(diff(void, void.limit(0), ["k"]).drop("left_nothing", "right_nothing")) == rows(diff(a, a.limit(0), ["k"]))
+
+
+def test_a_sample_matches_only_its_first_keys(spark):
+    from snapdiff.operators.diff import diff_from_unmatched, first_keys, prepare, unmatched
+    from snapdiff.sources.sinks import sample_diff
+
+    left = spark.range(500).selectExpr("if(id = 7, null, cast(id as string)) as k", "cast(id % 5 as string) as v")
+    right = left.withColumn("v", F.concat("v", F.lit("!"))).unionByName(left.limit(40).withColumn("v", F.lit("more")))
+    cmp = prepare(left, right, ["k"])
+    few = first_keys(cmp, unmatched(cmp), 20)
+    assert few.select("c0").distinct().count() == 20
+    got = sample_diff(diff_from_unmatched(cmp, few), ["k"], 20).collect()
+    assert got == sample_diff(diff(left, right, ["k"]), ["k"], 20).collect() and got[0]["k"] is None
