@@ -119,7 +119,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000) -> Class
     by_class = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(4)) == 0
     texts = docs.select("doc_id", "text")
-    counted = texts.join(by_class.filter(~for_curve), "doc_id").select("toxic", "text").distinct()
+    # Copies go while rows are only hashes. Labels grow with the corpus, so texts and labels meet by shuffling at every size.
+    prints = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit("second"), "text").alias("b")]
+    once = docs.select("doc_id", *prints).join(by_class.filter(~for_curve).hint("merge"), "doc_id")
+    once = once.groupBy("toxic", "a", "b").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
+    counted = texts.join(once.hint("merge"), "doc_id").groupBy("doc_id", "toxic").agg(F.first("text").alias("text")).select("toxic", "text")
     found = saved(texts_with_words(counted), "labelled-words")
     seen = {r["group"]: r["n"] for r in found.groupBy("group").agg(F.sum("n").alias("n")).collect()}
     if len(seen) < 2:
