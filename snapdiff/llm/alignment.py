@@ -41,8 +41,8 @@ CHUNK = re.compile(r"[ \n]\s*\S+(?:[^\S \n]\s*\S+)*")
 #: How byte-level tokenizers cut a text before merging bytes.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_SPACE = "▁"
-#: Chunks of about so many characters are remembered by a task at once.
-MOST_CACHED = 12_000_000
+#: A task remembers so many chunks, of so many characters together, before it starts anew.
+MOST_CHUNKS, MOST_LETTERS = 1_000_000, 20_000_000
 SLICE = 4_096
 FAN_IN = 64
 
@@ -128,22 +128,38 @@ class Vocabularies:
 class Chunks(dict):
     """Numbers of the chunks met so far, with what aligning each of them gave.
 
-    ``valid`` tells whether both tokenizers give back the chunk's bytes. The
-    links of chunk i are ``links[first[i]:first[i + 1]]``, as numbers of the
-    perfect hash.
+    A new chunk gets its number at once and is aligned with the other new ones
+    of its batch. ``figures`` has a row for each chunk: whether both tokenizers
+    give back its bytes, then its tokens of either kind and its links. With
+    ``pairs``, the corpus's count of each pair and whether it is the highest of
+    its second token, the sums of both follow, and ``groups`` holds the ids.
     """
 
     def __init__(self, vocabularies: Vocabularies, places: PerfectHash):
-        self.vocabularies, self.places = vocabularies, places
+        self.vocabularies, self.places, self.pairs = vocabularies, places, None
         self.a_text = [[f"{i}{end}" for i in range(len(vocabularies.a_bytes))] for end in ",|"]
         self.b_text = [[f"{i}{end}" for i in range(len(vocabularies.b_bytes))] for end in ",;"]
         self.forget()
 
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = number = len(self)
+        self.new.append(chunk)
+        self.size += len(chunk)
+        return number
+
     def forget(self) -> None:
         self.clear()
-        self.size, self.groups = 0, []
-        self.valid, self.n_a, self.n_b = np.empty(0, bool), np.empty(0, "i8"), np.empty(0, "i8")
-        self.links, self.first = np.empty(0, "i8"), np.zeros(1, "i8")
+        self.size, self.new, self.groups = 0, [], []
+        self.figures, self.links, self.owners = np.zeros((1 << 16, 6), "i8"), [], []
+
+    def full(self) -> bool:
+        return len(self) > MOST_CHUNKS or self.size > MOST_LETTERS
+
+    def look_up(self, pairs: tuple[np.ndarray, np.ndarray] | None) -> None:
+        """From now on sum these figures of pairs; what was learnt with others is forgotten."""
+        if pairs is not self.pairs:
+            self.pairs = pairs
+            self.forget()
 
     def split(self, text: str) -> list[str]:
         text = f" {text}"
@@ -154,15 +170,28 @@ class Chunks(dict):
         chunks[-1] += text[len(body):]
         return chunks
 
-    def learn(self, chunks: list[str]) -> None:
-        known = self.vocabularies
+    def learn(self) -> None:
+        known, chunks, self.new = self.vocabularies, self.new, []
+        before = len(self) - len(chunks)
+        while len(self.figures) < len(self):
+            self.figures = np.concatenate([self.figures, np.zeros_like(self.figures)])
         a, b, n_a, n_b = known.encode(chunks)
         a_ends, b_ends = np.cumsum(known.a_lengths[a]), np.cumsum(known.b_lengths[b])
         _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         links = self.places.find(a[a_last].astype(U64) << U64(32) | b[b_last].astype(U64))
         if (links < 0).any():
             raise ValueError("two tokens end together although neither ends with the other")
-        chunk_of = np.searchsorted(np.cumsum(n_a), a_last, "right")
+        owners = np.searchsorted(np.cumsum(n_a), a_last, "right")
+        own = self.figures[before:len(self)]
+        own[:, 0], own[:, 1], own[:, 2], own[:, 3] = n_a > 0, n_a, n_b, np.bincount(owners, minlength=len(chunks))
+        if self.pairs is None:
+            self.links.append(links)
+            self.owners.append(owners + before)
+            return
+        for column, values in zip((4, 5), self.pairs):
+            total = np.append(0, np.cumsum(values[links]))
+            last = np.cumsum(own[:, 3])
+            own[:, column] = total[last] - total[last - own[:, 3]]
         # Tokens in the order of their groups, the first tokenizer's before the second's.
         a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
@@ -173,30 +202,29 @@ class Chunks(dict):
         shown = [shown[i] for i in order.tolist()]
         stops = np.cumsum(n_a + n_b).tolist()
         self.groups += ["".join(shown[i:j]) for i, j in zip([0, *stops], stops)]
-        self.update(zip(chunks, range(len(self), len(self) + len(chunks))))
-        self.size += sum(map(len, chunks)) + 8 * len(chunks)
-        self.valid, self.links = np.append(self.valid, n_a > 0), np.append(self.links, links)
-        self.n_a, self.n_b = np.append(self.n_a, n_a), np.append(self.n_b, n_b)
-        counts = np.bincount(chunk_of, minlength=len(chunks))
-        self.first = np.append(self.first, self.first[-1] + np.cumsum(counts))
 
     def numbered(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The chunks of all texts, by number, and how many each text has: none if its bytes don't come back."""
         split = [self.split(text) if text else [] for text in texts]
-        new = set(chain.from_iterable(split)).difference(self)
-        if new:
-            self.learn(list(new))
         sizes = np.fromiter(map(len, split), "i8", len(split))
         chunks = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), "i8", sizes.sum())
+        if self.new:
+            self.learn()
+        valid = self.figures[chunks, 0] == 1
+        if valid.all():
+            return chunks, sizes
         text = np.repeat(np.arange(len(texts)), sizes)
         broken = np.zeros(len(texts), bool)
-        broken[text[~self.valid[chunks]]] = True
+        broken[text[~valid]] = True
         return chunks[~broken[text]], np.where(broken, 0, sizes)
 
-    def count(self, chunks: np.ndarray, into: np.ndarray) -> None:
-        """Add the links of ``chunks`` to the vector ``into``."""
-        times = np.bincount(chunks, minlength=len(self))
-        into += np.bincount(self.links, np.repeat(times, np.diff(self.first)), len(into)).astype("i8")
+    def linked(self, times: np.ndarray) -> np.ndarray:
+        """How often each pair is linked in ``times[i]`` copies of each chunk i."""
+        if not self.links:
+            return np.zeros(len(self.places), "i8")
+        self.links, self.owners = ([np.concatenate(x)] for x in (self.links, self.owners))
+        times = np.append(times, np.zeros(max(0, len(self) - len(times)), "i8"))
+        return np.bincount(self.links[0], times[self.owners[0]], len(self.places)).astype("i8")
 
 
 @lru_cache(maxsize=1)
@@ -239,12 +267,19 @@ def count_links(docs: DataFrame, tokenizers: Broadcast, fan_in: int = FAN_IN) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = loaded(*tokenizers.value)
+        chunks.look_up(None)
         vector = np.zeros(-(-len(chunks.places) // SLICE) * SLICE, "i8")
+        times = np.zeros(0, "i8")
         for batch in batches:
             for _, column in parts(batch.column(0)):
-                chunks.count(chunks.numbered(column.to_pylist())[0], vector)
-                if chunks.size > MOST_CACHED:
+                more = np.bincount(chunks.numbered(column.to_pylist())[0], minlength=len(chunks))
+                more[:len(times)] += times
+                times = more
+                if chunks.full():
+                    vector[:len(chunks.places)] += chunks.linked(times)
                     chunks.forget()
+                    times = times[:0]
+        vector[:len(chunks.places)] += chunks.linked(times)
         slices = vector.reshape(-1, SLICE)
         held = np.flatnonzero(slices.any(axis=1))
         source = np.full(len(held), TaskContext.get().partitionId(), "i8")
@@ -289,32 +324,25 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     second = (keys & U64(0xFFFFFFFF)).astype("i8")
     highest = np.zeros(int(second.max(initial=0)) + 1, "i8")
     np.maximum.at(highest, second, counts)
-    corpus = docs.sparkSession.sparkContext.broadcast((counts, counts == highest[second]))
+    corpus = docs.sparkSession.sparkContext.broadcast(((counts == highest[second]).astype("i8"), counts))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, (linked, best) = loaded(*tokenizers.value), corpus.value
+        chunks = loaded(*tokenizers.value)
+        chunks.look_up(corpus.value)
         for batch in batches:
             for start, column in parts(batch.column(1)):
                 found, sizes = chunks.numbered(column.to_pylist())
                 stops = np.cumsum(sizes)
-
-                def per_text(of_chunk: np.ndarray) -> pa.Array:
-                    total = np.append(0, np.cumsum(of_chunk[found]))
-                    return pa.array(total[stops] - total[stops - sizes])
-
-                def of_links(values: np.ndarray) -> np.ndarray:
-                    total = np.append(0, np.cumsum(values[chunks.links]))
-                    return total[chunks.first[1:]] - total[chunks.first[:-1]]
-
-                n_links = per_text(np.diff(chunks.first))
+                total = np.concatenate([np.zeros((1, 5), "i8"), np.cumsum(chunks.figures[found, 1:], axis=0)])
+                n_a, n_b, n_links, n_best, count_sum = map(pa.array, (total[stops] - total[stops - sizes]).T.copy())
                 shown = [chunks.groups[i] for i in found.tolist()]
                 groups = ["".join(shown[i:j])[:-1] for i, j in zip((stops - sizes).tolist(), stops.tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, len(column)), per_text(chunks.n_a), per_text(chunks.n_b), n_links, n_links,
-                    per_text(of_links(best.astype("i8"))), per_text(of_links(linked)), pa.array(groups, pa.string()),
+                    batch.column(0).slice(start, len(column)), n_a, n_b, n_links, n_links, n_best, count_sum,
+                    pa.array(groups, pa.string()),
                 ], names)
-                if chunks.size > MOST_CACHED:
+                if chunks.full():
                     chunks.forget()
 
     schema = ", ".join(f"{name} long" for name in names[:-1]) + ", groups string"
