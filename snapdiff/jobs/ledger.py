@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from snapdiff.jobs.tables import keyed_diff_sql, read_table
 from snapdiff.operators import approx, stats
 from snapdiff.operators.bisect import bisect_differences
+from snapdiff.operators.causes import consistent_recodings, difference_drivers
 from snapdiff.operators.columns import exclude_columns, exclusion_report
 from snapdiff.operators.diff import diff, multiset_diff, prepare, row_membership
 from snapdiff.options import DiffOptions
@@ -276,6 +277,17 @@ def ledger_sampled_diff_estimate(spark: SparkSession, tables_dir: str, fraction:
     return approx.sampled_diff_estimate(left, right, LEDGER_KEYS, fraction, exclude=LEDGER_EXCLUDED)
 
 
+def ledger_difference_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What old entries without an equal new one have in common: their share by currency, status and channel."""
+    attributes = {"currency": F.col("currency"), "status": F.col("status"), "channel": F.col("origin.channel")}
+    return difference_drivers(ledger_comparison(spark, tables_dir), attributes)
+
+
+def ledger_consistent_recodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currencies, statuses and memos that the new system always rewrites in the same way."""
+    return consistent_recodings(ledger_comparison(spark, tables_dir), ["currency", "status", "memo"])
+
+
 def ledger_bisect_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose rows differ, found by narrowing fingerprint comparisons round by round."""
     return bisect_differences(ledger_comparison(spark, tables_dir))
@@ -505,3 +517,29 @@ SELECT side, position, column_name,
        OR regexp_full_match(column_name, '.*_by') AS excluded
 FROM cols
 """
+
+LEDGER_DIFFERENCE_DRIVERS_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ({LEDGER_OLD_COMPARED_SQL})),
+     gone AS (SELECT * FROM l EXCEPT SELECT * FROM ({LEDGER_NEW_COMPARED_SQL})),
+     rows AS (SELECT currency, status, origin.channel AS channel, 0 AS u FROM l
+              UNION ALL SELECT currency, status, origin.channel, 1 FROM gone)
+SELECT concat_ws('::', CASE WHEN grouping(currency) = 0 THEN 'currency' END,
+                 CASE WHEN grouping(status) = 0 THEN 'status' END, CASE WHEN grouping(channel) = 0 THEN 'channel' END) AS attributes,
+       currency, status, channel, count(*) FILTER (u = 0) AS rows, count(*) FILTER (u = 1) AS unmatched_rows,
+       count(*) FILTER (u = 1) / count(*) FILTER (u = 0) AS unmatched_share
+FROM rows GROUP BY CUBE (currency, status, channel)
+"""
+
+LEDGER_CONSISTENT_RECODINGS_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ({LEDGER_OLD_COMPARED_SQL})), r AS (SELECT DISTINCT * FROM ({LEDGER_NEW_COMPARED_SQL})),
+     l1 AS (SELECT * FROM l QUALIFY count(*) OVER (PARTITION BY account_id, entry_no) = 1),
+     r1 AS (SELECT * FROM r QUALIFY count(*) OVER (PARTITION BY account_id, entry_no) = 1),
+     pairs AS (SELECT l1.currency AS lc, r1.currency AS rc, l1.status AS ls, r1.status AS rs, l1.memo AS lm, r1.memo AS rm
+               FROM l1 JOIN r1 ON l1.account_id IS NOT DISTINCT FROM r1.account_id AND l1.entry_no IS NOT DISTINCT FROM r1.entry_no),
+     v AS (SELECT 'currency' AS column_name, lc AS left_value, rc AS right_value FROM pairs
+           UNION ALL SELECT 'status', ls, rs FROM pairs UNION ALL SELECT 'memo', lm, rm FROM pairs)
+SELECT column_name, left_value, any_value(right_value) AS right_value, count(*) AS keys
+FROM v GROUP BY column_name, left_value
+HAVING count(*) >= 2 AND count(DISTINCT right_value) + max(CASE WHEN right_value IS NULL THEN 1 ELSE 0 END) = 1
+   AND any_value(right_value) IS DISTINCT FROM left_value
+"""

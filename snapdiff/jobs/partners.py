@@ -6,6 +6,8 @@ values include doubles with NaN and signed zeros, arrays and structs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,10 @@ from snapdiff.functions.comparable import comparable_form, same_value
 from snapdiff.jobs.tables import keyed_diff_sql, read_table
 from snapdiff.operators import stats
 from snapdiff.operators.diff import diff, prepare
+from snapdiff.operators.history import load_snapshot, read_history
 from snapdiff.operators.keys import minimal_keys
 from snapdiff.operators.link import Field, link_records, text_words
+from snapdiff.session import scratch_path
 
 PARTNER_KEYS = ("partner_code", "market")
 PARTNER_VALUES = ("legal_name", "tier", "credit_limit", "opened_on", "contacts", "address", "updated_at")
@@ -64,6 +68,14 @@ def partners_link_without_codes(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def partners_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both partner snapshots loaded into a new history table: each version of a row with its validity."""
+    table = scratch_path(spark, "partners-history")
+    for snapshot, day in zip(partners_pair(spark, tables_dir), (date(2026, 7, 1), date(2026, 7, 2))):
+        load_snapshot(spark, table, snapshot, day)
+    return read_history(spark, table)
+
+
 def partners_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner diff rows per change label."""
     left, right = partners_pair(spark, tables_dir)
@@ -243,3 +255,16 @@ SELECT partner_code, market,
        list_filter(o, lambda x, i: list_position(o, x) = i AND NOT list_contains(n, x)) AS removed
 FROM c
 """
+
+_PARTNER_COLUMNS = ", ".join((*PARTNER_KEYS, *PARTNER_VALUES))
+
+PARTNERS_HISTORY_SQL = f"""
+SELECT {_PARTNER_COLUMNS}, DATE '2026-07-01' AS valid_from, DATE '2026-07-02' AS valid_to
+FROM (SELECT {_PARTNER_COLUMNS} FROM partners_old EXCEPT SELECT {_PARTNER_COLUMNS} FROM partners_new)
+UNION ALL
+SELECT {_PARTNER_COLUMNS}, DATE '2026-07-01', NULL
+FROM (SELECT {_PARTNER_COLUMNS} FROM partners_old INTERSECT SELECT {_PARTNER_COLUMNS} FROM partners_new)
+UNION ALL
+SELECT {_PARTNER_COLUMNS}, DATE '2026-07-02', NULL
+FROM (SELECT {_PARTNER_COLUMNS} FROM partners_new EXCEPT SELECT {_PARTNER_COLUMNS} FROM partners_old)
+"""

@@ -39,6 +39,11 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return max(done)[1] if done else None
 
 
+def finished_versions(spark: SparkSession, table: str) -> list[str]:
+    """Paths of the finished versions in order, one for each number."""
+    return [path for _, path in sorted({n: p for n, p, ok in sorted(_versions(spark, table)) if ok}.items())]
+
+
 def write_version(spark: SparkSession, table: str, rows: DataFrame) -> str:
     """Write ``rows`` as the next version of ``table``; returns its path."""
     numbers = [n for n, _, _ in _versions(spark, table)]

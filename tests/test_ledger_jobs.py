@@ -31,6 +31,8 @@ CASES = [
     ("ledger_bisect_differences", "LEDGER_BISECT_DIFFERENCES_SQL"),
     ("ledger_value_date_shifts", "LEDGER_VALUE_DATE_SHIFTS_SQL"),
     ("ledger_hot_key_pairs", "LEDGER_HOT_KEY_PAIRS_SQL"),
+    ("ledger_difference_drivers", "LEDGER_DIFFERENCE_DRIVERS_SQL"),
+    ("ledger_consistent_recodings", "LEDGER_CONSISTENT_RECODINGS_SQL"),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (partners, "partners_timestamp_only_changes", "PARTNERS_TIMESTAMP_ONLY_CHANGES_SQL"),
     (readings, "readings_backfilled_readings", "READINGS_BACKFILLED_READINGS_SQL"),
     (partners, "partners_contact_changes", "PARTNERS_CONTACT_CHANGES_SQL"),
+    (partners, "partners_history", "PARTNERS_HISTORY_SQL"),
 ]
 
 
