@@ -205,10 +205,10 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`exact_duplicates` keeps."""
-    kept = exact_duplicates(docs, keep).filter("kept").select(
-        F.col("doc_id").alias("kept_id_"), F.col("text_sha256").alias("kept_digest_")
+    kept = exact_duplicates(docs, keep).filter("kept").select("keep_id", "text_sha256")
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest")
     )
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id_")) & (F.col("digest_") == F.col("kept_digest_"))
-    copy = F.row_number().over(Window.partitionBy("kept_id_", "kept_digest_").orderBy(F.lit(0)))
-    marked = docs.withColumn("digest_", text_digest(F.col("text"))).join(kept, same)
-    return marked.withColumn("copy_", copy).filter("copy_ = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    copy = F.row_number().over(Window.partitionBy("keep_id", "text_sha256").orderBy(F.lit(0)))
+    same = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("text_sha256"))
+    return rows.join(kept, same).withColumn("copy", copy).filter("copy = 1").select("row.*")

@@ -129,5 +129,5 @@ def mix_documents(
 
 def draw_mixture(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`mix_documents` draws with the same ``settings``."""
-    kept = mix_documents(docs, **settings).filter("kept").select(F.col("doc_id").alias("kept_id_")).distinct()
-    return docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id_")), "left_semi")
+    kept = mix_documents(docs, **settings).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]), "left_semi")

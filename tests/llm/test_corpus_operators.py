@@ -400,3 +400,16 @@ def test_toxicity_learns_from_all_labelled_documents(spark):
     found = score_toxicity(many, labels, threshold=0.5, max_documents=40).toPandas()
     unseen = found[found.held_out]
     assert (unseen.predicted == (unseen.doc_id % 4 == 0)).mean() > 0.95
+
+
+def test_columns_named_like_helpers_keep_their_values(spark):
+    names = ["digest", "digest_", "copy", "copy_", "kept_id", "kept_id_", "keep_id", "row", "text_sha256", "root", "topic"]
+    rows = [(i, text, "en", "a", *[f"{name}{i}" for name in names]) for i, text in enumerate(["one two three"] * 3 + ["four five six"])]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, lang string, source string", *[f"{n} string" for n in names]]))
+    given = {tuple(r) for r in rows}
+    for kept in (drop_exact_duplicates(docs), drop_near_duplicates(docs, width=2)):
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {rows[0], rows[3]}
+    drawn = draw_mixture(docs, keep=1.0)
+    assert drawn.columns == docs.columns and {tuple(r) for r in drawn.collect()} <= given
+    labels = spark.createDataFrame([(0, 1), (3, 0)], "doc_id long, toxic int")
+    assert {tuple(r) for r in drop_toxic(docs, labels).collect()} <= given
