@@ -72,10 +72,10 @@ def quantiles(df: DataFrame, column: str, probabilities: Sequence[float], value_
     return sketch.select(F.inline(F.array(*rows)))
 
 
-def key_sample_filter(frame: DataFrame, keys: Sequence[str], fraction: float, resolution: int = 1_000_000) -> Column:
+def key_sample_filter(frame: DataFrame, keys: Sequence[str], fraction: float) -> Column:
     """Deterministic key sample: the same keys are kept on both sides, with all their rows."""
-    bucket = F.pmod(F.xxhash64(_key_value(frame, keys)), F.lit(resolution))
-    return bucket < F.lit(int(round(fraction * resolution)))
+    place = F.xxhash64(_key_value(frame, keys)).cast("double") / F.lit(2.0**64) + F.lit(0.5)
+    return place < F.lit(float(fraction)) if fraction < 1 else F.lit(True)
 
 
 def sampled_diff_estimate(
