@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +38,9 @@ def _hashed_rows(tables: Sequence[DataFrame], columns: Sequence[str]) -> DataFra
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def _repeats_in(sample: dict[int, np.ndarray], columns: tuple[int, ...]) -> bool:
+def _repeats_in(sample: Sequence[list[tuple]], columns: tuple[int, ...]) -> bool:
     """Whether two sampled rows of one table agree in all ``columns``."""
-    return any(len(np.unique(rows[:, columns], axis=0)) < len(rows) for rows in sample.values())
+    return any(len({tuple(row[i] for i in columns) for row in rows}) < len(rows) for rows in sample)
 
 
 def _not_unique(rows: DataFrame, sets: Sequence[tuple[int, ...]]) -> set[int]:
@@ -86,10 +85,9 @@ def find_minimal_keys(tables: Sequence[DataFrame], sample_rows: int = SAMPLE_ROW
             raise ValueError("the tables must have the same columns")
     rows = saved(_hashed_rows(tables, columns), "hashed-rows")
     firsts = [f"a{i}" for i in range(len(columns))]
-    sample = {
-        number: rows.where(F.col("table") == number).select(*firsts).limit(sample_rows).toPandas().to_numpy("i8")
-        for number in range(len(tables))
-    }
+    sample = [
+        rows.where(F.col("table") == number).select(*firsts).limit(sample_rows).collect() for number in range(len(tables))
+    ]
     keys: list[tuple[int, ...]] = []
     level = [(i,) for i in range(len(columns))]
     while level:
