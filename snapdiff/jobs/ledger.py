@@ -18,6 +18,7 @@ from snapdiff.operators.bisect import bisect_differences
 from snapdiff.operators.causes import consistent_recodings, difference_drivers
 from snapdiff.operators.columns import exclude_columns, exclusion_report
 from snapdiff.operators.diff import diff, multiset_diff, prepare, row_membership
+from snapdiff.operators.gaps import balance_breaks, total_bridge
 from snapdiff.options import DiffOptions
 
 LEDGER_KEYS = ("account_id", "entry_no")
@@ -82,6 +83,24 @@ def ledger_diff_normalized_text(spark: SparkSession, tables_dir: str) -> DataFra
     return diff(normalized_ledger_text(left), normalized_ledger_text(right), LEDGER_KEYS, exclude=LEDGER_EXCLUDED)
 
 
+def ledger_balance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each account's running balance parted between the ledgers, when it agreed again and how far it was off.
+
+    Currencies are trimmed and upper-cased first, so a respelt currency is no break.
+    """
+    currency = F.upper(F.regexp_replace("currency", r"^\s+|\s+$", ""))
+    left, right = (side.withColumn("currency", currency) for side in ledger_pair(spark, tables_dir))
+    cmp = prepare(left, right, LEDGER_KEYS, exclude=LEDGER_EXCLUDED)
+    breaks = balance_breaks(cmp, ["account_id", "currency"], "value_date", "amount")
+    return breaks.withColumn("largest_gap", F.col("largest_gap").cast("decimal(29,2)"))
+
+
+def ledger_control_total_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gap between both ledgers' control totals by cause: lost, added and changed entries, and copies."""
+    bridge = total_bridge(ledger_comparison(spark, tables_dir), "currency", "amount")
+    return bridge.withColumn("amount_gap", F.col("amount_gap").cast("decimal(29,2)"))
+
+
 def ledger_backdated_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted entries booked before their account's latest booking in the old snapshot.
 
@@ -543,3 +562,37 @@ FROM v GROUP BY column_name, left_value
 HAVING count(*) >= 2 AND count(DISTINCT right_value) + max(CASE WHEN right_value IS NULL THEN 1 ELSE 0 END) = 1
    AND any_value(right_value) IS DISTINCT FROM left_value
 """
+
+_TRIMMED_LEDGER = (
+    "SELECT DISTINCT account_id, CAST(entry_no AS BIGINT) AS entry_no, booked_at, value_date, coalesce(amount, 0) AS value, amount, "
+    "upper(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS currency, status, memo, tags, origin FROM {table}"
+)
+
+LEDGER_BALANCE_BREAKS_SQL = f"""
+WITH l AS ({_TRIMMED_LEDGER.format(table="ledger_old")}), r AS ({_TRIMMED_LEDGER.format(table="ledger_new")}),
+     days AS (SELECT account_id, currency, value_date AS day, sum(v) AS change FROM (
+                SELECT account_id, currency, value_date, -value AS v FROM l
+                UNION ALL SELECT account_id, currency, value_date, value FROM r) GROUP BY ALL),
+     gaps AS (SELECT *, sum(change) OVER (PARTITION BY account_id, currency ORDER BY day) AS gap FROM days),
+     starts AS (SELECT *, gap <> 0 AND coalesce(lag(gap) OVER (PARTITION BY account_id, currency ORDER BY day), 0) = 0 AS starts FROM gaps),
+     runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY account_id, currency ORDER BY day) AS run FROM starts)
+SELECT account_id, currency, min(day) AS broke_on, min(day) FILTER (gap = 0) AS healed_on,
+       CAST(max(abs(gap)) AS DECIMAL(29, 2)) AS largest_gap
+FROM runs WHERE run > 0 GROUP BY account_id, currency, run
+"""
+
+LEDGER_CONTROL_TOTAL_BRIDGE_SQL = f"""
+WITH a AS ({LEDGER_OLD_COMPARED_SQL}), b AS ({LEDGER_NEW_COMPARED_SQL}),
+     l AS (SELECT * FROM a EXCEPT SELECT * FROM b), r AS (SELECT * FROM b EXCEPT SELECT * FROM a),
+     lk AS (SELECT DISTINCT account_id, entry_no, 1 AS here FROM l), rk AS (SELECT DISTINCT account_id, entry_no, 1 AS here FROM r),
+     u AS (SELECT *, -1 AS sign FROM a UNION ALL SELECT *, 1 FROM b),
+     one AS (SELECT *, 1 AS alone FROM l UNION ALL SELECT *, 1 FROM r),
+     told AS (SELECT u.currency, u.amount, u.sign,
+                     CASE WHEN one.alone IS NULL THEN 'copies' WHEN lk.here = 1 AND rk.here = 1 THEN 'changed'
+                          WHEN u.sign < 0 THEN 'deleted' ELSE 'inserted' END AS cause
+              FROM u LEFT JOIN one ON {" AND ".join(f"u.{c} IS NOT DISTINCT FROM one.{c}" for c in (*LEDGER_KEYS, *LEDGER_VALUES))}
+              LEFT JOIN lk ON u.account_id IS NOT DISTINCT FROM lk.account_id AND u.entry_no IS NOT DISTINCT FROM lk.entry_no
+              LEFT JOIN rk ON u.account_id IS NOT DISTINCT FROM rk.account_id AND u.entry_no IS NOT DISTINCT FROM rk.entry_no)
+SELECT currency, cause, CAST(sum(sign) AS BIGINT) AS row_gap, CAST(sum(sign * coalesce(amount, 0)) AS DECIMAL(29, 2)) AS amount_gap
+FROM told GROUP BY currency, cause
+"""

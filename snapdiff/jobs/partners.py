@@ -76,6 +76,26 @@ def partners_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, table)
 
 
+def partners_rekeyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners that the diff reports as deleted and inserted although only their key was corrected.
+
+    Such rows agree in everything but the key and updated_at, which a correction moves.
+    """
+    found = partners_diff(spark, tables_dir)
+
+    def side(label: str, name: str) -> DataFrame:
+        keys = [F.col(key).alias(f"{name}_{key}") for key in PARTNER_KEYS]
+        return found.where(F.col("diff_type") == label).select(*keys, *[f"{name}_{value}" for value in PARTNER_VALUES])
+
+    same = F.lit(True)
+    for value in PARTNER_VALUES:
+        if value != "updated_at":
+            same &= same_value(F.col(f"left_{value}"), F.col(f"right_{value}"))
+    return side("D", "left").join(side("I", "right"), same).select(
+        "left_partner_code", "left_market", "right_partner_code", "right_market", "left_updated_at", "right_updated_at"
+    )
+
+
 def partners_diff_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner diff rows per change label."""
     left, right = partners_pair(spark, tables_dir)
@@ -268,3 +288,11 @@ UNION ALL
 SELECT {_PARTNER_COLUMNS}, DATE '2026-07-02', NULL
 FROM (SELECT {_PARTNER_COLUMNS} FROM partners_new EXCEPT SELECT {_PARTNER_COLUMNS} FROM partners_old)
 """
+
+PARTNERS_REKEYED_ROWS_SQL = f"""
+WITH d AS ({PARTNERS_DIFF_SQL})
+SELECT a.partner_code AS left_partner_code, a.market AS left_market, b.partner_code AS right_partner_code,
+       b.market AS right_market, a.left_updated_at, b.right_updated_at
+FROM d a JOIN d b ON a.diff_type = 'D' AND b.diff_type = 'I'
+     AND {" AND ".join(f"a.left_{v} IS NOT DISTINCT FROM b.right_{v}" for v in PARTNER_VALUES if v != "updated_at")}
+"""

@@ -33,6 +33,8 @@ CASES = [
     ("ledger_hot_key_pairs", "LEDGER_HOT_KEY_PAIRS_SQL"),
     ("ledger_difference_drivers", "LEDGER_DIFFERENCE_DRIVERS_SQL"),
     ("ledger_consistent_recodings", "LEDGER_CONSISTENT_RECODINGS_SQL"),
+    ("ledger_balance_breaks", "LEDGER_BALANCE_BREAKS_SQL"),
+    ("ledger_control_total_bridge", "LEDGER_CONTROL_TOTAL_BRIDGE_SQL"),
 ]
 
 

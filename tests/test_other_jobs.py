@@ -24,6 +24,7 @@ CASES = [
     (readings, "readings_backfilled_readings", "READINGS_BACKFILLED_READINGS_SQL"),
     (partners, "partners_contact_changes", "PARTNERS_CONTACT_CHANGES_SQL"),
     (partners, "partners_history", "PARTNERS_HISTORY_SQL"),
+    (partners, "partners_rekeyed_rows", "PARTNERS_REKEYED_ROWS_SQL"),
 ]
 
 
