@@ -16,6 +16,7 @@ from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,12 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 
-NAME_SIGNS = f"{DIGITS}{LETTERS}{LETTERS.upper()}_.+-"
+#: What the name of an e-mail address consists of: digits, "_.+-" and Latin,
+#: Greek and Cyrillic letters with their marks. Scripts written without spaces
+#: are left out, as the sentence before an address would count to its name.
+NAME_SIGNS = f"{DIGITS}_.+-" + "".join(
+    c for c in map(chr, [*range(0x530), *range(0x1E00, 0x1F00)]) if c.isalpha() or "\u0300" <= c < "\u0370"
+)
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 DIGIT_RUN = re.compile(r"\d+", re.ASCII)
 #: What stays of an international phone number.
@@ -107,6 +113,22 @@ def iban_check(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
+@lru_cache(maxsize=1024)
+def alphabet(sign: str) -> str:
+    """What may stand in for a digit or letter: outside ASCII, the small letters among the 128 signs around it."""
+    for signs in (DIGITS, LETTERS, LETTERS.upper()):
+        if sign in signs:
+            return signs
+    first = ord(sign) // 128 * 128
+    return "".join(c for c in map(chr, range(first, first + 128)) if c.isalpha() and c == c.lower() == normalize("NFC", c))
+
+
+def capital(letter: str) -> str:
+    """The capital of a small letter, or the letter itself where it has none of its own."""
+    found = letter.upper()
+    return found if found.lower() == letter and len(found) == 1 else letter
+
+
 def spread(pattern: str, symbols: str) -> str:
     """``pattern`` with its letters and digits replaced in order by ``symbols``."""
     following = iter(symbols)
@@ -120,8 +142,8 @@ class Pseudonyms:
         self.permute = Permutation(key)
 
     def symbols(self, kind: str, text: str) -> str:
-        """Permute the texts of the same pattern of digits, capitals and small letters."""
-        bases = [DIGITS if c.isdigit() else LETTERS.upper() if c.isupper() else LETTERS for c in text]
+        """Permute the texts of the same pattern of digits, capitals, small letters and letters outside ASCII."""
+        bases = [alphabet(c) for c in text]
         value, size = 0, 1
         for c, base in zip(text, bases):
             value, size = value * len(base) + base.index(c), size * len(base)
@@ -132,8 +154,11 @@ class Pseudonyms:
         return "".join(reversed(out))
 
     def email(self, text: str) -> str:
+        """Names are permuted in small letters, so that they stay linked however they are capitalised."""
         name, domain = text.split("@")
-        return spread(name, self.symbols("email", "".join(filter(str.isalnum, name)))) + "@" + domain
+        name = normalize("NFC", name)
+        new = iter(self.symbols("email", "".join(c.lower()[0] for c in name if c.isalnum())))
+        return "".join((capital(next(new)) if c.isupper() else next(new)) if c.isalnum() else c for c in name) + "@" + domain
 
     def iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
@@ -242,8 +267,9 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     Replaced are e-mail names, IBANs, IPv4 addresses, dates, US social security
     numbers, payment cards and phone numbers, each only where its check digits
     or ranges hold. Phone numbers are international ones with a plus sign, or
-    ten digits written in groups; ten bare digits could be any number. The same ``secret`` gives the same pseudonyms. A null text
-    stays null with nothing replaced; repeated rows come back as they are.
+    ten digits written in groups; ten bare digits could be any number. The same
+    ``secret`` gives the same pseudonyms. A null text stays null with nothing
+    replaced; repeated rows come back as they are, and long texts are read whole.
     """
     key = hmac.digest(b"pseudonyms", secret.encode(), "sha256")
 

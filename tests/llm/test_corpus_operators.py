@@ -352,6 +352,25 @@ def test_pseudonyms_link_phone_numbers_and_leave_other_numbers():
         assert own.text(other) == (other, 0)
 
 
+def test_pseudonyms_link_names_however_they_are_written():
+    # All addresses are made up for this test.
+    own = Pseudonyms(b"k")
+    for forms in (
+        ("bob.mc-coy7@example.org", "Bob.Mc-Coy7@example.org", "BOB.MC-COY7@example.org"),
+        ("m\u00fcller@example.org", "M\u00dcLLER@example.org", "Mu\u0308ller@example.org"),
+        ("\u0438\u0432\u0430\u043d@example.org", "\u0418\u0432\u0430\u043d@example.org"),
+        ("stra\u00dfe@example.org", "Stra\u00dfe@example.org"),
+    ):
+        new = [own.text(form) for form in forms]
+        assert {count for _, count in new} == {1} and len({text.lower() for text, _ in new}) == 1
+        name, first = new[0][0].split("@")[0], forms[0].split("@")[0]
+        assert len(name) == len(first) and name != first
+        assert new[1][0][0].isupper() or new[1][0][0] == new[0][0][0]
+    assert own.text("\u8bf7\u8054\u7cfbbob@example.org")[0] == "\u8bf7\u8054\u7cfb" + own.text("bob@example.org")[0]
+    names = [a + b for a in "ab\u00e4\u00fc" for b in "xy\u00f6\u00df"]
+    assert len({own.text(f"{name}@example.org")[0] for name in names}) == len(names)
+
+
 def test_pseudonyms_are_a_permutation():
     permute = Pseudonyms(b"k").permute
     assert sorted(permute("x", i, 1000, lambda x: x % 7 > 0) for i in range(1000) if i % 7) == [i for i in range(1000) if i % 7]
