@@ -5,9 +5,9 @@ are processed, then writes its result table as a new version and returns
 it. Rerunning with the same work folder resumes from the checkpoint: files
 already processed are not read again, and nothing is counted twice.
 
-The diff, membership and upsert jobs share one stateful aggregation (see
-:mod:`snapdiff.streaming.membership_state`). Its work per micro-batch is
-proportional to the batch, and the result is rebuilt from it once per run.
+The diff, membership and upsert jobs store the rows that arrive (see
+:mod:`snapdiff.streaming.membership_state`). The work per micro-batch is
+proportional to the batch, and the result is rebuilt from them once per run.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdiff.operators.diff import BOTH_MASK, LEFT_TAG, MASK, RIGHT_TAG, diff_from_unmatched
-from snapdiff.streaming.membership_state import current_membership, start_membership_stream
+from snapdiff.operators.diff import BOTH_MASK, LEFT_TAG, MASK, RIGHT_TAG, diff_from_unmatched, membership
+from snapdiff.streaming.membership_state import arrived_so_far, start_membership_stream
 from snapdiff.sources.versioned import read_current, write_version
 
 
@@ -44,17 +44,19 @@ def _run_membership(
     membership; with ``refresh_every=k`` it is also published after every
     k-th micro-batch.
     """
-    left = stream_folder(spark, left_folder, schemas[0], files_per_batch)
+    reader = spark.read if schemas[0] is None else spark.read.schema(schemas[0])
+    left = reader.parquet(left_folder)
     right = stream_folder(spark, right_folder, schemas[1], files_per_batch)
 
-    def refresh(cmp) -> None:
-        _publish(spark, work_dir, result_of(cmp, current_membership(spark, work_dir, cmp)))
+    def refresh(cmp) -> DataFrame:
+        now = arrived_so_far(spark, work_dir, cmp)
+        return _publish(spark, work_dir, result_of(now, membership(now)))
 
     query, cmp = start_membership_stream(
         left, right, work_dir, keys, exclude=exclude, refresh_every=refresh_every, refresh=refresh
     )
     query.awaitTermination()
-    return _publish(spark, work_dir, result_of(cmp, current_membership(spark, work_dir, cmp)))
+    return refresh(cmp)
 
 
 def stream_diff(

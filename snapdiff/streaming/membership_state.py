@@ -1,38 +1,30 @@
-"""Row membership of two snapshots kept by Structured Streaming's state store.
+"""Row membership of a fixed snapshot and one whose files arrive as a stream.
 
-Both snapshots are read as file streams: the old one's files are all there
-from the start, the new one's arrive over time. Their rows are tagged 1 and 2
-and grouped by every compared column with ``bit_or`` of the tag, as a
-stateful streaming aggregation. The state is hashed on whole rows (a hot key
-does not land in one task) and kept exactly once across restarts by the
-query's checkpoint. In update mode each micro-batch emits only the distinct
-rows whose mask changed, and they are appended to a changelog. The work per
-micro-batch is proportional to the batch, not to the tables.
-
-The current membership is the ``bit_or`` of every changelog entry of a row.
-Masks only ever gain bits, so an entry written twice by a replayed
-micro-batch changes nothing. Diffs, membership and upserts are rebuilt from
-that membership when the stream has caught up.
+Each micro-batch appends its distinct rows to a table and does nothing else,
+so its work follows the batch, and no state is kept between batches. The
+membership is computed from that table and the fixed snapshot's files when a
+result is published. A batch that is repeated after a stop appends rows that
+are there already, which changes no membership.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdiff.operators.diff import MASK, Comparison, membership, prepare
+from snapdiff.operators.diff import Comparison, prepare
 
 
-def changelog_path(work_dir: str) -> str:
-    """Where the membership changes of a streaming job are appended."""
-    return f"{work_dir.rstrip('/')}/membership_changes"
+def arrived_path(work_dir: str) -> str:
+    """Where a streaming job keeps the rows that have arrived."""
+    return f"{work_dir.rstrip('/')}/arrived_rows"
 
 
 def start_membership_stream(
-    left_stream: DataFrame,
+    left: DataFrame,
     right_stream: DataFrame,
     work_dir: str,
     keys: Sequence[str] = (),
@@ -43,40 +35,36 @@ def start_membership_stream(
     refresh_every: int | None = None,
     refresh: Callable[[Comparison], None] | None = None,
 ) -> tuple[StreamingQuery, Comparison]:
-    """Start the stateful membership aggregation of two streamed snapshots.
+    """Start collecting the rows of ``right_stream``, to be compared with the fixed snapshot ``left``.
 
-    Returns the running query and the comparison it is built on (its column
-    names, keys and types describe the changelog). Progress and state live
-    in ``<work_dir>/checkpoint``; changed rows go to the changelog. With
-    ``refresh_every=k``, ``refresh(cmp)`` runs after every k-th micro-batch,
-    so a long-running stream can republish its result while it runs.
+    Returns the running query and the comparison it is built on, whose right
+    side is the stream; :func:`arrived_so_far` puts the stored rows in its
+    place. Progress is kept in ``<work_dir>/progress``. With
+    ``refresh_every=k``, ``refresh(cmp)`` runs after every k-th micro-batch, so
+    a long-running stream can republish its result while it runs.
     """
-    cmp = prepare(left_stream, right_stream, keys, exclude=exclude, exclude_patterns=exclude_patterns)
-    target = changelog_path(work_dir)
+    cmp = prepare(left, right_stream, keys, exclude=exclude, exclude_patterns=exclude_patterns)
 
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(target)
+    def append_rows(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("append").parquet(arrived_path(work_dir))
         if refresh is not None and refresh_every and (batch_id + 1) % refresh_every == 0:
             refresh(cmp)
 
     query = (
-        membership(cmp)
-        .writeStream.outputMode("update")
-        .foreachBatch(append_changes)
-        .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
+        cmp.right.writeStream.foreachBatch(append_rows)
+        .option("checkpointLocation", f"{work_dir.rstrip('/')}/progress")
         .trigger(availableNow=available_now)
         .start()
     )
     return query, cmp
 
 
-def current_membership(spark: SparkSession, work_dir: str, cmp: Comparison) -> DataFrame:
-    """Distinct compared rows with their current mask (1 left only, 2 right only, 3 both)."""
-    schema = membership(cmp).schema
+def arrived_so_far(spark: SparkSession, work_dir: str, cmp: Comparison) -> Comparison:
+    """The comparison of the fixed snapshot with the rows that have arrived until now."""
     try:
-        changes = spark.read.schema(schema).parquet(changelog_path(work_dir))
+        rows = spark.read.schema(cmp.right.schema).parquet(arrived_path(work_dir))
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        changes = spark.createDataFrame([], schema)
-    return changes.groupBy(*cmp.positional).agg(F.bit_or(MASK).alias(MASK))
+        rows = spark.createDataFrame([], cmp.right.schema)
+    return replace(cmp, right=rows)

@@ -15,6 +15,7 @@ from snapdiff.operators.diff import diff, prepare, row_membership
 from snapdiff.operators.patch import apply_diff, merge_diff
 from snapdiff.sources.versioned import write_version
 from snapdiff.streaming.jobs import stream_control_totals, stream_diff, stream_membership, stream_upsert
+from snapdiff.streaming.membership_state import arrived_path
 
 SCHEMA = "k int, e bigint, v string, w double"
 
@@ -167,3 +168,16 @@ def test_stream_diff_with_an_empty_landing_folder(spark, tmp_path):
     right.coalesce(2).write.mode("append").parquet(str(new))
     second = stream_diff(spark, old, str(new), work, ["k", "e"], right_schema=right.schema)
     assert plain(second) == plain(diff(left, right, ["k", "e"]))
+
+
+def test_repeated_batch_changes_nothing(spark, tmp_path):
+    old, new, work = str(tmp_path / "old"), str(tmp_path / "new"), str(tmp_path / "work")
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    right = spark.createDataFrame([(1, "a"), (1, "a"), (2, "c")], "k long, v string")
+    left.write.parquet(old)
+    right.write.parquet(new)
+    expected = sorted(map(tuple, stream_diff(spark, old, new, work, ["k"]).collect()))
+    assert expected == [("C", "v", 2, "b", "c")]
+    # A batch that was written but not recorded as done is written again after a restart.
+    right.select(F.col("k").alias("c0"), F.col("v").alias("c1")).write.mode("append").parquet(arrived_path(work))
+    assert sorted(map(tuple, stream_diff(spark, old, new, work, ["k"]).collect())) == expected
