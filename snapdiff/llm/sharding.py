@@ -2,9 +2,10 @@
 
 Groups of equal texts are packed into small bins of fixed capacity, cell by
 cell in parallel. A bin holds at most 1/256 of a shard unless one group is
-larger, so however many documents there are, a few thousand bins per shard
-count remain. Those are packed in turn into the shards, at the smallest
-capacity for which the shards suffice.
+larger. The bins of a thousand cells at a time are put together again until a
+thousand cells are left, so however many documents there are, a few hundred bins
+for each shard and at most a thousand half-empty ones remain. Those are packed
+in turn into the shards, at the smallest capacity for which the shards suffice.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from snapdiff.session import saved
 
 BINS_PER_SHARD = 256
 GROUPS_PER_CELL = 50_000
+CELLS_AT_ONCE = 1_000
 ROWS_PER_SLICE = 250_000
 GROUP = ["size", "text_crc32", "text_key"]
 
@@ -140,13 +142,45 @@ def with_shards(rows: DataFrame, where: DataFrame) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+def fewer_bins(bins: DataFrame, cells: int, capacity: int, per_cell: int = CELLS_AT_ONCE) -> DataFrame:
+    """Put the contents of ``bins`` (cell, bin, bytes) together into bins of larger cells, ``per_cell`` at a time.
+
+    Gives each bin's new place as into_cell and into_bin. A half-empty bin per
+    cell is nothing in a small table, but a large one has millions of cells.
+    """
+    def pack(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values(["bytes", "cell", "bin"], ignore_index=True)
+        return found.assign(into_bin=best_fit_decreasing(found["bytes"].tolist(), capacity))
+
+    return bins.withColumn("into_cell", F.pmod("cell", F.lit(ceil(cells / per_cell))).cast("long")).groupBy("into_cell").applyInPandas(
+        pack, "cell long, bin long, bytes long, into_cell long, into_bin long"
+    )
+
+
+def placed_bins(bins: DataFrame, cells: int, capacity: int, shards: int, per_cell: int = CELLS_AT_ONCE) -> DataFrame:
+    """The shard of each of ``bins`` (cell, bin, bytes).
+
+    The last packing needs all bins in one place, so they are put together first
+    until at most ``per_cell`` cells are left.
+    """
+    if cells <= per_cell:
+        last = bins.orderBy("cell", "bin").toPandas()
+        last["shard"] = fewest_overfull(last["bytes"].tolist(), shards)
+        return bins.sparkSession.createDataFrame(last[["cell", "bin", "shard"]].astype("int64"), "cell long, bin long, shard int")
+    inner = saved(fewer_bins(bins, cells, capacity, per_cell), "shard-bins")
+    outer = inner.groupBy(F.col("into_cell").alias("cell"), F.col("into_bin").alias("bin")).agg(F.sum("bytes").alias("bytes"))
+    outer = placed_bins(outer, ceil(cells / per_cell), capacity, shards, per_cell)
+    return inner.join(outer.toDF("into_cell", "into_bin", "shard"), ["into_cell", "into_bin"]).select("cell", "bin", "shard")
+
+
+def shard_documents(docs: DataFrame, shards: int = 8, cut_groups: bool = True) -> DataFrame:
     """Put ``docs`` (doc_id, text) into shards of nearly equal bytes.
 
     Gives per row doc_id, size (UTF-8 bytes plus 1; a null text has none),
     text_crc32, shard and slot (its gapless place in the shard). Equal texts
     share a shard; only a group larger than a whole shard's share is cut, by
-    doc_id, into parts of a bin's size. Repeated rows are rows like others. An
+    doc_id, into parts of a bin's size. Without ``cut_groups`` it stays whole, and
+    its shard is larger than the others. Repeated rows are rows like others. An
     empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -156,7 +190,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     ), "shard-rows")
     total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     share, capacity = ceil(total / shards), max(1, ceil(total / (shards * BINS_PER_SHARD)))
-    parts = F.when(F.col("whole") > share, F.ceil(F.col("whole") / capacity)).otherwise(1).cast("long")
+    parts = F.when(F.lit(cut_groups) & (F.col("whole") > share), F.ceil(F.col("whole") / capacity)).otherwise(1).cast("long")
     groups = (
         rows.groupBy(*GROUP).agg(F.sum("size").alias("whole")).withColumn("parts", parts)
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
@@ -174,11 +208,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
             pack_cell, "size long, text_crc32 long, text_key long, parts long, part long, bytes long, cell long, bin long"
         ), "shard-bins",
     )
-    bins = binned.groupBy("cell", "bin").agg(F.sum("bytes").alias("bytes")).orderBy("cell", "bin").toPandas()
-    bins["shard"] = fewest_overfull(bins["bytes"].tolist(), shards)
-    placed = docs.sparkSession.createDataFrame(
-        bins[["cell", "bin", "shard"]].astype("int64"), "cell long, bin long, shard int"
-    )
-    where = binned.join(F.broadcast(placed), ["cell", "bin"]).select(*GROUP, "parts", "part", "shard")
+    placed = placed_bins(binned.groupBy("cell", "bin").agg(F.sum("bytes").alias("bytes")), cells, capacity, shards)
+    where = binned.join(placed, ["cell", "bin"]).select(*GROUP, "parts", "part", "shard")
     placed_rows = with_shards(rows, where).select("doc_id", "size", "text_crc32", "shard")
     return numbered(saved(placed_rows, "sharded"), "shard", ["doc_id", "size", "text_crc32"], "slot")

@@ -23,7 +23,7 @@ from snapdiff.llm.neighbours import nearest_neighbours
 from snapdiff.llm.packing import _step, best_fit, improve, pack_documents
 from snapdiff.llm.passages import drop_repeated_passages, multikey_quicksort
 from snapdiff.llm.pseudonyms import Pseudonyms, check_digit, pseudonymise
-from snapdiff.llm.sharding import best_fit_decreasing, shard_documents, with_shards
+from snapdiff.llm.sharding import best_fit_decreasing, placed_bins, shard_documents, with_shards
 from snapdiff.llm.toxicity import drop_toxic, score_toxicity
 
 LOWER = {k: k + 32 for k in range(65, 91)}
@@ -256,6 +256,16 @@ def test_copies_beyond_a_shard_are_cut_evenly(spark):
     found = shard_documents(table, 4).toPandas()
     assert sorted(found.doc_id) == list(range(3000))
     assert found.groupby("shard")["size"].sum().max() < 1.1 * found["size"].sum() / 4
+    whole = shard_documents(table, 4, cut_groups=False).toPandas()
+    assert whole[whole.doc_id % 3 > 0].shard.nunique() == 1 and len(whole) == 3000
+
+
+def test_bins_of_many_cells_are_put_together_level_by_level(spark):
+    sizes = np.random.default_rng(3).integers(1, 100, 60).tolist()
+    bins = spark.createDataFrame([(i // 3, i % 3, size) for i, size in enumerate(sizes)], "cell long, bin long, bytes long")
+    found = bins.join(placed_bins(bins, 20, 100, 4, per_cell=3), ["cell", "bin"]).toPandas()
+    assert len(found) == 60 and set(found.shard) == {0, 1, 2, 3}
+    assert found.groupby("shard")["bytes"].sum().max() <= sum(sizes) / 4 + 100
 
 
 def test_best_fit_decreasing_takes_the_tightest_bin():
