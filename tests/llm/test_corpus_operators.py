@@ -79,6 +79,16 @@ def test_exact_duplicates(docs, no_docs, rows):
     assert exact_duplicates(no_docs).count() == 0
 
 
+def test_exact_duplicates_lower_case_whole_texts(spark):
+    """Only A-Z are lower-cased, and no text beyond ASCII is replaced character by character."""
+    docs = spark.createDataFrame([(1, "ÄRGER Ab"), (2, "Ärger aB"), (3, "ärger ab"), (4, None), (5, "")], "doc_id long, text string")
+    found = exact_duplicates(docs, "largest")
+    assert "translate(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    digests = {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in found.collect()}
+    expected = {1: (2, 2, "Ärger ab"), 2: (2, 2, "Ärger ab"), 3: (3, 1, "ärger ab"), 4: (5, 2, ""), 5: (5, 2, "")}
+    assert digests == {i: (*x[:2], hashlib.sha256(x[2].encode()).hexdigest()) for i, x in expected.items()}
+
+
 def test_trie_spills_subtrees_without_losing_copies():
     trie, counts, got = RadixTrie(min), Counter(), Counter()
     for i, word in enumerate(random.Random(2).choices(["", "a", "ab", "abc", "b", "bcd", "abd"], k=200)):
