@@ -21,7 +21,8 @@ from snapdiff.llm.mixing import draw_mixture, mix_documents
 from snapdiff.llm.near_dedup import Shingles, drop_near_duplicates, near_duplicates, of_equal_length
 from snapdiff.llm.neighbours import nearest_neighbours
 from snapdiff.llm.packing import _step, best_fit, improve, pack_documents
-from snapdiff.llm.passages import drop_repeated_passages, multikey_quicksort
+from snapdiff.llm.passages import Neighbours, drop_repeated_passages, multikey_quicksort
+from snapdiff.llm.pieces import by_piece
 from snapdiff.llm.pseudonyms import Pseudonyms, check_digit, pseudonymise
 from snapdiff.llm.sharding import best_fit_decreasing, placed_bins, shard_documents, with_shards
 from snapdiff.llm.toxicity import drop_toxic, score_toxicity
@@ -185,6 +186,33 @@ def test_repeated_passages(spark, docs, no_docs, rows):
     assert drop_repeated_passages(no_docs).count() == 0
 
 
+def test_equal_surroundings_are_sorted_once(spark, monkeypatch):
+    # Made-up texts that repeat one sentence, each after a beginning of its own.
+    texts = ["".join(random.Random(i).choices("abcdefgh", k=50)) + "Is it so. " * 60 for i in range(20)]
+    sorted_rows = []
+
+    def counted(rows, work, names):
+        sorted_rows.append(rows.count())
+        return by_piece(rows, work, names)
+
+    monkeypatch.setattr("snapdiff.llm.passages.by_piece", counted)
+    found = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 40).collect()
+    assert {(r.n_bytes, r.n_spans) for r in found} == {(650, 1)} and all(600 <= r.n_removed < 610 for r in found)
+    assert 0 < sorted_rows[0] < 20 * 2 * 20
+
+
+def test_farthest_shared_bytes():
+    pick = random.Random(5)
+    after, before = ([bytes(pick.choices(b"ab\0", k=pick.randint(0, 12))) for _ in range(150)] for _ in range(2))
+
+    def shared(a, b):
+        return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    both = [[(shared(after[i], after[j]), shared(before[i], before[j])) for j in range(150) if j != i] for i in range(150)]
+    right, left = (Neighbours(pa.array(x, pa.binary())) for x in (after, before))
+    assert right.farthest(left, 6).tolist() == [max((r for r, b in pairs if r + b >= 6), default=0) for pairs in both]
+
+
 def test_multikey_quicksort():
     pick = random.Random(3)
     strings = [bytes(pick.choices(b"ab\0", k=pick.randint(0, 30))) for _ in range(500)]
