@@ -160,7 +160,10 @@ def test_features_stay_within_their_text():
 
 
 def test_pair_model_is_a_distribution(docs, rows):
-    model = fit_pairs(docs, word_share=0.002, pair_share=0.0005)
+    model, rest = fit_pairs(docs, word_share=0.002, pair_share=0.0005)
+    rest = rest.toPandas()
+    pairs = np.append(model.pairs, rest["key"])
+    joint = np.append(model.joint, model.after(rest["key"].to_numpy(), rest["left"].to_numpy()))
     words = [w for row in rows for w in re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")]
     others = len({w for w in words if words.count(w) < max(2, 0.002 * len(words))}) if len(words) < 5_000 else None
     assert 0 < len(model.words) < len(set(words)) and 0 < len(model.pairs)
@@ -169,14 +172,27 @@ def test_pair_model_is_a_distribution(docs, rows):
     assert np.isclose((np.exp(model.alone.astype("f8")) * types).sum(), 1, atol=1e-4)
     for first in (0, 1, len(model.words), len(model.words) + 1):
         p = np.exp(model.backoff[first].astype("f8") + model.alone.astype("f8"))
-        own = model.pairs >> 32 == first
-        p[model.pairs[own] & 0xFFFFFFFF] = np.exp(model.joint[own].astype("f8"))
+        own = pairs >> 32 == first
+        p[pairs[own] & 0xFFFFFFFF] = np.exp(joint[own].astype("f8"))
         assert np.isclose((p * types).sum(), 1, atol=1e-4)
     hashed, starts = hashed_words(pa.array(["", "zz " * 3]), WHITE, AS_WRITTEN)
-    after, alone = model.log_probabilities(hashed, starts)
+    after, alone, _ = model.log_probabilities(hashed, starts)
     assert len(after) == len(alone) == 3 and (after < 0).all()
 
 
+def test_rare_words_and_pairs_count_like_frequent_ones(spark, docs):
+    # A share of 0 has every task hold all pairs, one of 2 none.
+    held, some, joined = (
+        quality_rules(docs, pair_share=share).select("doc_id", "n_words", "perplexity", "kept").toPandas()
+        .sort_values(["doc_id", "n_words"]).reset_index(drop=True) for share in (0, 0.0005, 2)
+    )
+    for other in (some, joined):
+        assert np.allclose(held["perplexity"], other["perplexity"], rtol=1e-5)
+        assert (held["kept"] == other["kept"]).all()
+    large = spark.createDataFrame([("often " * 600_000,), ("seldom",), ("seldom",), ("once",)], "text string")
+    assert len(fit_pairs(large)[0].words) == 2
+
+
 def base_figures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
