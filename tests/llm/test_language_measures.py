@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from tokenizers import Tokenizer
 
 from snapdiff.llm.alignment import Vocabularies, align_tokens, count_links, loaded, shared_tokenizers, token_links
 from snapdiff.llm.perfect_hash import PerfectHash
-from snapdiff.llm.perplexity import drop_unreadable, fit_pairs, quality_rules
+from snapdiff.llm.perplexity import drop_unreadable, fit_pairs, quality_rules, runs, summed, unpacked
 from snapdiff.llm.resampling import draw_like, features, importance_ranks
 from snapdiff.llm.words import AS_WRITTEN, WHITE, hashed_words
+from snapdiff.session import brief_shuffles, checkpoint_root
 
 #: Columns named like ones that the operators use inside.
 SCHEMA = "doc_id long, text string, lang string, weight string, place string, groups int, `a.b` int"
@@ -193,6 +195,35 @@ def test_rare_words_and_pairs_count_like_frequent_ones(spark, docs):
     assert len(fit_pairs(large)[0].words) == 2
 
 
+def test_rare_pairs_take_less_disk_than_their_texts(spark):
+    # Made-up texts in which nearly every pair of words is new.
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randrange(20_000)}" for _ in range(1_000)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "snapdiff")
+    before = set(folder.rglob("*.parquet"))
+    assert quality_rules(docs).count() == 400
+    assert sum(x.stat().st_size for x in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts))
+
+
+def test_packed_runs_keep_keys_and_counts():
+    keys = np.unique(np.random.default_rng(4).integers(-1 << 63, (1 << 63) - 1, 5_000))
+    keys = np.unique(np.append(keys, [-1 << 63, 0, (1 << 63) - 1]))
+    n = np.arange(len(keys)) - 7
+    packed = runs(keys, n, 9)
+    assert packed.num_rows == 9 and runs(keys[:0], n[:0], 9).num_rows == 0
+    found, counts = summed([*unpacked(packed), (keys[:2], n[:2])])
+    assert (found == keys).all() and (counts[2:] == n[2:]).all() and (counts[:2] == 2 * n[:2]).all()
+
+
+def test_shuffles_are_brief_only_inside(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    with brief_shuffles(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) == before
+
+
 def base_figures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
